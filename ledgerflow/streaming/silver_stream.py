@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.bronze import bronze_transactions
 from ledgerflow.operators.silver import COPY_ORDER, valid_batch_heads
+from ledgerflow.plans.layers import spread
 from ledgerflow.schemas import RAW_TRANSACTIONS, SILVER_COLUMNS
 from ledgerflow.streaming.state import VersionedTable
 
@@ -46,8 +47,8 @@ def stream_upsert(spark: SparkSession, raw_stream: DataFrame, table: VersionedTa
         if batch.isEmpty():
             return
         prev = table.latest_version(before=batch_id)
-        state = table.read(prev)
-        table.commit(merge_latest(state, load_heads(bronze_transactions(batch))), batch_id)
+        state = table.read(prev) if prev is not None else None
+        table.commit(merge_latest(state, load_heads(bronze_transactions(spread(batch)))), batch_id)
 
     writer = raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
