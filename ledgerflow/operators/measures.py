@@ -108,23 +108,26 @@ def date_spine(fact: DataFrame, col: str = "event_timestamp") -> DataFrame:
 def volume_day_over_day(fact: DataFrame, by: str = "currency") -> DataFrame:
     """Daily volume per ``by`` on a gap-free calendar with the prior calendar day's volume.
 
-    The calendar is the date spine crossed with the distinct ``by`` values;
-    both are small (days x currencies), so the cross product is bounded by the
-    calendar, not by the data.
+    Each ``by`` value (NULL is one) gets every date between the global first
+    and last day: the bounds are a one-row aggregate attached to each value,
+    which then generates its own calendar. Prior-day volume is a range frame
+    of exactly one calendar day, so gaps are never bridged.
     """
-    dated = fact.select(F.to_date("event_timestamp").alias("transaction_date"), by, "amount") \
-        .filter(F.col("transaction_date").isNotNull())
+    dated = (fact.select(F.to_date("event_timestamp").alias("transaction_date"), by, "amount")
+             .filter(F.col("transaction_date").isNotNull()))
     daily = dated.groupBy("transaction_date", by).agg(F.sum("amount").alias("volume"))
     bounds = daily.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("transaction_date"))
-    keys = daily.select(by).distinct()
-    grid = days.join(keys, how="inner", on=F.lit(True))
-    full = grid.join(daily, ["transaction_date", by], "left")
+    grid = (daily.select(by).distinct().join(F.broadcast(bounds), how="cross")
+            .select(by, F.explode(F.sequence("lo", "hi")).alias("transaction_date")))
+    g, d = grid.alias("g"), daily.alias("d")
+    full = g.join(d, (F.col("g.transaction_date") == F.col("d.transaction_date"))
+                  & F.col(f"g.{by}").eqNullSafe(F.col(f"d.{by}")), "left").select(
+        F.col("g.transaction_date").alias("transaction_date"), F.col(f"g.{by}").alias(by), F.col("d.volume"))
     w = Window.partitionBy(by).orderBy(F.unix_date("transaction_date")).rangeBetween(-1, -1)
-    prior = F.sum("volume").over(w)
-    out = full.withColumn("prior_day_volume", prior)
-    change = F.when(F.col("prior_day_volume").isNull() | (F.col("prior_day_volume") == 0), F.lit(0.0)) \
-        .otherwise((F.coalesce("volume", F.lit(0.0)) - F.col("prior_day_volume")) / F.col("prior_day_volume"))
+    out = full.withColumn("prior_day_volume", F.sum("volume").over(w))
+    change = (F.when(F.col("prior_day_volume").isNull() | (F.col("prior_day_volume") == 0), F.lit(0.0))
+              .otherwise((F.coalesce("volume", F.lit(0.0)) - F.col("prior_day_volume"))
+                         / F.col("prior_day_volume")))
     return out.select("transaction_date", by, "volume", "prior_day_volume", change.alias("dod_change"))
 
 
