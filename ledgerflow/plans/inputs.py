@@ -19,8 +19,10 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row typed, with ``_body_ok`` and ``_bad_fields`` (written once)."""
-    return materialized(spark, "typed_raw", folder,
-                        lambda: bronze.type_transactions(spread(raw(spark, folder)), ("channel",)))
+    def build() -> DataFrame:
+        typed = bronze.type_transactions(spread(raw(spark, folder)), ("channel",))
+        return typed.drop("body", "offset", "enqueued_time_utc", "capture_file")
+    return materialized(spark, "typed_raw", folder, build)
 
 
 def bronze_rows(spark: SparkSession, folder: str, extra=()) -> DataFrame:

@@ -38,12 +38,19 @@ def layer_path(spark: SparkSession, name: str, folder: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerflow/layers/{name}-{key}"
 
 
+_known: dict[tuple[int, str], DataFrame] = {}
+
+
 def materialized(spark: SparkSession, name: str, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The layer ``name`` for ``folder``: written on first use, then read back."""
-    table = VersionedTable(spark, layer_path(spark, name, folder))
-    if table.latest_version() is None:
-        table.commit(build(), 0)
-    return table.read()
+    path = layer_path(spark, name, folder)
+    key = (id(spark), path)
+    if key not in _known:
+        table = VersionedTable(spark, path)
+        if table.latest_version() is None:
+            table.commit(build(), 0)
+        _known[key] = table.read()
+    return _known[key]
 
 
 def spread(df: DataFrame) -> DataFrame:
