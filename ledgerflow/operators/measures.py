@@ -109,16 +109,16 @@ def volume_day_over_day(fact: DataFrame, by: str = "currency") -> DataFrame:
     """Daily volume per ``by`` on a gap-free calendar with the prior calendar day's volume.
 
     Each ``by`` value (NULL is one) gets every date between the global first
-    and last day: the bounds are a one-row aggregate attached to each value,
-    which then generates its own calendar. Prior-day volume is a range frame
+    and last day (two scalars read from the daily totals), generating its own
+    calendar. Prior-day volume is a range frame
     of exactly one calendar day, so gaps are never bridged.
     """
     dated = (fact.select(F.to_date("event_timestamp").alias("transaction_date"), by, "amount")
              .filter(F.col("transaction_date").isNotNull()))
     daily = dated.groupBy("transaction_date", by).agg(F.sum("amount").alias("volume"))
-    bounds = daily.agg(F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi"))
-    grid = (daily.select(by).distinct().join(F.broadcast(bounds), how="cross")
-            .select(by, F.explode(F.sequence("lo", "hi")).alias("transaction_date")))
+    lo, hi = daily.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    days = F.sequence(F.lit(lo), F.lit(hi)) if lo is not None else F.array().cast("array<date>")
+    grid = daily.select(by).distinct().select(by, F.explode(days).alias("transaction_date"))
     g, d = grid.alias("g"), daily.alias("d")
     full = g.join(d, (F.col("g.transaction_date") == F.col("d.transaction_date"))
                   & F.col(f"g.{by}").eqNullSafe(F.col(f"d.{by}")), "left").select(

@@ -26,13 +26,20 @@ WEIGHTS = {"z": 0.9, "new_merchant": 1.2, "foreign": 1.0, "burst": 0.6, "bias":
 SUSPICIOUS_AT = 0.5
 
 
+def global_profile(past: DataFrame) -> tuple[float, float]:
+    """Mean and spread of log amounts over all past transactions (two scalars)."""
+    la = F.log1p(F.col("amount"))
+    mu, sd = past.agg(F.avg(la), F.stddev_pop(la)).first()
+    return (mu or 0.0), (sd or 1.0)
+
+
 def learn_profiles(past: DataFrame, shrink: float = SHRINK) -> tuple[DataFrame, DataFrame]:
     """(account profiles, account-merchant pairs) learned from ``past`` transactions."""
     la = F.log1p(F.col("amount"))
-    glob = past.agg(F.avg(la).alias("g_mu"), F.stddev_pop(la).alias("g_sd"))
+    g_mu, g_sd = global_profile(past)
     acct = past.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.avg(la).alias("mu"),
                                           F.avg(la * la).alias("m2"))
-    prof = acct.join(F.broadcast(glob), how="cross").select(
+    prof = acct.withColumns({"g_mu": F.lit(g_mu), "g_sd": F.lit(g_sd)}).select(
         "account_id", "n",
         ((F.col("n") * F.col("mu") + shrink * F.col("g_mu")) / (F.col("n") + shrink)).alias("mu"),
         F.sqrt((F.col("n") * F.greatest(F.col("m2") - F.col("mu") * F.col("mu"), F.lit(0.0))
@@ -49,14 +56,14 @@ def score(transactions: DataFrame, profiles: DataFrame, pairs: DataFrame, accoun
           past: DataFrame) -> DataFrame:
     """Risk score in [0, 1] for every transaction, with the features behind it."""
     la = F.log1p(F.col("amount"))
-    glob = past.agg(F.avg(la).alias("g_mu"), F.stddev_pop(la).alias("g_sd"))
+    g_mu, g_sd = global_profile(past)
     home = accounts.groupBy("account_id").agg(F.max_by("country", "updated_at").alias("home_country"))
     hour = F.date_trunc("hour", "event_timestamp")
     burst = transactions.groupBy("account_id", hour.alias("_h")).agg(F.count(F.lit(1)).alias("hour_velocity"))
     seen = pairs.withColumn("_seen", F.lit(True))
     df = (transactions.withColumn("_h", hour)
           .join(profiles, "account_id", "left")
-          .join(F.broadcast(glob), how="cross")
+          .withColumns({"g_mu": F.lit(g_mu), "g_sd": F.lit(g_sd)})
           .join(seen, ["account_id", "merchant"], "left")
           .join(home, "account_id", "left")
           .join(burst, ["account_id", "_h"], "left"))

@@ -106,9 +106,8 @@ def heavy_hitters(summary: DataFrame, share: float = 0.01, k: int = COUNTERS) ->
     above ``share`` is reported, and with ``k >= 999`` no item below
     ``share - 0.1%`` is.
     """
-    total = summary.filter(F.col("item").isNull()).select(F.col("count").alias("_n"))
+    total = summary.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
     items = summary.filter(F.col("item").isNotNull())
     slack = 1.0 / (k + 1)
-    return (items.join(F.broadcast(total), how="cross")
-            .filter(F.col("count") >= F.col("_n") * (share - slack))
+    return (items.filter(F.col("count") >= F.lit(total * (share - slack)))
             .select(F.col("item").alias("merchant"), F.col("count").cast("bigint").alias("est_rows")))
