@@ -244,12 +244,14 @@ def insert_rows(target: DataFrame, rows: DataFrame, defaults: dict) -> DataFrame
 
 
 def new_accounts_from_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
-    """Accounts opened in the change log (INSERT, not an update) that the master
-    lacks, with name and country from their latest such INSERT."""
-    opened = distinct_changes(changes).filter((F.col("action") == "INSERT") & ~F.col("is_update"))
+    """Accounts opened in the change log (an INSERT that is not an update) that the
+    master lacks, with name and country from their latest INSERT image."""
+    ch = distinct_changes(changes)
+    opened = ch.filter((F.col("action") == "INSERT") & ~F.col("is_update")).select("account_id").distinct()
     pick = F.max(F.struct("change_seq", *TRACKED)).alias("_p")
-    latest = opened.groupBy("account_id").agg(pick).select(
-        "account_id", *[F.col(f"_p.{c}").alias(c) for c in TRACKED])
+    latest = (ch.filter(F.col("action") == "INSERT").join(opened, "account_id", "left_semi")
+              .groupBy("account_id").agg(pick)
+              .select("account_id", *[F.col(f"_p.{c}").alias(c) for c in TRACKED]))
     return latest.join(master.select("account_id").distinct(), "account_id", "left_anti")
 
 

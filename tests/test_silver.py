@@ -96,3 +96,15 @@ def test_schema_evolution_keeps_old_rows_null(spark):
     b = bronze.bronze_transactions(raw_df(spark, recs), ("channel",))
     out = _by_id(silver.silver_replay(b, extra=("channel",), evolve_from={"channel": RUN2}))
     assert out["a"].channel is None and out["c"].channel is None and out["b"].channel == "web"
+
+
+def test_wire_events_read_back_as_silver_values(spark):
+    from ledgerflow.functions.wire import encode_events
+    from ledgerflow.schemas import SILVER_COLUMNS
+    s = silver.silver_replay(_cases(spark))
+    wire = s.select("transaction_id", encode_events(s).alias("event_json"), "_loaded_at")
+    raw = wire.selectExpr("0L as sequence_number", "0 as partition_id", "'0' as offset",
+                          "'1/9/2024 12:00:01 PM' as enqueued_time_utc", "cast(event_json as binary) as body",
+                          "'x' as capture_file", "_loaded_at")
+    back = bronze.bronze_transactions(raw).select(*[c for c in SILVER_COLUMNS if c != "is_flagged"])
+    assert diff(back.collect(), s.drop("is_flagged").collect()) == ""
