@@ -13,41 +13,46 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.accounts import ACCOUNT_VALUES, initial_replica
 from ledgerflow.schemas import ACCOUNT_CHANGES, ACCOUNT_COLUMNS
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.streaming.state import BucketedTable
 
 
-def merge_inserts(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """State rows (with ``_seq``) merged with the INSERT images of ``changes``."""
+def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Replica rows of the touched accounts merged with a batch of change rows."""
     ins = (changes.dropDuplicates().filter(F.col("action") == "INSERT")
            .select(F.col("change_seq").alias("_seq"), *ACCOUNT_COLUMNS))
+    return merge_inserts(state, ins)
+
+
+def merge_inserts(state: DataFrame | None, ins: DataFrame) -> DataFrame:
+    """State rows (with ``_seq``) merged with INSERT images (with ``_seq``), latest wins."""
     pick = F.max(F.struct(F.col("_seq"), *ACCOUNT_VALUES)).alias("_p")
-    return (state.select("_seq", *ACCOUNT_COLUMNS).unionByName(ins).groupBy("account_id").agg(pick)
+    both = ins if state is None else state.select("_seq", *ACCOUNT_COLUMNS).unionByName(ins)
+    return (both.groupBy("account_id").agg(pick)
             .select(F.col("_p._seq").alias("_seq"), "account_id",
                     *[F.col(f"_p.{c}").alias(c) for c in ACCOUNT_VALUES]))
 
 
-def start_replica(spark: SparkSession, master: DataFrame, root: str) -> VersionedTable:
-    """Initial full load of the replica from the master (version ``initial``)."""
-    table = VersionedTable(spark, root)
-    if table.latest_version() is None:
+def start_replica(spark: SparkSession, master: DataFrame, root: str, buckets: int = 64) -> BucketedTable:
+    """Initial full load of the replica from the master, bucketed by account id."""
+    table = BucketedTable(spark, root, "account_id", buckets)
+    if table.read() is None:
         init = initial_replica(master).select(F.lit(None).cast("bigint").alias("_seq"), *ACCOUNT_COLUMNS)
-        table.commit(init, -1)
+        table.merge(init, lambda current, rows: rows)
     return table
 
 
-def consume_changes(spark: SparkSession, changes_stream: DataFrame, table: VersionedTable,
+def consume_changes(spark: SparkSession, changes_stream: DataFrame, table: BucketedTable,
                     checkpoint: str, available_now: bool = True, interval: str = "5 minutes"):
     """Start the stream that merges each batch of change rows into ``table``.
 
-    An empty batch writes nothing, so a run without new changes is skipped.
+    An empty batch writes nothing, so a run without new changes is skipped;
+    a batch rewrites only the account buckets its changes touch.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
-        prev = table.latest_version(before=batch_id)
-        state = table.read(prev)
-        table.commit(merge_inserts(state, batch), batch_id)
+        table.merge(batch, merge_changes)
 
     writer = changes_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -60,5 +65,5 @@ def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "accoun
             .parquet(folder))
 
 
-def replica_table(table: VersionedTable) -> DataFrame:
+def replica_table(table: BucketedTable) -> DataFrame:
     return table.read().select(*ACCOUNT_COLUMNS)

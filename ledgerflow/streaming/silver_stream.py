@@ -17,7 +17,7 @@ from ledgerflow.operators.bronze import bronze_transactions
 from ledgerflow.operators.silver import COPY_ORDER, valid_batch_heads
 from ledgerflow.plans.layers import spread
 from ledgerflow.schemas import RAW_TRANSACTIONS, SILVER_COLUMNS
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.streaming.state import BucketedTable
 
 _ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
 
@@ -39,16 +39,17 @@ def load_heads(bronze: DataFrame) -> DataFrame:
                         *[c for c in SILVER_COLUMNS if c not in ("transaction_id", "_loaded_at")])
 
 
-def stream_upsert(spark: SparkSession, raw_stream: DataFrame, table: VersionedTable, checkpoint: str,
+def stream_upsert(spark: SparkSession, raw_stream: DataFrame, table: BucketedTable, checkpoint: str,
                   available_now: bool = True, interval: str = "5 minutes"):
-    """Start the stream that types raw records and upserts them into silver ``table``."""
+    """Start the stream that types raw records and upserts them into silver ``table``.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    Each micro-batch rewrites only the id buckets it touches.
+    """
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
-        prev = table.latest_version(before=batch_id)
-        state = table.read(prev) if prev is not None else None
-        table.commit(merge_latest(state, load_heads(bronze_transactions(spread(batch)))), batch_id)
+        table.merge(load_heads(bronze_transactions(spread(batch))), merge_latest)
 
     writer = raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -64,5 +65,10 @@ def raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_transacti
     return reader.parquet(folder)
 
 
-def silver_table(table: VersionedTable) -> DataFrame:
+def silver_table(table: BucketedTable) -> DataFrame:
     return table.read().select(*SILVER_COLUMNS)
+
+
+def silver_state(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The streamed silver table, bucketed by transaction id."""
+    return BucketedTable(spark, root, "transaction_id", buckets)

@@ -46,3 +46,52 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.path(version))
         self.spark.createDataFrame([(version,)], "version bigint").coalesce(1) \
             .write.mode("append").json(self._log())
+
+
+class BucketedTable:
+    """A keyed table in hash buckets; each merge rewrites only the buckets it touches.
+
+    Rows live under ``table/_bucket=<n>``. A merge reads the touched buckets
+    (partition pruning), combines them with the batch, writes the result to a
+    staging folder and then overwrites just those bucket folders (dynamic
+    partition overwrite). The combine step must be idempotent, like a
+    last-writer-wins merge: a batch replayed after a crash, even halfway
+    through the overwrite, then produces the same table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/table"
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path).drop("_bucket")
+        except Exception:  # nothing written yet
+            return None
+
+    def merge(self, batch: DataFrame, combine) -> None:
+        """Apply ``combine(current_rows_or_None, batch)`` to the buckets ``batch`` touches."""
+        keyed = batch.withColumn("_bucket", self._bucket())
+        touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        current = None
+        try:
+            current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched))
+        except Exception:  # first batch: no table yet
+            current = None
+        merged = combine(None if current is None else current.drop("_bucket"), keyed.drop("_bucket"))
+        staging = f"{self.root}/staging"
+        merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket") \
+            .parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import accounts, bronze, silver
 from ledgerflow.schemas import ACCOUNT, ACCOUNT_CHANGES
 from ledgerflow.streaming import account_changes, monitors, silver_stream
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.streaming.state import BucketedTable, VersionedTable
 from tests.compare import diff
 from tests.rows import body, raw_df
 
@@ -38,7 +39,7 @@ def _land(raw, folder, loads):
 def test_silver_stream_restarts_and_equals_per_load_build(spark, scratch):
     raw = _loads(spark)
     landing, ckpt = f"{scratch}/raw", f"{scratch}/ckpt"
-    table = VersionedTable(spark, f"{scratch}/silver")
+    table = silver_stream.silver_state(spark, f"{scratch}/silver", buckets=4)
     _land(raw, landing, L[:3])
     silver_stream.stream_upsert(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 1), table,
                                 ckpt).awaitTermination()
@@ -53,14 +54,35 @@ def test_silver_stream_restarts_and_equals_per_load_build(spark, scratch):
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/state")
+    table = silver_stream.silver_state(spark, f"{scratch}/state", buckets=4)
     heads = silver_stream.load_heads(bronze.bronze_transactions(_loads(spark)))
-    table.commit(silver_stream.merge_latest(None, heads), 0)
+    table.merge(heads, silver_stream.merge_latest)
     first = table.read().collect()
-    table.commit(silver_stream.merge_latest(table.read(table.latest_version(before=0)), heads), 0)
+    table.merge(heads, silver_stream.merge_latest)
     assert diff(table.read().collect(), first) == ""
 
 
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/kv", "k", buckets=8)
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int")
+    table.merge(rows, lambda cur, new: new)
+    before = {f: os.path.getmtime(f.replace("file:", "")) for f in spark.read.parquet(table.path).inputFiles()}
+    one = spark.createDataFrame([("k3", 100)], "k string, v int")
+
+    def latest(cur, new):
+        both = new if cur is None else cur.unionByName(new)
+        return both.groupBy("k").agg(F.max("v").alias("v"))
+
+    table.merge(one, latest)
+    after = {f: os.path.getmtime(f.replace("file:", "")) for f in spark.read.parquet(table.path).inputFiles()}
+    touched = {f.split("/_bucket=")[1].split("/")[0] for f in set(before) ^ set(after)}
+    assert len(touched) == 1                                   # only k3's bucket was rewritten
+    kept = [f for f in before if f"/_bucket={next(iter(touched))}/" not in f]
+    assert all(f in after and after[f] == before[f] for f in kept)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got["k3"] == 100 and len(got) == 40
+
+
 def test_account_change_stream_equals_batch_merge(spark, scratch):
     master = spark.createDataFrame([("A", "Ann", "Kenya", dt.datetime(2023, 1, 1))], ACCOUNT)
     t = dt.datetime(2024, 1, 2)
@@ -71,12 +93,12 @@ def test_account_change_stream_equals_batch_merge(spark, scratch):
         ACCOUNT_CHANGES)
     landing = f"{scratch}/changes"
     changes.filter("change_seq <= 2").coalesce(1).write.parquet(landing)
-    table = account_changes.start_replica(spark, master, f"{scratch}/replica")
+    table = account_changes.start_replica(spark, master, f"{scratch}/replica", buckets=4)
     stream = account_changes.change_log_stream(spark, landing, "*.parquet")
     account_changes.consume_changes(spark, stream, table, f"{scratch}/ckpt").awaitTermination()
-    v1 = table.latest_version()
+    files = sorted(spark.read.parquet(table.path).inputFiles())
     account_changes.consume_changes(spark, stream, table, f"{scratch}/ckpt").awaitTermination()
-    assert table.latest_version() == v1                      # no new changes, nothing written
+    assert sorted(spark.read.parquet(table.path).inputFiles()) == files   # no new changes, nothing written
     changes.filter("change_seq > 2").coalesce(1).write.mode("append").parquet(landing)
     account_changes.consume_changes(spark, account_changes.change_log_stream(spark, landing, "*.parquet"),
                                     table, f"{scratch}/ckpt").awaitTermination()
