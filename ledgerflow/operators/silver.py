@@ -132,6 +132,19 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "transaction_id") ->
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
+def increment_batch(mark: dt.datetime | None, bronze: DataFrame, run_at: dt.datetime,
+                    extra: Sequence[str] = ()) -> DataFrame:
+    """The rows one incremental run at ``run_at`` upserts, given silver's ``mark``.
+
+    Loads strictly newer than the mark and visible at ``run_at`` form the
+    batch; each id's latest copy is kept when valid, and flagged.
+    """
+    visible = bronze.filter(F.col("_loaded_at") <= F.lit(run_at).cast("timestamp_ntz"))
+    fresh = newer_than(visible, mark)
+    batch = valid_batch_heads(fresh, F.lit(run_at).cast("timestamp_ntz"), extra).drop("_batch")
+    return batch.select(*SILVER_COLUMNS, *extra)
+
+
 def silver_increment(silver: DataFrame | None, bronze: DataFrame, run_at: dt.datetime,
                      extra: Sequence[str] = ()) -> DataFrame:
     """One incremental run at ``run_at``: loads newer than silver's mark, upserted.
@@ -139,16 +152,9 @@ def silver_increment(silver: DataFrame | None, bronze: DataFrame, run_at: dt.dat
     ``silver`` is the table before the run (``None`` on the first run). Rows
     loaded after ``run_at`` are not yet visible to the run.
     """
-    mark = None
-    if silver is not None:
-        mark = silver.agg(F.max("_loaded_at")).first()[0]
-    visible = bronze.filter(F.col("_loaded_at") <= F.lit(run_at).cast("timestamp_ntz"))
-    fresh = newer_than(visible, mark)
-    batch = valid_batch_heads(fresh, F.lit(run_at).cast("timestamp_ntz"), extra).drop("_batch")
-    batch = batch.select(*SILVER_COLUMNS, *extra)
-    if silver is None:
-        return batch
-    return upsert(silver, batch)
+    mark = None if silver is None else silver.agg(F.max("_loaded_at")).first()[0]
+    batch = increment_batch(mark, bronze, run_at, extra)
+    return batch if silver is None else upsert(silver, batch)
 
 
 def rows_written_per_run(bronze: DataFrame) -> DataFrame:

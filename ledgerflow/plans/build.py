@@ -20,13 +20,20 @@ from ledgerflow.plans import fx as fx_jobs
 from ledgerflow.plans.inputs import bronze_rows, fact_rows, raw, silver_rows
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.streaming.state import BucketedTable, VersionedTable
 
 BUILD_RUN = dt.datetime(2024, 4, 1, 7, 0, 0)
+# Hash buckets of the silver table; a daily run rewrites only the buckets it touches.
+SILVER_BUCKETS = 64
 # Past transactions for the risk model: those before this many days ahead of the newest event.
 RISK_HOLDOUT_DAYS = 30
 
 
+def _replace(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Batch rows replace stored rows with the same transaction id."""
+    return batch if current is None else silver.upsert(current, batch)
+
+
 def _commit(spark: SparkSession, path: str, df: DataFrame, version: int = 0) -> DataFrame:
     table = VersionedTable(spark, path)
     table.commit(df, version)
@@ -67,9 +74,12 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
     last_run = spark.range(1).select(next_scheduled_run(F.lit(newest).cast("timestamp_ntz"), silver.BUILD_HOUR,
                                                         silver.FIRST_BUILD)).first()[0]
     prior_batch = next_scheduled_run("_loaded_at", silver.BUILD_HOUR, silver.FIRST_BUILD)
-    prior_silver = _commit(spark, f"{work}/silver", silver.silver_replay(
-        bronze.filter(prior_batch < F.lit(last_run).cast("timestamp_ntz"))), 0)
-    silver_now = _commit(spark, f"{work}/silver", silver.silver_increment(prior_silver, bronze, last_run), 1)
+    silver_table = BucketedTable(spark, f"{work}/silver", "transaction_id", SILVER_BUCKETS)
+    silver_table.merge(silver.silver_replay(
+        bronze.filter(prior_batch < F.lit(last_run).cast("timestamp_ntz"))), _replace)
+    mark = silver_table.read().agg(F.max("_loaded_at")).first()[0]
+    silver_table.merge(silver.increment_batch(mark, bronze, last_run), _replace)
+    silver_now = silver_table.read()
 
     # 3. Gold.
     fact = _commit(spark, f"{work}/fact", fact_transactions(silver_now, snapshot))
