@@ -117,3 +117,13 @@ def iso_utc_text(ts, zone_suffix: str = "Z", micros: bool = False) -> Column:
     """Render a UTC ``timestamp_ntz`` as ISO-8601 text with a zone suffix."""
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" if micros else "yyyy-MM-dd'T'HH:mm:ss"
     return F.concat(F.date_format(_col(ts), fmt), F.lit(zone_suffix))
+
+
+def extract_field(v, path: str, type_: str = "string", strict: bool = False) -> Column:
+    """Path access into a variant, cast to ``type_``; NULL for a missing key or JSON null.
+
+    Keys are case-sensitive. With ``strict`` an unreadable value raises, as a
+    cast would; otherwise it gives NULL.
+    """
+    getter = F.variant_get if strict else F.try_variant_get
+    return getter(_col(v), path if path.startswith("$") else f"$.{path}", type_)

@@ -112,6 +112,10 @@ def quarantine_report_from_typed(typed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.min("_loaded_at").alias("first_loaded_at")))
 
 
-def peek_raw(bronze: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` typed rows: id, amount, currency, country and load time."""
-    return bronze.select("transaction_id", "amount", "currency", "country", "_loaded_at").limit(n)
+def peek_raw(bronze: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """Any ``n`` typed rows (the first ``n`` by ``order_by`` when given): id,
+    amount, currency, country and load time."""
+    cols = bronze.select("transaction_id", "amount", "currency", "country", "_loaded_at")
+    if order_by is not None:
+        cols = cols.orderBy(order_by)
+    return cols.limit(n)

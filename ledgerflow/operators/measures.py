@@ -183,3 +183,26 @@ def summary_rollup(summary: DataFrame) -> DataFrame:
              .when(F.col("_gid") == 3, "month").otherwise("total"))
     return rolled.select(level.alias("level"), "month", "country", "currency",
                          "transaction_count", "total_amount", "flagged_count")
+
+
+def row_counts(tables) -> DataFrame:
+    """One row per (name, DataFrame) pair: ``table_name`` and ``row_count``."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def restate_summary(summary: DataFrame, fact: DataFrame, days: DataFrame) -> DataFrame:
+    """The daily summary with the given event days recomputed from the fact table.
+
+    ``days`` holds ``event_date`` values (from the restatement report); only
+    their fact rows are aggregated again, the other days are kept.
+    """
+    day_ts = days.select(F.col("event_date").cast("timestamp_ntz").alias("transaction_date")).distinct()
+    fresh = daily_summary(fact.join(days.select(F.col("event_date").alias("_d")).distinct(),
+                                    F.to_date("event_timestamp") == F.col("_d"), "left_semi"))
+    kept = summary.join(day_ts, "transaction_date", "left_anti")
+    return kept.unionByName(fresh)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import next_scheduled_run
-from ledgerflow.schemas import FLAG_THRESHOLD, SILVER_COLUMNS
+from ledgerflow.schemas import FLAG_THRESHOLD, SILVER_COLUMNS, WATCH_LIST
 
 COPY_ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
 
@@ -59,6 +59,11 @@ def flag_expr(threshold: float = FLAG_THRESHOLD, amount: str = "amount",
             .otherwise(False))
 
 
+def tag_high_risk(df: DataFrame, watch_list: Sequence[str] = WATCH_LIST, country: str = "country") -> DataFrame:
+    """Set ``is_high_risk_country`` by exact membership of the country in ``watch_list``."""
+    return df.withColumn("is_high_risk_country", F.coalesce(F.col(country).isin(*watch_list), F.lit(False)))
+
+
 def flag_transactions(df: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
     return df.withColumn("is_flagged", flag_expr(threshold))
 
@@ -145,6 +150,25 @@ def increment_batch(mark: dt.datetime | None, bronze: DataFrame, run_at: dt.date
     return batch.select(*SILVER_COLUMNS, *extra)
 
 
+def upsert_evolving(target: DataFrame, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Upsert where the batch may add columns and may lack some of the target's.
+
+    New columns hold NULL on untouched old rows; no column is dropped; for a
+    replaced row a column the batch lacks keeps the target's value.
+    """
+    target_only = [c for c in target.columns if c not in batch.columns]
+    if target_only:
+        keep = target.select(key, *target_only)
+        batch = batch.join(keep, key, "left")
+    return upsert(target, batch, key)
+
+
+def update_where(df: DataFrame, condition: Column, assignments: dict) -> DataFrame:
+    """Set columns on matching rows in one projection, like ``UPDATE ... SET ... WHERE``."""
+    return df.withColumns({c: F.when(condition, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c))
+                           for c, v in assignments.items()})
+
+
 def silver_increment(silver: DataFrame | None, bronze: DataFrame, run_at: dt.datetime,
                      extra: Sequence[str] = ()) -> DataFrame:
     """One incremental run at ``run_at``: loads newer than silver's mark, upserted.

@@ -93,22 +93,13 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
         _commit(spark, f"{work}/alerts", build_alert(spark, "ledgerflow", "daily_build", error, run_at))
     counts = [("bronze_transactions", bronze), ("silver_transactions", silver_now),
               ("account_snapshot", snapshot), ("fact_transactions", fact), ("daily_summary", summary)]
-    return _row_counts(counts)
-
-
-def _row_counts(tables) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return measures.row_counts(counts)
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each table in the raw, bronze, silver and gold layers."""
     fact = fact_rows(spark, folder)
-    return _row_counts([("raw_transactions", raw(spark, folder)),
+    return measures.row_counts([("raw_transactions", raw(spark, folder)),
                         ("bronze_transactions", bronze_rows(spark, folder)),
                         ("silver_transactions", silver_rows(spark, folder)),
                         ("fact_transactions", fact),

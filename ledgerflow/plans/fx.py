@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import fx
+from ledgerflow.operators import fx, quality
 from ledgerflow.plans.inputs import fact_rows, raw
 from ledgerflow.plans.layers import materialized
 from ledgerflow.session import new_work_dir
@@ -80,33 +80,15 @@ def stage_listing(spark: SparkSession, folder: str, prefix: str = LISTING_PREFIX
 
 def fx_ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = INGEST_STATUS_AS_OF) -> DataFrame:
     """Staged, loaded and pending FX files at ``as_of``, and the last load run."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
     files = stage_files(spark, folder).select("file_path", "modified_at")
-    runs = fx.load_schedule(files)
-    staged = files.filter(F.col("modified_at") <= ts)
-    loaded = staged.join(runs.filter(F.col("_loaded_at") <= ts).select("file_path", "_loaded_at"),
-                         "file_path", "left")
-    return loaded.agg(F.count(F.lit(1)).alias("staged_files"),
-                      F.count("_loaded_at").alias("loaded_files"),
-                      (F.count(F.lit(1)) - F.count("_loaded_at")).alias("pending_files"),
-                      F.max("_loaded_at").alias("last_load_at"))
+    return fx.ingest_status(files, fx.load_schedule(files), as_of)
 
 
 def source_freshness(spark: SparkSession, folder: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
     """Pass, warn or error per raw source from the age of its newest load."""
-    now_col = F.lit(now).cast("timestamp_ntz")
-    parts = []
-    for name, df in (("raw_transactions_streaming", raw(spark, folder)),
-                     ("raw_fx_rates_batch", raw_fx(spark, folder))):
-        warn, error = FRESHNESS_LIMITS[name]
-        newest = df.agg(F.max("_loaded_at").alias("max_loaded_at"))
-        age = F.floor((F.unix_micros(now_col.cast("timestamp"))
-                       - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / 1_000_000).cast("bigint")
-        status = (F.when(F.col("max_loaded_at").isNull(), "error")
-                  .when(F.col("age_seconds") > int(error.total_seconds()), "error")
-                  .when(F.col("age_seconds") > int(warn.total_seconds()), "warn").otherwise("pass"))
-        parts.append(newest.select(F.lit(name).alias("source_name"), "max_loaded_at", age.alias("age_seconds"))
-                     .withColumn("status", status))
+    parts = [quality.source_freshness(df, name, *FRESHNESS_LIMITS[name], now)
+             for name, df in (("raw_transactions_streaming", raw(spark, folder)),
+                              ("raw_fx_rates_batch", raw_fx(spark, folder)))]
     return parts[0].unionByName(parts[1])
 
 

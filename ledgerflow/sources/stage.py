@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import stamp_time
-from ledgerflow.operators.fx import raw_fx_documents
+from ledgerflow.operators.fx import raw_fx_documents, split_documents
 
 STAGE_LISTING = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
@@ -64,3 +64,13 @@ def load_new_files(spark: SparkSession, stage: str, target: str, checkpoint: str
     q = (_text_files(spark.readStream, stage).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def read_json_stage(spark: SparkSession, path: str) -> DataFrame:
+    """JSON documents under ``path``: one row per document with ``raw_data`` as a variant.
+
+    A file holding a JSON array gives one row per element, a single value one
+    row, and JSON lines one row per line; files that do not parse give none.
+    """
+    docs = split_documents(_text_files(spark.read, path)).filter("_parsed")
+    return docs.select("file_path", "doc_index", F.col("_doc").alias("raw_data"))

@@ -40,3 +40,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     ddl = DECLARED.get(name)
     return conform(df, ddl) if ddl else df
+
+
+def materialize(df: DataFrame, name: str, mode: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a result as a temporary view or as a fully rebuilt Parquet table.
+
+    ``mode="table"`` overwrites ``path`` and returns the table read back;
+    incremental tables are kept by the upsert operators instead.
+    """
+    if mode == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if mode == "table":
+        if not path:
+            raise ValueError("a table needs a path")
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    raise ValueError(f"unknown mode {mode}")
