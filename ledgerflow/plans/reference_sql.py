@@ -11,16 +11,20 @@ from __future__ import annotations
 import pathlib
 
 SQL_DIR = pathlib.Path(__file__).resolve().parent / "sql"
-_USES_CTES = ("bronze_transactions", "silver")
+_USES_CTES = ("bronze_transactions", "silver", "runs", "heads", "typed")
 
 
 def reference_sql(name: str) -> str:
     """Full DuckDB text of the reference query ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     if any(f"FROM {t}" in body or f"JOIN {t}" in body for t in _USES_CTES):
+        # the shared CTEs come first; a query's own WITH list continues them
+        if body.upper().startswith("WITH "):
+            body = ",\n" + body[5:]
         ctes = (SQL_DIR / "_silver_ctes.sql").read_text()
         ctes = "\n".join(line for line in ctes.splitlines() if not line.startswith("--"))
-        return f"WITH {ctes.strip()}\n{body}"
+        sep = "" if body.startswith(",") else "\n"
+        return f"WITH {ctes.strip()}{sep}{body}"
     return body
 
 
