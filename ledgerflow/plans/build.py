@@ -23,8 +23,9 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.state import BucketedTable, VersionedTable
 
 BUILD_RUN = dt.datetime(2024, 4, 1, 7, 0, 0)
-# Hash buckets of the silver table; a daily run rewrites only the buckets it touches.
-SILVER_BUCKETS = 64
+# Hash buckets of the silver table (None: the session's shuffle partitions);
+# a daily run rewrites only the buckets it touches.
+SILVER_BUCKETS = None
 # Past transactions for the risk model: those before this many days ahead of the newest event.
 RISK_HOLDOUT_DAYS = 30
 
@@ -69,7 +70,7 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
     snapshot = _commit(spark, f"{work}/snapshot", accounts.scd2_step(prior_snap, replica, run_at), 1)
 
     # 2. Bronze, then silver: the state before the last scheduled run, then that run.
-    bronze = _commit(spark, f"{work}/bronze", bronze_rows(spark, folder))
+    bronze = bronze_rows(spark, folder)          # the written bronze layer
     newest = bronze.agg(F.max("_loaded_at")).first()[0]
     last_run = spark.range(1).select(next_scheduled_run(F.lit(newest).cast("timestamp_ntz"), silver.BUILD_HOUR,
                                                         silver.FIRST_BUILD)).first()[0]

@@ -32,7 +32,8 @@ def merge_inserts(state: DataFrame | None, ins: DataFrame) -> DataFrame:
                     *[F.col(f"_p.{c}").alias(c) for c in ACCOUNT_VALUES]))
 
 
-def start_replica(spark: SparkSession, master: DataFrame, root: str, buckets: int = 64) -> BucketedTable:
+def start_replica(spark: SparkSession, master: DataFrame, root: str,
+                  buckets: int | None = None) -> BucketedTable:
     """Initial full load of the replica from the master, bucketed by account id."""
     table = BucketedTable(spark, root, "account_id", buckets)
     if table.read() is None:

@@ -69,6 +69,6 @@ def silver_table(table: BucketedTable) -> DataFrame:
     return table.read().select(*SILVER_COLUMNS)
 
 
-def silver_state(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+def silver_state(spark: SparkSession, root: str, buckets: int | None = None) -> BucketedTable:
     """The streamed silver table, bucketed by transaction id."""
     return BucketedTable(spark, root, "transaction_id", buckets)

@@ -59,11 +59,12 @@ class BucketedTable:
     through the overwrite, then produces the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        # One file per bucket per write: size buckets like shuffle partitions.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def path(self) -> str:
@@ -80,7 +81,13 @@ class BucketedTable:
 
     def merge(self, batch: DataFrame, combine) -> None:
         """Apply ``combine(current_rows_or_None, batch)`` to the buckets ``batch`` touches."""
-        keyed = batch.withColumn("_bucket", self._bucket())
+        keyed = batch.withColumn("_bucket", self._bucket()).persist()
+        try:
+            self._merge(keyed, combine)
+        finally:
+            keyed.unpersist()
+
+    def _merge(self, keyed: DataFrame, combine) -> None:
         touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
         if not touched:
             return
@@ -91,7 +98,7 @@ class BucketedTable:
             current = None
         merged = combine(None if current is None else current.drop("_bucket"), keyed.drop("_bucket"))
         staging = f"{self.root}/staging"
-        merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket") \
-            .parquet(staging)
+        (merged.withColumn("_bucket", self._bucket()).repartition(len(touched), "_bucket")
+         .write.mode("overwrite").partitionBy("_bucket").parquet(staging))
         (self.spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))
