@@ -14,9 +14,19 @@ SQL_DIR = pathlib.Path(__file__).resolve().parent / "sql"
 _USES_CTES = ("bronze_transactions", "silver", "runs", "heads", "typed")
 
 
+_FX_CTES = ("fx_runs", "raw_fx", "fx_flat", "fx_candidates")
+
+
+def _ctes(file: str) -> str:
+    text = (SQL_DIR / file).read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+
+
 def reference_sql(name: str) -> str:
     """Full DuckDB text of the reference query ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    if any(f"FROM {t}" in body or f"JOIN {t}" in body for t in _FX_CTES):
+        return f"WITH {_ctes('_fx_ctes.sql')}\n{body}"
     if any(f"FROM {t}" in body or f"JOIN {t}" in body for t in _USES_CTES):
         # the shared CTEs come first; a query's own WITH list continues them
         if body.upper().startswith("WITH "):

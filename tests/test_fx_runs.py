@@ -132,20 +132,20 @@ def test_load_new_files_takes_each_file_once(spark, scratch):
 
 def test_run_payloads_of_both_shapes(spark):
     # Made-up webhook payloads.
-    p1 = {"source": "ADF", "pipeline_name": "pl_a", "status": "FAILED", "error_message": None,
+    p1 = {"source": "orchestrator", "pipeline_name": "pl_a", "status": "FAILED", "error_message": None,
           "run_time": "2024-01-02T10:00:00Z"}
     p2 = {"eventType": "job.run.errored", "data": {"jobName": "job_b", "runStatus": "Errored",
                                                    "runFinishedAt": "2024-01-02T11:00:00+00:00",
                                                    "runStatusMessage": "boom"}}
-    p3 = {"source": "ADF", "pipeline_name": "pl_a", "status": "Succeeded", "error_message": None,
+    p3 = {"source": "orchestrator", "pipeline_name": "pl_a", "status": "Succeeded", "error_message": None,
           "run_time": "2024-01-02T10:00:00Z"}
-    p4 = {"source": "ADF", "pipeline_name": "pl_a", "status": "Succeeded", "run_time": "2024-01-01T09:00:00Z"}
+    p4 = {"source": "orchestrator", "pipeline_name": "pl_a", "status": "Succeeded", "run_time": "2024-01-01T09:00:00Z"}
     rows = [(1, T, json.dumps(p1)), (2, T, json.dumps(p2)), (3, T, json.dumps(p1)), (4, T, '{"source": "x"'),
             (5, T, json.dumps(p3)), (6, T, json.dumps(p4)), (7, T, json.dumps({"other": 1}))]
     payloads = spark.createDataFrame(rows, RUN_PAYLOADS)
     alerts = {r.payload_id: r for r in runs.failure_alerts(payloads).collect()}
     assert set(alerts) == {1, 2, 3}
-    assert alerts[1].message == ("Pipeline failure\nSource: ADF\nPipeline: pl_a\nError: \n"
+    assert alerts[1].message == ("Pipeline failure\nSource: orchestrator\nPipeline: pl_a\nError: \n"
                                  "Time: 2024-01-02T10:00:00Z")
     assert alerts[2].source == "dbt Cloud" and alerts[2].error_message == "boom"
     health = {r.pipeline_name: r for r in runs.run_health(payloads).collect()}
