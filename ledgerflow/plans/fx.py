@@ -52,6 +52,11 @@ def fx_new_files_load(spark: SparkSession, folder: str) -> DataFrame:
     return raw_fx(spark, folder)
 
 
+def fx_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
+    """FX files a load run took but could not parse; they are not retried."""
+    return fx.quarantined_files(fx.load_schedule(stage_files(spark, folder)))
+
+
 def bronze_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_fx(spark, folder)
 
