@@ -6,6 +6,7 @@ Each is a written layer (see ``layers``), built on first use and reused.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts, bronze, fact, silver
 from ledgerflow.plans.layers import materialized, spread
@@ -21,7 +22,8 @@ def typed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row typed, with ``_body_ok`` and ``_bad_fields`` (written once)."""
     def build() -> DataFrame:
         typed = bronze.type_transactions(spread(raw(spark, folder)), ("channel",))
-        return typed.drop("body", "offset", "enqueued_time_utc", "capture_file")
+        return (typed.withColumn("_body_digest", F.sha2("body", 256))
+                .drop("body", "offset", "enqueued_time_utc", "capture_file"))
     return materialized(spark, "typed_raw", folder, build)
 
 
@@ -43,3 +45,18 @@ def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return materialized(spark, "fact", folder, lambda: fact.fact_transactions(
         silver_rows(spark, folder), snapshot_rows(spark, folder)))
+
+
+def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records not typed in full, with reasons, found through the typed layer.
+
+    The typed layer marks the rows; the raw records (with their bodies) are
+    then picked by broker position, load time and body digest, so bodies are
+    never parsed a second time.
+    """
+    keys = ["partition_id", "sequence_number", "_loaded_at"]
+    marked = (bronze.quarantined_from_typed(typed_raw(spark, folder), [*keys, "_body_digest"])
+              .dropDuplicates([*keys, "_body_digest"]))
+    hits = raw(spark, folder).join(marked, keys, "inner")
+    return hits.filter(F.sha2("body", 256) == F.col("_body_digest")).drop("_body_digest").select(
+        *bronze.RAW_COLUMNS, "reasons")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import next_scheduled_run
 from ledgerflow.functions.wire import encode_events
 from ledgerflow.operators import bronze, capture, quality, silver
+from ledgerflow.plans import inputs
 from ledgerflow.plans.inputs import bronze_rows, raw, silver_rows, typed_raw
-from ledgerflow.plans.layers import spread
 
 # Runs from this time on see the ``channel`` key that bodies started to carry.
 CHANNEL_FROM = dt.datetime(2024, 2, 15, 7, 0, 0)
@@ -29,7 +29,7 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw capture records kept for inspection: those not typed in full, with reasons."""
-    return bronze.quarantined_records(spread(raw(spark, folder)))
+    return inputs.quarantined_records(spark, folder)
 
 
 def raw_peek(spark: SparkSession, folder: str) -> DataFrame:

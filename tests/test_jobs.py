@@ -106,3 +106,10 @@ def test_risk_score_ranks_rule_hits_higher(spark, folder):
     avg = {r.is_flagged: r.s for r in scored.groupBy("is_flagged").agg(F.avg("risk_score").alias("s")).collect()}
     assert avg[True] > avg[False]
     assert scored.count() == silver_rows(spark, folder).filter("amount > 0").count()
+
+
+def test_quarantined_records_match_direct_typing(spark, folder):
+    from ledgerflow.operators import bronze as bronze_ops
+    got = transactions.quarantined_records(spark, folder).collect()
+    want = bronze_ops.quarantined_records(read_table(spark, folder, "raw_transactions")).collect()
+    assert diff(got, want) == "" and len(got) > 0
