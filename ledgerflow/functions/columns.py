@@ -17,6 +17,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_lit(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal that no process or session time zone shifts."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def safe_divide(a, b, alt: float = 0.0) -> Column:
     """``a / b``, or ``alt`` when the divisor is zero or NULL."""
     return F.coalesce(F.try_divide(_col(a).cast("double"), _col(b).cast("double")),
@@ -47,8 +52,8 @@ def first_match(rules: Sequence[tuple[Column, object]], default=None) -> Column:
 def stamp_time(now: dt.datetime | None = None) -> Column:
     """Current UTC wall-clock time, or an injected ``now`` for reproducible runs."""
     if now is None:
-        return F.localtimestamp().cast("timestamp_ntz")
-    return F.lit(now).cast("timestamp_ntz")
+        return now_utc()
+    return ntz_lit(now)
 
 
 def null_safe_differs(cols: Iterable[str], left: str = "l", right: str = "r") -> Column:
@@ -68,7 +73,7 @@ def next_scheduled_run(ts, hour: int, first_run: dt.datetime) -> Column:
     shifted = t - F.make_dt_interval(F.lit(0), F.lit(hour))
     run = shifted.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour))
     run = F.when(run < t, run + F.make_dt_interval(F.lit(1))).otherwise(run)
-    return F.greatest(run, F.lit(first_run).cast("timestamp_ntz"))
+    return F.greatest(run, ntz_lit(first_run))
 
 
 def floor_to_schedule(ts, hour: int, first_run: dt.datetime) -> Column:
@@ -76,7 +81,7 @@ def floor_to_schedule(ts, hour: int, first_run: dt.datetime) -> Column:
     t = _col(ts)
     shifted = t - F.make_dt_interval(F.lit(0), F.lit(hour))
     run = shifted.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour))
-    return F.when(run >= F.lit(first_run).cast("timestamp_ntz"), run)
+    return F.when(run >= ntz_lit(first_run), run)
 
 
 _ZERO_OFFSET = r"(Z|[+-]00:?00)$"
@@ -127,3 +132,51 @@ def extract_field(v, path: str, type_: str = "string", strict: bool = False) ->
     """
     getter = F.variant_get if strict else F.try_variant_get
     return getter(_col(v), path if path.startswith("$") else f"$.{path}", type_)
+
+
+def hour_start(ts) -> Column:
+    """Cut a ``timestamp_ntz`` to the hour, independent of the session time zone."""
+    t = _col(ts)
+    return t.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(t))
+
+
+def _seconds_of_day(t: Column) -> Column:
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")
+
+
+def seconds_between(later, earlier) -> Column:
+    """``later - earlier`` in seconds (fractional) for two ``timestamp_ntz`` values.
+
+    Built from whole days and seconds of the day, so no session time zone
+    (and no daylight-saving gap) can shift it.
+    """
+    a, b = _col(later), _col(earlier)
+    days = F.unix_date(a.cast("date")) - F.unix_date(b.cast("date"))
+    return days.cast("double") * 86400 + _seconds_of_day(a) - _seconds_of_day(b)
+
+
+def utc_wall_clock(instant) -> Column:
+    """The UTC wall-clock time (``timestamp_ntz``) of a zoned timestamp, whatever
+    the session time zone."""
+    return F.to_utc_timestamp(_col(instant), F.current_timezone()).cast("timestamp_ntz")
+
+
+def now_utc() -> Column:
+    """The current UTC wall-clock time."""
+    return utc_wall_clock(F.current_timestamp())
+
+
+_US_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])\s*$"
+
+
+def parse_us_time(text) -> Column:
+    """``M/D/YYYY h:mm:ss AM`` text (a UTC time) to ``timestamp_ntz``; NULL when invalid."""
+    t = _col(text)
+    part = [F.regexp_extract(t, _US_TIME, i) for i in range(1, 8)]
+    h12 = part[3].cast("int")
+    pm = F.upper(part[6]) == "PM"
+    hour = F.when(h12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(
+        F.when(pm, h12 + 12).otherwise(h12))
+    ok = t.rlike(_US_TIME) & h12.between(1, 12)
+    return F.when(ok, F.try_make_timestamp_ntz(part[2].cast("int"), part[0].cast("int"), part[1].cast("int"),
+                                               hour, part[4].cast("int"), part[5].cast("decimal(16,6)")))

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import next_scheduled_run, null_safe_differs
+from ledgerflow.functions.columns import next_scheduled_run, ntz_lit, null_safe_differs
 from ledgerflow.schemas import ACCOUNT_COLUMNS, SNAPSHOT_COLUMNS
 
 TRACKED = ["customer_name", "country"]
@@ -154,7 +154,7 @@ def scd2_step(history: DataFrame | None, source: DataFrame, run_at: dt.datetime,
     columns differ (NULL equals only NULL) is closed at ``run_at`` and a new
     one opened. Keys missing from the source stay open.
     """
-    ts = F.lit(run_at).cast("timestamp_ntz")
+    ts = ntz_lit(run_at)
     src = source.select(key, *check_cols)
     if history is None:
         opened = src.withColumns({"valid_from": ts, "valid_to": F.lit(None).cast("timestamp_ntz")})
@@ -186,10 +186,10 @@ def scd2_replay(master: DataFrame, changes: DataFrame, first_run: dt.datetime =
     """
     changes = distinct_changes(changes)
     initial = initial_replica(master).select(
-        "account_id", F.lit(first_run).cast("timestamp_ntz").alias("run_at"),
+        "account_id", ntz_lit(first_run).alias("run_at"),
         F.lit(0).alias("_prio"), F.lit(None).cast("bigint").alias("change_seq"), *TRACKED)
     ins = (changes.filter((F.col("action") == "INSERT")
-                          & (F.col("changed_at") <= F.lit(last_run).cast("timestamp_ntz")))
+                          & (F.col("changed_at") <= ntz_lit(last_run)))
            .select("account_id", next_scheduled_run("changed_at", hour, first_run).alias("run_at"),
                    F.lit(1).alias("_prio"), "change_seq", *TRACKED))
     state_key = F.struct("_prio", "change_seq", *TRACKED)
@@ -212,7 +212,7 @@ def scd2_replay(master: DataFrame, changes: DataFrame, first_run: dt.datetime =
 def integrity_issues(snapshot: DataFrame) -> DataFrame:
     """Accounts whose history is inconsistent: ``multiple_open``, ``overlap`` or
     ``empty_interval``. Empty when the history is sound."""
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far = ntz_lit(dt.datetime(9999, 12, 31))
     end = F.coalesce(F.col("valid_to"), far)
     w = Window.partitionBy("account_id").orderBy("valid_from", end.asc()).rowsBetween(
         Window.unboundedPreceding, -1)

@@ -13,22 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import parse_iso_timestamp
+from ledgerflow.functions.columns import parse_iso_timestamp, parse_us_time
 from ledgerflow.schemas import BRONZE_COLUMNS, EVENT_FIELDS
 
 RAW_COLUMNS = ["sequence_number", "partition_id", "offset", "enqueued_time_utc", "body", "capture_file",
                "_loaded_at"]
 
-# Broker enqueue time text, e.g. "1/13/2024 1:06:17 PM" (UTC).
-ENQUEUED_FORMAT = "M/d/yyyy h:mm:ss a"
+
 
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse_enqueued_time(text) -> Column:
+    """Broker enqueue time text, e.g. ``1/13/2024 1:06:17 PM`` (UTC), as ``timestamp_ntz``."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(col, F.lit(ENQUEUED_FORMAT)).cast("timestamp_ntz")
+    return parse_us_time(col)
 
 
 def _typed_value(name: str, kind: str) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import ntz_lit, seconds_between
+
 import datetime as dt
 
 from ledgerflow.schemas import ACCEPTED_CURRENCIES
@@ -93,10 +95,9 @@ def source_freshness(df: DataFrame, name: str, warn_after: dt.timedelta, error_a
                      now: dt.datetime, col: str = "_loaded_at") -> DataFrame:
     """One row: the newest ``col``, its age in whole seconds at ``now``, and
     pass / warn / error against the limits. An empty source is an error."""
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_lit(now)
     newest = df.agg(F.max(col).alias("max_loaded_at"))
-    age = F.floor((F.unix_micros(now_col.cast("timestamp"))
-                   - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / 1_000_000).cast("bigint")
+    age = F.floor(seconds_between(now_col, F.col("max_loaded_at"))).cast("bigint")
     status = (F.when(F.col("max_loaded_at").isNull(), "error")
               .when(F.col("age_seconds") > int(error_after.total_seconds()), "error")
               .when(F.col("age_seconds") > int(warn_after.total_seconds()), "warn").otherwise("pass"))

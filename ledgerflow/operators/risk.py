@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import hour_start, ntz_lit
+
 # Prior weight (in transactions) of the global profile in an account's profile.
 SHRINK = 5.0
 # Score weights: amount surprise, new merchant, foreign country, hourly burst, bias.
@@ -58,7 +60,7 @@ def score(transactions: DataFrame, profiles: DataFrame, pairs: DataFrame, accoun
     la = F.log1p(F.col("amount"))
     g_mu, g_sd = global_profile(past)
     home = accounts.groupBy("account_id").agg(F.max_by("country", "updated_at").alias("home_country"))
-    hour = F.date_trunc("hour", "event_timestamp")
+    hour = hour_start("event_timestamp")
     burst = transactions.groupBy("account_id", hour.alias("_h")).agg(F.count(F.lit(1)).alias("hour_velocity"))
     seen = pairs.withColumn("_seen", F.lit(True))
     df = (transactions.withColumn("_h", hour)
@@ -87,6 +89,6 @@ def score(transactions: DataFrame, profiles: DataFrame, pairs: DataFrame, accoun
 def risk_scores(transactions: DataFrame, accounts: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Learn profiles from transactions before ``cutoff`` and score every transaction."""
     scored = transactions.filter(F.col("amount").isNotNull() & (F.col("amount") > 0))
-    past = scored.filter(F.col("event_timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    past = scored.filter(F.col("event_timestamp") < ntz_lit(cutoff))
     profiles, pairs = learn_profiles(past)
     return score(scored, profiles, pairs, accounts, past)

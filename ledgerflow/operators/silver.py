@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import next_scheduled_run
+from ledgerflow.functions.columns import next_scheduled_run, ntz_lit
 from ledgerflow.schemas import FLAG_THRESHOLD, SILVER_COLUMNS, WATCH_LIST
 
 COPY_ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
@@ -104,7 +104,7 @@ def silver_replay(bronze: DataFrame, batch_col: Column | None = None,
         batch_col = next_scheduled_run("_loaded_at", BUILD_HOUR, FIRST_BUILD)
     heads = valid_batch_heads(bronze, batch_col, extra)
     for c, since in (evolve_from or {}).items():
-        heads = heads.withColumn(c, F.when(F.col("_batch") >= F.lit(since).cast("timestamp_ntz"), F.col(c)))
+        heads = heads.withColumn(c, F.when(F.col("_batch") >= ntz_lit(since), F.col(c)))
     cols = [*SILVER_COLUMNS, *extra]
     best = heads.groupBy("transaction_id").agg(
         F.max(F.struct("_batch", *[c for c in cols if c != "transaction_id"])).alias("_w"))
@@ -113,7 +113,7 @@ def silver_replay(bronze: DataFrame, batch_col: Column | None = None,
 
 def high_water_mark(df: DataFrame, col: str = "_loaded_at", floor: dt.datetime = HIGH_WATER_FLOOR) -> DataFrame:
     """One row: the greatest ``col``, or ``floor`` when the table is empty."""
-    return df.agg(F.coalesce(F.max(col), F.lit(floor).cast("timestamp_ntz")).alias("high_water_mark"))
+    return df.agg(F.coalesce(F.max(col), ntz_lit(floor)).alias("high_water_mark"))
 
 
 def newer_than(source: DataFrame, mark: dt.datetime | None, col: str = "_loaded_at") -> DataFrame:
@@ -123,7 +123,7 @@ def newer_than(source: DataFrame, mark: dt.datetime | None, col: str = "_loaded_
     """
     if mark is None:
         return source
-    return source.filter(F.col(col) > F.lit(mark).cast("timestamp_ntz"))
+    return source.filter(F.col(col) > ntz_lit(mark))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -144,9 +144,9 @@ def increment_batch(mark: dt.datetime | None, bronze: DataFrame, run_at: dt.date
     Loads strictly newer than the mark and visible at ``run_at`` form the
     batch; each id's latest copy is kept when valid, and flagged.
     """
-    visible = bronze.filter(F.col("_loaded_at") <= F.lit(run_at).cast("timestamp_ntz"))
+    visible = bronze.filter(F.col("_loaded_at") <= ntz_lit(run_at))
     fresh = newer_than(visible, mark)
-    batch = valid_batch_heads(fresh, F.lit(run_at).cast("timestamp_ntz"), extra).drop("_batch")
+    batch = valid_batch_heads(fresh, ntz_lit(run_at), extra).drop("_batch")
     return batch.select(*SILVER_COLUMNS, *extra)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import ntz_lit
 from ledgerflow.operators import accounts
 from ledgerflow.plans.inputs import snapshot_rows
 from ledgerflow.session import new_work_dir
@@ -59,7 +60,7 @@ def account_master_insert_defaults(spark: SparkSession, folder: str,
     """The master plus accounts opened in the change log, ``updated_at`` defaulted."""
     master = read_table(spark, folder, "account_master")
     new = accounts.new_accounts_from_changes(master, read_table(spark, folder, "account_changes"))
-    return accounts.insert_rows(master, new, {"updated_at": F.lit(now)})
+    return accounts.insert_rows(master, new, {"updated_at": ntz_lit(now)})
 
 
 def _source_after(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import next_scheduled_run
+from ledgerflow.functions.columns import next_scheduled_run, ntz_lit
 from ledgerflow.operators import accounts, measures, quality, risk, silver
 from ledgerflow.operators.fact import fact_transactions
 from ledgerflow.plans import fx as fx_jobs
@@ -61,7 +61,7 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
     work = new_work_dir(spark, "daily_build")
     master = read_table(spark, folder, "account_master")
     changes = read_table(spark, folder, "account_changes")
-    ts = F.lit(run_at).cast("timestamp_ntz")
+    ts = ntz_lit(run_at)
 
     # 1. Snapshot first: prior history, then this run against the current replica.
     prior_snap = _commit(spark, f"{work}/snapshot", accounts.scd2_replay(
@@ -72,12 +72,12 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
     # 2. Bronze, then silver: the state before the last scheduled run, then that run.
     bronze = bronze_rows(spark, folder)          # the written bronze layer
     newest = bronze.agg(F.max("_loaded_at")).first()[0]
-    last_run = spark.range(1).select(next_scheduled_run(F.lit(newest).cast("timestamp_ntz"), silver.BUILD_HOUR,
+    last_run = spark.range(1).select(next_scheduled_run(ntz_lit(newest), silver.BUILD_HOUR,
                                                         silver.FIRST_BUILD)).first()[0]
     prior_batch = next_scheduled_run("_loaded_at", silver.BUILD_HOUR, silver.FIRST_BUILD)
     silver_table = BucketedTable(spark, f"{work}/silver", "transaction_id", SILVER_BUCKETS)
     silver_table.merge(silver.silver_replay(
-        bronze.filter(prior_batch < F.lit(last_run).cast("timestamp_ntz"))), _replace)
+        bronze.filter(prior_batch < ntz_lit(last_run))), _replace)
     mark = silver_table.read().agg(F.max("_loaded_at")).first()[0]
     silver_table.merge(silver.increment_batch(mark, bronze, last_run), _replace)
     silver_now = silver_table.read()

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import parse_bookmark_time
+from ledgerflow.functions.columns import now_utc, ntz_lit, parse_bookmark_time
 
 
 def bookmark_time(control: DataFrame, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def advance_watermark(control: DataFrame, name: str, value, now: dt.datetime | N
     stored even when older than the current one.
     """
     hit = F.col("source_name") == F.lit(name)
-    now_col = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp().cast("timestamp_ntz")
+    now_col = ntz_lit(now) if now else now_utc()
     value_col = value if not isinstance(value, str) else F.lit(value)
     return control.withColumns({
         "last_loaded_value": F.when(hit, value_col).otherwise(F.col("last_loaded_value")),

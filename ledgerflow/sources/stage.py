@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import stamp_time
+from ledgerflow.functions.columns import stamp_time, utc_wall_clock
 from ledgerflow.operators.fx import raw_fx_documents, split_documents
 
 STAGE_LISTING = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -25,7 +25,7 @@ def list_stage(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path).select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"),
-                                    F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+                                    utc_wall_clock("modificationTime").alias("modified_at"))
 
 
 def filter_prefix(listing: DataFrame, prefix: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _text_files(reader, path: str) -> DataFrame:
     return (reader.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_size").alias("size_bytes"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+                    utc_wall_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
                     F.col("value").alias("content")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import hour_start
 from ledgerflow.operators.bronze import bronze_transactions
 from ledgerflow.operators.silver import flag_expr
 from ledgerflow.streaming.state import VersionedTable
@@ -13,7 +14,7 @@ from ledgerflow.streaming.state import VersionedTable
 def hourly_counts(bronze: DataFrame) -> DataFrame:
     """Deliveries and rule hits per event hour and country (works on a stream too)."""
     return (bronze.filter(F.col("event_timestamp").isNotNull())
-            .groupBy(F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz").alias("hour_start"), "country")
+            .groupBy(hour_start("event_timestamp").alias("hour_start"), "country")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(flag_expr()).alias("rule_hits")))
 
 

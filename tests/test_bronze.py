@@ -62,3 +62,14 @@ def test_peek_takes_distinct_rows(spark):
     raw = raw_df(spark, [(i, body(transaction_id=f"t{i}"), T0) for i in range(15)])
     peek = bronze.peek_raw(bronze.bronze_transactions(raw), 10).collect()
     assert len(peek) == 10 and len({r.transaction_id for r in peek}) == 10
+
+
+def test_typing_does_not_depend_on_the_session_time_zone(spark):
+    raw = raw_df(spark, [(1, body(event_timestamp="2024-03-10T02:30:05Z"), T0, 0, "3/10/2024 2:30:05 AM")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = bronze.bronze_transactions(raw).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.enqueued_at == row.event_timestamp == dt.datetime(2024, 3, 10, 2, 30, 5)
