@@ -38,13 +38,13 @@ def layer_path(spark: SparkSession, name: str, folder: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerflow/layers/{name}-{key}"
 
 
-_known: dict[tuple[int, str], DataFrame] = {}
+_known: dict[tuple[str, str], DataFrame] = {}
 
 
 def materialized(spark: SparkSession, name: str, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The layer ``name`` for ``folder``: written on first use, then read back."""
     path = layer_path(spark, name, folder)
-    key = (id(spark), path)
+    key = (spark.sparkContext.applicationId, path)
     if key not in _known:
         table = VersionedTable(spark, path)
         if table.latest_version() is None:
