@@ -173,6 +173,39 @@ def scd2_step(history: DataFrame | None, source: DataFrame, run_at: dt.datetime,
     return hist.select(*SNAPSHOT_COLUMNS).unionByName(opened.select(*SNAPSHOT_COLUMNS))
 
 
+def scd2_new_versions(history: DataFrame | None, source: DataFrame, run_at: dt.datetime,
+                      key: str = "account_id", check_cols: list[str] = TRACKED) -> DataFrame:
+    """The versions one snapshot run at ``run_at`` opens (new or changed keys)."""
+    ts = ntz_lit(run_at)
+    src = source.select(key, *check_cols)
+    if history is None:
+        changed = src
+    else:
+        open_v = current_versions(history).select(key, *check_cols).alias("r")
+        cmp = src.alias("l").join(open_v, F.col(f"l.{key}") == F.col(f"r.{key}"), "left")
+        changed = cmp.filter(F.col(f"r.{key}").isNull() | null_safe_differs(check_cols)).select(
+            *[F.col(f"l.{c}").alias(c) for c in (key, *check_cols)])
+    return (changed.withColumns({"valid_from": ts, "valid_to": F.lit(None).cast("timestamp_ntz")})
+            .withColumn("scd_id", _scd_id(key)).select(*SNAPSHOT_COLUMNS))
+
+
+def apply_versions(history: DataFrame | None, new: DataFrame, key: str = "account_id") -> DataFrame:
+    """History with ``new`` versions added and the versions they follow closed.
+
+    Re-applying the same versions changes nothing, so a replayed run is safe.
+    """
+    if history is None:
+        return new
+    starts = new.select(key, F.col("valid_from").alias("_start"))
+    kept = history.join(new.select(key, "valid_from"), [key, "valid_from"], "left_anti")
+    closed = (kept.join(starts, key, "left")
+              .withColumn("valid_to", F.when(F.col("_start").isNotNull() & F.col("valid_to").isNull()
+                                             & (F.col("valid_from") < F.col("_start")), F.col("_start"))
+                          .otherwise(F.col("valid_to")))
+              .drop("_start"))
+    return closed.select(*SNAPSHOT_COLUMNS).unionByName(new.select(*SNAPSHOT_COLUMNS))
+
+
 def scd2_replay(master: DataFrame, changes: DataFrame, first_run: dt.datetime = FIRST_SNAPSHOT,
                 last_run: dt.datetime = LAST_SNAPSHOT, hour: int = SNAPSHOT_HOUR) -> DataFrame:
     """Type 2 history after every daily snapshot run, computed in one pass.

@@ -63,11 +63,14 @@ def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RU
     changes = read_table(spark, folder, "account_changes")
     ts = ntz_lit(run_at)
 
-    # 1. Snapshot first: prior history, then this run against the current replica.
-    prior_snap = _commit(spark, f"{work}/snapshot", accounts.scd2_replay(
-        master, changes, last_run=run_at - dt.timedelta(days=1)), 0)
+    # 1. Snapshot first: prior history, then this run against the current replica;
+    #    only the account buckets that gain a version are rewritten.
+    snap_table = BucketedTable(spark, f"{work}/snapshot", "account_id", SILVER_BUCKETS)
+    snap_table.merge(accounts.scd2_replay(master, changes, last_run=run_at - dt.timedelta(days=1)),
+                     accounts.apply_versions)
     replica = accounts.apply_changes(accounts.initial_replica(master), changes.filter(F.col("changed_at") <= ts))
-    snapshot = _commit(spark, f"{work}/snapshot", accounts.scd2_step(prior_snap, replica, run_at), 1)
+    snap_table.merge(accounts.scd2_new_versions(snap_table.read(), replica, run_at), accounts.apply_versions)
+    snapshot = snap_table.read()
 
     # 2. Bronze, then silver: the state before the last scheduled run, then that run.
     bronze = bronze_rows(spark, folder)          # the written bronze layer
