@@ -72,3 +72,26 @@ def test_layer_row_counts_agree_with_the_layers(spark, folder):
     assert got["raw_transactions"] == raw(spark, folder).count()
     assert got["silver_transactions"] == got["fact_transactions"] == fact_rows(spark, folder).count()
     assert got["raw_transactions"] >= got["bronze_transactions"]
+
+
+def test_risk_model_ranks_planted_anomalies_on_held_out_days(spark, folder):
+    from ledgerflow.operators import risk
+    from ledgerflow.sources.tables import read_table
+    fact = fact_rows(spark, folder).filter(F.col("amount") > 0)
+    newest = fact.agg(F.max("event_timestamp")).first()[0]
+    cutoff = newest - dt.timedelta(days=30)
+    past = fact.filter(F.col("event_timestamp") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz"))
+    regulars = (past.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.max("amount").alias("top"),
+                                                F.first("country").alias("country"))
+                .filter("n >= 5 AND account_id IS NOT NULL").orderBy("account_id").limit(20).collect())
+    # Made-up anomalies: far above the account's own largest payment, at a merchant it never paid.
+    planted = spark.createDataFrame(
+        [(f"planted-{i}", r.account_id, None, r.top * 100, "GBP", r.country, "Planted Merchant", True,
+          cutoff + dt.timedelta(days=5, minutes=i), None) for i, r in enumerate(regulars)], fact.schema)
+    scored = risk.risk_scores(fact.unionByName(planted), read_table(spark, folder, "account_master"), cutoff)
+    held_out = scored.filter(F.col("event_timestamp") >= F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz"))
+    normal = held_out.filter(~F.col("transaction_id").startswith("planted-"))
+    p95 = normal.agg(F.percentile_approx("risk_score", 0.95)).first()[0]
+    planted_scores = [r.risk_score for r in held_out.filter(F.col("transaction_id").startswith("planted-")).collect()]
+    assert len(planted_scores) == len(regulars) > 0
+    assert sum(s > p95 for s in planted_scores) >= 0.9 * len(planted_scores)
