@@ -22,20 +22,29 @@ def _ctes(file: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
+_ACCOUNT_CTES = ("snapshot",)
+
+
+def _uses(body: str, names) -> bool:
+    return any(f"FROM {t}" in body or f"JOIN {t}" in body for t in names)
+
+
 def reference_sql(name: str) -> str:
     """Full DuckDB text of the reference query ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    if any(f"FROM {t}" in body or f"JOIN {t}" in body for t in _FX_CTES):
+    if _uses(body, _FX_CTES):
         return f"WITH {_ctes('_fx_ctes.sql')}\n{body}"
-    if any(f"FROM {t}" in body or f"JOIN {t}" in body for t in _USES_CTES):
-        # the shared CTEs come first; a query's own WITH list continues them
-        if body.upper().startswith("WITH "):
-            body = ",\n" + body[5:]
-        ctes = (SQL_DIR / "_silver_ctes.sql").read_text()
-        ctes = "\n".join(line for line in ctes.splitlines() if not line.startswith("--"))
-        sep = "" if body.startswith(",") else "\n"
-        return f"WITH {ctes.strip()}{sep}{body}"
-    return body
+    parts = []
+    if _uses(body, _USES_CTES):
+        parts.append(_ctes("_silver_ctes.sql"))
+    if _uses(body, _ACCOUNT_CTES):
+        parts.append(_ctes("_account_ctes.sql"))
+    if not parts:
+        return body
+    # the shared CTEs come first; a query's own WITH list continues them
+    if body.upper().startswith("WITH "):
+        return "WITH " + ",\n".join(parts) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(parts) + "\n" + body
 
 
 def reference_names() -> list[str]:
