@@ -32,9 +32,9 @@ def _uses(body: str, names) -> bool:
 def reference_sql(name: str) -> str:
     """Full DuckDB text of the reference query ``name``."""
     body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    if _uses(body, _FX_CTES):
-        return f"WITH {_ctes('_fx_ctes.sql')}\n{body}"
     parts = []
+    if _uses(body, _FX_CTES):
+        parts.append(_ctes("_fx_ctes.sql"))
     if _uses(body, _USES_CTES):
         parts.append(_ctes("_silver_ctes.sql"))
     if _uses(body, _ACCOUNT_CTES):
