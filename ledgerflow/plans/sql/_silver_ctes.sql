@@ -26,7 +26,8 @@ bronze_transactions AS (
          CASE WHEN json_type(j, '$.event_timestamp') = 'VARCHAR'
               THEN TRY_CAST(regexp_replace(trim(j->>'$.event_timestamp'), '(Z|[+-]00:?00)$', '') AS TIMESTAMP)
          END AS event_timestamp,
-         _loaded_at
+         _loaded_at,
+         CASE WHEN json_type(j, '$.channel') = 'VARCHAR' THEN j->>'$.channel' END AS channel
   FROM typed WHERE j IS NOT NULL
 ),
 runs AS (

@@ -1,4 +1,6 @@
-WITH d AS (SELECT DISTINCT * FROM bronze_transactions),
+WITH d AS (SELECT DISTINCT sequence_number, partition_id, enqueued_at, transaction_id, account_id, customer_name,
+                           amount, currency, country, merchant, is_high_risk_country, event_timestamp, _loaded_at
+           FROM bronze_transactions),
 o AS (
   SELECT d.*,
          row_number() OVER w AS n,
