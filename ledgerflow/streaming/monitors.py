@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import hour_start
 from ledgerflow.operators.bronze import bronze_transactions
 from ledgerflow.operators.silver import flag_expr
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.streaming.state import BucketedTable, VersionedTable
 
 
 def hourly_counts(bronze: DataFrame) -> DataFrame:
@@ -18,34 +18,36 @@ def hourly_counts(bronze: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(flag_expr()).alias("rule_hits")))
 
 
-def upsert_by_key(state: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace state rows whose keys (NULL equal to NULL) appear in ``updates``."""
-    if state is None:
+HOURLY_KEY = "_hour_country"
+
+
+def hourly_state(spark: SparkSession, root: str, buckets: int | None = None) -> BucketedTable:
+    """The hourly monitor table, bucketed by (hour, country)."""
+    return BucketedTable(spark, root, HOURLY_KEY, buckets)
+
+
+def _replace_groups(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    if current is None:
         return updates
-    cond = None
-    for k in keys:
-        c = state[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = state.join(updates, cond, "left_anti")
-    return kept.unionByName(updates)
+    return current.join(updates.select(HOURLY_KEY), HOURLY_KEY, "left_anti").unionByName(updates)
 
 
-def run_hourly_monitor(spark: SparkSession, raw_stream: DataFrame, table: VersionedTable, checkpoint: str,
+def run_hourly_monitor(spark: SparkSession, raw_stream: DataFrame, table: BucketedTable, checkpoint: str,
                        available_now: bool = True):
     """Maintain the hourly table: the stream emits updated hours, upserted by key.
 
     The aggregation has no watermark, so late events update their own hour;
     its state is one row per hour and country. Update mode emits absolute
-    counts, so replaying a batch is harmless.
+    counts for the changed groups only, and each batch rewrites only the
+    buckets holding them, so replaying a batch is harmless.
     """
     counts = hourly_counts(bronze_transactions(raw_stream))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
-        prev = table.read(table.latest_version(before=batch_id)) if table.latest_version(before=batch_id) \
-            is not None else None
-        table.commit(upsert_by_key(prev, batch, ["hour_start", "country"]), batch_id)
+        key = F.to_json(F.struct("hour_start", "country"))
+        table.merge(batch.withColumn(HOURLY_KEY, key), _replace_groups)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -53,6 +55,10 @@ def run_hourly_monitor(spark: SparkSession, raw_stream: DataFrame, table: Versio
     return writer.start()
 
 
+def hourly_table(table: BucketedTable) -> DataFrame:
+    return table.read().drop(HOURLY_KEY)
+
+
 # Misra-Gries counters kept between batches; the estimate of any item is below
 # its true count by at most total / (COUNTERS + 1).
 COUNTERS = 2000

@@ -115,11 +115,11 @@ def test_hourly_monitor_and_heavy_hitters_match_batch(spark, scratch):
     raw = raw_df(spark, recs)
     landing = f"{scratch}/raw"
     _land(raw, landing, L)
-    hourly = VersionedTable(spark, f"{scratch}/hourly")
+    hourly = monitors.hourly_state(spark, f"{scratch}/hourly", buckets=4)
     monitors.run_hourly_monitor(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 2), hourly,
                                 f"{scratch}/c1").awaitTermination()
     want = monitors.hourly_counts(bronze.bronze_transactions(raw))
-    assert diff(hourly.read().collect(), want.collect()) == ""
+    assert diff(monitors.hourly_table(hourly).collect(), want.collect()) == ""
     hh = VersionedTable(spark, f"{scratch}/hh")
     monitors.run_heavy_hitters(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 2), hh,
                                f"{scratch}/c2", k=999).awaitTermination()
