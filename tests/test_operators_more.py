@@ -72,3 +72,18 @@ def test_restate_summary_recomputes_only_given_days(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 1),)], "event_date date")
     got = {r.transaction_date.day: r.transaction_count for r in measures.restate_summary(stale, late, days).collect()}
     assert got == {1: 2}
+
+
+def test_csv_stage_quarantines_malformed_lines(spark, scratch):
+    from ledgerflow.sources.csv_stage import read_csv_stage
+    os.makedirs(f"{scratch}/csv")
+    # Made-up landed CSV: a good row, a short row, a bad timestamp, a quoted comma, an extra field.
+    with open(f"{scratch}/csv/part-0.csv", "w") as f:
+        f.write('a,b,ts\n1, x ,2024-01-01T00:00:00\n2,y\n3,z,notatime\n4,"w, q",2024-01-02T00:00:00\n'
+                '5,v,2024-01-03T00:00:00,extra\n6,,2024-01-04T00:00:00\n')
+    rows, bad = read_csv_stage(spark, f"{scratch}/csv", "a string, b string, ts timestamp_ntz",
+                               "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+    got = sorted((r.a, r.b, r.ts) for r in rows.collect())
+    assert got == [("1", " x ", dt.datetime(2024, 1, 1)), ("4", "w, q", dt.datetime(2024, 1, 2)),
+                   ("6", None, dt.datetime(2024, 1, 4))]
+    assert sorted(r.line for r in bad.collect()) == ["2,y", "3,z,notatime", "5,v,2024-01-03T00:00:00,extra"]
