@@ -63,8 +63,11 @@ class BucketedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        # One file per bucket per write: size buckets like shuffle partitions.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # One file per bucket per write: size buckets like shuffle partitions,
+        # but no more than a few per core the cluster has.
+        default = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                      4 * spark.sparkContext.defaultParallelism)
+        self.buckets = buckets or default
 
     @property
     def path(self) -> str:
