@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Documents encoded or decoded at a time.
+BATCH_DOCS = 1000
 SPACES = regex.compile(r"\s\s|^\s|\s$")
 #: Distinct runs of text whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
-REMEMBERED_RUNS = 500_000
+REMEMBERED_RUNS = 400_000
 #: Steps and pairs of tokens that it remembers before it starts anew.
-REMEMBERED_STEPS = 2_000_000
+REMEMBERED_STEPS = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -181,8 +183,8 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(tokenizer_json)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, BATCH_DOCS):
+                batch = whole.slice(at, BATCH_DOCS)
                 ids = pairs.encode(batch.column(1).to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -197,8 +199,8 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``text`` to a table of ``doc_id`` and ``ids``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(tokenizer_json)
-        for batch in batches:
-            texts = [pairs.decode(ids or []) for ids in batch.column(1).to_pylist()]
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
+            texts = [pairs.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     encoded = encoded.select("doc_id", "ids")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 LONGEST = 3
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+#: Sequences sorted at once when profiles are learned.
+GRAMS_AT_ONCE = 2_000_000
 #: Stands for everything between words; no letter has this code point.
 EDGE = 1
 
@@ -58,16 +60,33 @@ def ranked(codes: np.ndarray, most: int) -> np.ndarray:
     return values[np.argsort(-counts, kind="stable")[:most]]
 
 
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, at = np.unique(codes, return_inverse=True)
+    return values, np.bincount(at, counts).astype(np.int64)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each language's sequences, summed over all documents of a partition."""
+    totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    waiting: dict[str, list[np.ndarray]] = {}
+
+    def settle(lang: str) -> None:
+        values, counts = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
+        if lang in totals:
+            values, counts = _summed(*(np.concatenate(pair) for pair in zip(totals[lang], (values, counts))))
+        totals[lang] = values, counts
+
     for batch in batches:
-        by_lang: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            by_lang.setdefault(lang, []).append(grams(text))
-        for lang, found in by_lang.items():
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)],
-                ["lang", "gram", "n"])
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            found = waiting.setdefault(lang := lang.as_py(), [])
+            found.append(grams(text.as_py()))
+            if sum(map(len, found)) > GRAMS_AT_ONCE:
+                settle(lang)
+    for lang in list(waiting):
+        settle(lang)
+    for lang, (values, counts) in totals.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)], ["lang", "gram", "n"])
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:

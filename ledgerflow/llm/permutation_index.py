@@ -19,8 +19,8 @@ from ledgerflow.llm.vector_blocks import search_blocks, usable_vectors
 PIVOTS = 128
 PREFIX = 64
 #: Part of a block's vectors, and the least number, whose true distance is computed.
-RERANKED = 0.1
-LEAST_RERANKED = 256
+RERANKED = 0.2
+LEAST_RERANKED = 512
 
 
 def _orders(rows: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:

@@ -62,6 +62,15 @@ def super_runs(hashes: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.nd
     return first[kept], count[kept], seeds[at[first[kept]]]
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Rising numbers as compressed steps."""
+    return zstandard.compress(np.diff(numbers.astype(np.int64), prepend=0).tobytes(), 1)
+
+
+def _expanded(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), dtype=np.int64))
+
+
 def _pack(window: int, buckets: int):
     def fragments(ids: list[int], texts: list[list[bytes]]) -> Iterator[dict]:
         words = [w for t in texts for w in t]
@@ -83,11 +92,11 @@ def _pack(window: int, buckets: int):
             known: dict[bytes, int] = {}
             which = [known.setdefault(joined[left[i]:right[i]], len(known)) for i in range(a, b)]
             rows = order[a:b]
-            windows = np.zeros(len(known), dtype=np.int32)
+            windows = np.zeros(len(known), dtype=np.int64)
             windows[which] = count[rows]
             yield {"bucket": int(bucket[rows[0]]), "strings": press.compress(b" ".join(known)),
-                   "windows": windows.tobytes(), "which": np.array(which, dtype=np.int32).tobytes(),
-                   "owner": owner[rows].tobytes(), "position": position[rows].astype(np.int32).tobytes()}
+                   "windows": _squeezed(windows), "which": _squeezed(np.array(which)),
+                   "owner": _squeezed(owner[rows]), "position": _squeezed(position[rows])}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("windows", pa.binary()),
@@ -127,16 +136,16 @@ def _find_repeats(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
         for rows in sorted_groups(batches, 1):
-            def numbers(name: str, kind: type) -> list[np.ndarray]:
-                return [np.frombuffer(x, dtype=kind) for x in rows.column(name).to_pylist()]
+            def numbers(name: str) -> list[np.ndarray]:
+                return [_expanded(x) for x in rows.column(name).to_pylist()]
             words = [w for x in rows.column("strings").to_pylist() for w in expand.decompress(x).split(b" ")]
             hashes = word_hashes(words)
             del words
-            parts = numbers("windows", np.int32)
-            windows = np.concatenate(parts).astype(np.int64)
+            parts = numbers("windows")
+            windows = np.concatenate(parts)
             shift = np.cumsum([0, *map(len, parts)])
-            which = np.concatenate([w + s for w, s in zip(numbers("which", np.int32), shift)])
-            owner, position = np.concatenate(numbers("owner", np.int64)), np.concatenate(numbers("position", np.int32))
+            which = np.concatenate([w + s for w, s in zip(numbers("which"), shift)])
+            owner, position = np.concatenate(numbers("owner")), np.concatenate(numbers("position"))
             lowest = np.full(len(windows), np.iinfo(np.int64).max)
             np.minimum.at(lowest, which, owner)
             highest = np.full(len(windows), np.iinfo(np.int64).min)

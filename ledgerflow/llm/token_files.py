@@ -10,12 +10,15 @@ an id occurs before a place, and the place of its n-th occurrence.
 
 from __future__ import annotations
 
+import functools
+import json
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,10 +28,68 @@ from ledgerflow.llm.batches import raw_texts
 MAGIC = b"WVM1"
 BLOCK_BITS = 512
 #: A shard is closed once it has this many tokens; a document is never split.
-TOKENS_PER_SHARD = 4_000_000
-#: Distinct words whose ids a worker process remembers; beyond them it starts anew.
-REMEMBERED_WORDS = 500_000
-_remembered: dict[str, dict[bytes, bytes]] = {}
+TOKENS_PER_SHARD = 2_000_000
+#: Distinct words whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
+REMEMBERED_WORDS = 400_000
+#: Documents encoded at a time, and words of letters joined to one text.
+BATCH_DOCS = 1000
+JOINED_WORDS = 50
+
+
+class WordEncoder:
+    """Encodes texts word by word, for tokenizers whose tokens never span white space.
+
+    The tokenizer must ignore the case of A-Z and cut full stops and commas
+    from letters before them: words that differ in those are encoded once.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[bytes, bytes] = {}
+        suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id closes a run of letters.
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.marks = dict(zip((b".", b","), self._ids([b".", b","])))
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in coded)]
+
+    def _ids_of_letters(self, words: list[bytes]) -> list[bytes]:
+        """As ``_ids`` for words of letters only, which end where a closing id stands: many are encoded as one text."""
+        texts = [b" ".join(words[i:i + JOINED_WORDS]).decode() for i in range(0, len(words), JOINED_WORDS)]
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for e in coded for i in e.ids], dtype="<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        known = self.known
+        words = [(t or b"").lower().split() for t in texts]
+        fresh = set().union(*words).difference(known)
+        marked = [w for w in fresh if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        plain = list(fresh.difference(marked).union(w[:-1] for w in marked).difference(known))
+        letters = [w for w in plain if w.decode().isalpha()]
+        others = list(set(plain).difference(letters))
+        known.update(zip(letters, self._ids_of_letters(letters)))
+        known.update(zip(others, self._ids(others)))
+        known.update((w, known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
+        ids = [b"".join(map(known.__getitem__, w)) for w in words]
+        if len(known) > REMEMBERED_WORDS:
+            for word in fresh.union(plain):
+                del known[word]
+        return ids
+
+
+@functools.cache
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
 
 
 class WaveletMatrix:
@@ -52,10 +113,14 @@ class WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         out = [struct.pack("<4sQI", MAGIC, len(ids), bits)]
         padding = bytes(-(-len(ids) // BLOCK_BITS) * BLOCK_BITS // 8 - -(-len(ids) // 8))
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in reversed(range(bits)):
-            ones = (ids >> np.uint32(bit) & np.uint32(1)).astype(bool)
+            ones = ids & ids.dtype.type(1 << bit) != 0
             out += [np.packbits(ones, bitorder="little").tobytes(), padding]
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            zeros, moved = len(ids) - np.count_nonzero(ones), np.empty_like(ids)
+            np.compress(~ones, ids, out=moved[:zeros])
+            np.compress(ones, ids, out=moved[zeros:])
+            ids = moved
         return b"".join(out)
 
     def _ones_before(self, plane: int, place: int) -> int:
@@ -115,22 +180,20 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """Every id in order: the planes undone from the last to the first."""
-        ids = np.zeros(self.length, dtype=np.uint32)
+        ids = np.zeros(self.length, dtype=np.uint16 if self.bits <= 16 else np.uint32)
         for plane in reversed(range(self.bits)):
             ones = np.unpackbits(self.planes[plane], count=self.length, bitorder="little").astype(bool)
             zeros = self.length - int(self.ones[plane][-1])
+            ids[zeros:] |= ids.dtype.type(1 << self.bits - 1 - plane)
             back = np.empty_like(ids)
-            back[~ones], back[ones] = ids[:zeros], ids[zeros:] | np.uint32(1 << self.bits - 1 - plane)
+            back[~ones], back[ones] = ids[:zeros], ids[zeros:]
             ids = back
-        return ids
+        return ids.astype(np.uint32)
 
 
 def _write_shards(tokenizer_json: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known = _remembered.setdefault(tokenizer_json, {})
+        encoder = _encoder(tokenizer_json)
         ids, lengths, parts, held = [], [], [], 0
         close = np.array([end_id], dtype="<u4").tobytes()
 
@@ -138,25 +201,16 @@ def _write_shards(tokenizer_json: str, end_id: int):
             tokens = np.frombuffer(b"".join(parts), dtype="<u4")
             return pa.RecordBatch.from_pylist([{
                 "first_doc": ids[0], "tokens": len(tokens), "doc_ids": np.array(ids, np.int64).tobytes(),
-                "lengths": np.array(lengths, np.int64).tobytes(), "file": zlib.compress(WaveletMatrix.build(tokens), 1)}],
+                "lengths": np.array(lengths, np.int64).tobytes(), "file": zstandard.compress(WaveletMatrix.build(tokens), 1)}],
                 pa.schema([("first_doc", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.binary()),
                            ("lengths", pa.binary()), ("file", pa.binary())]))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
-                # White space never joins two tokens here, so a word has the same ids in any text.
-                words = (text or b"").split()
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                coded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, coded))
-                tokens = b"".join([*map(known.__getitem__, words), close])
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(raw_texts(batch.column(1)))):
                 ids.append(doc_id)
-                lengths.append(len(tokens) // 4)
-                parts.append(tokens)
-                held += len(tokens) // 4
+                lengths.append(len(tokens) // 4 + 1)
+                parts += tokens, close
+                held += lengths[-1]
                 if held >= TOKENS_PER_SHARD:
                     yield shard()
                     ids, lengths, parts, held = [], [], [], 0
@@ -170,7 +224,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     Takes ``doc_id`` (whole numbers, unique) and ``text``, null as empty; other
     columns are ignored. ``tokenizer_json`` is the content of a tokenizer file
-    whose tokens never span white space. Each row written is one shard: its
+    that ``WordEncoder`` can use. Each row written is one shard: its
     ``file``, a compressed wavelet matrix, and the ids and lengths of its
     documents.
     """
@@ -185,7 +239,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            tokens = WaveletMatrix(zlib.decompress(row["file"])).all()
+            tokens = WaveletMatrix(zstandard.decompress(row["file"])).all()
             lengths = np.frombuffer(row["lengths"], dtype=np.int64)
             ends = np.cumsum(lengths)
             for a in range(0, len(lengths), 4096):
