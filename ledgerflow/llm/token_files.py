@@ -30,9 +30,9 @@ BLOCK_BITS = 512
 #: A shard is closed once it has this many tokens; a document is never split.
 TOKENS_PER_SHARD = 2_000_000
 #: Distinct words whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: Documents encoded at a time, and words of letters joined to one text.
-BATCH_DOCS = 1000
+BATCH_DOCS = 500
 JOINED_WORDS = 50
 
 
