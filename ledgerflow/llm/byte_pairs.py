@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Documents encoded or decoded at a time.
-BATCH_DOCS = 1000
+BATCH_DOCS = 500
 SPACES = regex.compile(r"\s\s|^\s|\s$")
 #: Distinct runs of text whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
-REMEMBERED_RUNS = 400_000
+REMEMBERED_RUNS = 300_000
 #: Steps and pairs of tokens that it remembers before it starts anew.
-REMEMBERED_STEPS = 600_000
+REMEMBERED_STEPS = 400_000
 
 
 def byte_letters() -> dict[str, int]:

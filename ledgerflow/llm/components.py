@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat, point either way or join a node to itself. Each round
     writes its links, and the work ends when a round changes nothing.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     alone = links.filter("a = b").select("a").distinct()
-    links, before = saved(links.filter("a > b").distinct(), "links"), None
+    links, before = links.filter("a > b"), None
     while True:
         links = saved(_toward_least(_toward_least(links, False), True), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     families = connected_components(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     members = saved(families.join(classes.select("doc_id", "n_shingles"), "doc_id"), "families")
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).alias("blocks"))
-    texts = docs.join(members.join(sizes, "family").select("doc_id", "family", "blocks"), "doc_id")
+    # The members grow with the corpus, so they are never broadcast.
+    texts = docs.join(members.join(sizes, "family").select("doc_id", "family", "blocks").hint("merge"), "doc_id")
     links = in_blocks(texts, "family", "blocks").select("family", "first", "second", "doc_id", "text").mapInArrow(
         _confirm(shingle_words, percent), "a long, b long")
 
