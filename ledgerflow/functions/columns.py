@@ -180,3 +180,14 @@ def parse_us_time(text) -> Column:
     ok = t.rlike(_US_TIME) & h12.between(1, 12)
     return F.when(ok, F.try_make_timestamp_ntz(part[2].cast("int"), part[0].cast("int"), part[1].cast("int"),
                                                hour, part[4].cast("int"), part[5].cast("decimal(16,6)")))
+
+
+def single_json_value(text: Column) -> Column:
+    """The JSON value of ``text`` when it holds exactly one value, else NULL.
+
+    Wrapping the text in brackets makes the parser reject a second value or
+    trailing text, which it would otherwise ignore.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(items) == 1, items[0])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import parse_iso_timestamp, parse_us_time
+from ledgerflow.functions.columns import parse_iso_timestamp, parse_us_time, single_json_value
 from ledgerflow.schemas import BRONZE_COLUMNS, EVENT_FIELDS
 
 RAW_COLUMNS = ["sequence_number", "partition_id", "offset", "enqueued_time_utc", "body", "capture_file",
@@ -62,7 +62,7 @@ def type_transactions(raw: DataFrame, extra_string_fields: Sequence[str] = ()) -
     fields = list(EVENT_FIELDS) + [(f, "string") for f in extra_string_fields]
     text = F.col("body").cast("string")
     looks_like_object = F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
-    df = raw.withColumn("_v", F.when(looks_like_object, F.try_parse_json(text)))
+    df = raw.withColumn("_v", F.when(looks_like_object, single_json_value(text)))
     df = df.withColumns({f"_r_{n}": F.try_variant_get("_v", f"$.{n}", "variant") for n, _ in fields})
     staged = {}
     for n, _ in fields:

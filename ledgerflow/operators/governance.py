@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 ALLOWED_ROLES = ["compliance"]
 
 
-def mask_columns(df: DataFrame, role: str, allowed_roles: Sequence[str] = ALLOWED_ROLES,
-                 redact: Sequence[str] = ("customer_name",), tokenize: Sequence[str] = ("account_id",),
-                 salt: str = "ledgerflow") -> DataFrame:
+def mask_columns(df: DataFrame, role: str, key: str, allowed_roles: Sequence[str] = ALLOWED_ROLES,
+                 redact: Sequence[str] = ("customer_name",), tokenize: Sequence[str] = ("account_id",)) -> DataFrame:
     """Mask personal columns for readers without a compliance need.
 
     ``redact`` columns become a fixed mask that reveals no letter; ``tokenize``
-    columns become a salted SHA-256 token, equal for equal values, so counts
-    and joins by the column still work. NULL stays NULL. Allowed roles see
+    columns become a SHA-256 token of the value and the secret ``key``, equal for
+    equal values, so counts and joins by the column still work. Whoever has the
+    key can find the ids again by trying them all: keep it from the readers. NULL stays NULL. Allowed roles see
     the input unchanged. This is a transform, not access control.
     """
     if role in allowed_roles:
         return df
+    if not key:
+        raise ValueError("masking needs a secret key")
     repl = {c: F.when(F.col(c).isNotNull(), F.lit("*****")) for c in redact}
-    repl.update({c: F.sha2(F.concat(F.lit(salt + ":"), F.col(c)), 256) for c in tokenize})
+    repl.update({c: F.sha2(F.concat(F.lit(key + ":"), F.col(c)), 256) for c in tokenize})
     return df.withColumns(repl)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import parse_iso_timestamp, safe_divide
+from ledgerflow.functions.columns import parse_iso_timestamp, safe_divide, single_json_value
 
 # Source name given to shape-2 payloads (the model-build service).
 MODEL_BUILD_SOURCE = "dbt Cloud"
@@ -41,7 +41,7 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads of either shape as ``source, pipeline_name, status, error_message,
     run_time`` text plus ``status_norm``; other payloads are skipped."""
     text = F.col("payload")
-    v = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    v = F.when(text.rlike(r"^\s*\{"), single_json_value(text))
     df = payloads.withColumn("_v", v).filter(F.col("_v").isNotNull())
     shape1 = _has(F.col("_v"), "$.source")
     shape2 = _has(F.col("_v"), "$.data")

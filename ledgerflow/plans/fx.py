@@ -101,8 +101,10 @@ def bookmark_advance(spark: SparkSession, folder: str, name: str = FX_SOURCE,
                      now: dt.datetime = BOOKMARK_NOW) -> DataFrame:
     """The bookmark table after recording the newest staged file time for ``name``."""
     top = stage_files(spark, folder).agg(F.max("modified_at")).first()[0]
-    value = top.strftime("%Y-%m-%dT%H:%M:%SZ") if top else None
     control = read_table(spark, folder, "load_bookmarks")
+    if top is None:  # nothing staged: the bookmark stays as it is
+        return control
+    value = top.strftime("%Y-%m-%dT%H:%M:%SZ")
     return bookmarks.advance_watermark(control, name, value, now)
 
 

@@ -2,8 +2,9 @@
 
 Each layer is written as Parquet under ``spark.checkpoint.dir`` and read back,
 which cuts lineage and lets every report reuse the same typed rows instead of
-re-parsing JSON. A layer is keyed by its input folder and a fingerprint of the
-code that builds it, so a code change never serves a stale table.
+re-parsing JSON. A layer is keyed by the input files (path, size and time of
+change) and a fingerprint of the code that builds it, so new data or changed
+code never serves a stale table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import checkpoint_root
+from ledgerflow.sources.tables import DECLARED, file_status, table_path
 from ledgerflow.streaming.state import VersionedTable
 
 _CODE_DIRS = ("operators", "functions", "plans", "sources", "streaming")
@@ -22,7 +24,7 @@ _CODE_DIRS = ("operators", "functions", "plans", "sources", "streaming")
 
 def _code_fingerprint() -> str:
     root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha256()
+    h = hashlib.sha256((root / "schemas.py").read_bytes())
     for d in _CODE_DIRS:
         for f in sorted((root / d).glob("*.py")):
             h.update(f.name.encode())
@@ -34,7 +36,8 @@ CODE_FINGERPRINT = _code_fingerprint()
 
 
 def layer_path(spark: SparkSession, name: str, folder: str) -> str:
-    key = hashlib.sha256(f"{folder.rstrip('/')}|{CODE_FINGERPRINT}".encode()).hexdigest()[:16]
+    inputs = [file_status(spark, table_path(folder, table)) for table in DECLARED]
+    key = hashlib.sha256(f"{folder.rstrip('/')}|{CODE_FINGERPRINT}|{inputs}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/ledgerflow/layers/{name}-{key}"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import bronze as bronze_ops
@@ -89,9 +91,14 @@ def summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return measures.summary_rollup(measures.daily_summary(fact_rows(spark, folder)))
 
 
-def mask_personal_columns(spark: SparkSession, folder: str, role: str = "analyst") -> DataFrame:
-    """The fact table as a reader without a compliance need sees it."""
-    return governance.mask_columns(fact_rows(spark, folder), role)
+def mask_personal_columns(spark: SparkSession, folder: str, role: str = "analyst",
+                          key: str | None = None) -> DataFrame:
+    """The fact table as a reader without a compliance need sees it.
+
+    Tables masked with the same secret ``key`` can be joined; without one, a
+    new key is drawn for this table alone.
+    """
+    return governance.mask_columns(fact_rows(spark, folder), role, key or secrets.token_hex(32))
 
 
 def classify_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def file_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file at or below ``path``; none if nothing is there."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return []
+    found, files = [], store.listFiles(where, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the declared columns, casting any whose stored type differs."""
     declared = StructType.fromDDL(ddl)

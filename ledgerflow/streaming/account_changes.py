@@ -60,10 +60,9 @@ def consume_changes(spark: SparkSession, changes_stream: DataFrame, table: Bucke
     return writer.start()
 
 
-def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "account_changes*.parquet") -> DataFrame:
-    """The change log files in ``folder`` read as a stream with their declared schema."""
-    return (spark.readStream.schema(ACCOUNT_CHANGES).option("pathGlobFilter", file_glob)
-            .parquet(folder))
+def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "account_changes.parquet*") -> DataFrame:
+    """The change log in ``folder``, one file or a directory of them, read as a stream."""
+    return spark.readStream.schema(ACCOUNT_CHANGES).parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def replica_table(table: BucketedTable) -> DataFrame:

@@ -56,13 +56,16 @@ def stream_upsert(spark: SparkSession, raw_stream: DataFrame, table: BucketedTab
     return writer.start()
 
 
-def raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_transactions*.parquet",
+def raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_transactions.parquet*",
                max_files: int | None = None) -> DataFrame:
-    """Raw capture records in ``folder`` read as a stream."""
-    reader = spark.readStream.schema(RAW_TRANSACTIONS).option("pathGlobFilter", file_glob)
+    """Raw capture records in ``folder`` read as a stream.
+
+    ``file_glob`` names files, or tables that are directories of files.
+    """
+    reader = spark.readStream.schema(RAW_TRANSACTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def silver_table(table: BucketedTable) -> DataFrame:

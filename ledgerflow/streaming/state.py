@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import file_status
+
 
 class VersionedTable:
     """A table whose states are version folders plus a commit log."""
@@ -28,10 +30,9 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Greatest committed version (below ``before`` when given)."""
-        try:
-            log = self.spark.read.schema("version bigint").json(self._log())
-        except Exception:  # no commit yet
+        if not file_status(self.spark, self._log()):
             return None
+        log = self.spark.read.schema("version bigint").json(self._log())
         if before is not None:
             log = log.filter(F.col("version") < before)
         row = log.agg(F.max("version")).first()
@@ -54,7 +55,9 @@ class BucketedTable:
     Rows live under ``table/_bucket=<n>``. A merge reads the touched buckets
     (partition pruning), combines them with the batch, writes the result to a
     staging folder and then overwrites just those bucket folders (dynamic
-    partition overwrite). The combine step must be idempotent, like a
+    partition overwrite). The number of buckets is fixed when the table is first
+    written and kept beside it, so a session with other settings finds every
+    key in its bucket. The combine step must be idempotent, like a
     last-writer-wins merge: a batch replayed after a crash, even halfway
     through the overwrite, then produces the same table.
     """
@@ -67,20 +70,29 @@ class BucketedTable:
         # but no more than a few per core the cluster has.
         default = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                       4 * spark.sparkContext.defaultParallelism)
-        self.buckets = buckets or default
+        self.buckets = self._stored_buckets() or buckets or default
 
     @property
     def path(self) -> str:
         return f"{self.root}/table"
 
+    def _stored_buckets(self) -> int | None:
+        if not file_status(self.spark, f"{self.root}/layout"):
+            return None
+        return self.spark.read.schema("buckets int").json(f"{self.root}/layout").agg(F.max("buckets")).first()[0]
+
+    def _stored(self) -> DataFrame | None:
+        """The table with its buckets, or None before the first write. A failed read raises."""
+        if not any("/_bucket=" in path for path, _, _ in file_status(self.spark, self.path)):
+            return None
+        return self.spark.read.parquet(self.path)
+
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path).drop("_bucket")
-        except Exception:  # nothing written yet
-            return None
+        stored = self._stored()
+        return None if stored is None else stored.drop("_bucket")
 
     def merge(self, batch: DataFrame, combine) -> None:
         """Apply ``combine(current_rows_or_None, batch)`` to the buckets ``batch`` touches."""
@@ -94,12 +106,13 @@ class BucketedTable:
         touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
         if not touched:
             return
-        current = None
-        try:
-            current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched))
-        except Exception:  # first batch: no table yet
-            current = None
-        merged = combine(None if current is None else current.drop("_bucket"), keyed.drop("_bucket"))
+        if self._stored_buckets() is None:
+            (self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1)
+             .write.mode("overwrite").json(f"{self.root}/layout"))
+        current = self._stored()
+        if current is not None:
+            current = current.filter(F.col("_bucket").isin(touched)).drop("_bucket")
+        merged = combine(current, keyed.drop("_bucket"))
         staging = f"{self.root}/staging"
         (merged.withColumn("_bucket", self._bucket()).repartition(len(touched), "_bucket")
          .write.mode("overwrite").partitionBy("_bucket").parquet(staging))
