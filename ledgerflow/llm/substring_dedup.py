@@ -188,7 +188,8 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
+    packed = docs.filter("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
         _pack(window, buckets),
         "bucket long, strings binary, windows binary, which binary, owner binary, position binary")
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
@@ -221,7 +222,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Takes ``doc_id`` (whole numbers, unique) and ``text``; other columns are
     ignored. Windows are judged on the texts as given. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by one
-    space. Null texts have no words, and texts shorter than the window lose none.
+    space. Null texts have no words; texts shorter
+    than the window and documents without an id lose none.
     """
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))

@@ -11,6 +11,7 @@ an id occurs before a place, and the place of its n-th occurrence.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import struct
 import zlib
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,14 +197,15 @@ def _write_shards(tokenizer_json: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         ids, lengths, parts, held = [], [], [], 0
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)  # rising with doc_id
         close = np.array([end_id], dtype="<u4").tobytes()
 
         def shard() -> pa.RecordBatch:
             tokens = np.frombuffer(b"".join(parts), dtype="<u4")
             return pa.RecordBatch.from_pylist([{
-                "first_doc": ids[0], "tokens": len(tokens), "doc_ids": np.array(ids, np.int64).tobytes(),
+                "shard": next(numbers), "tokens": len(tokens), "doc_ids": ids,
                 "lengths": np.array(lengths, np.int64).tobytes(), "file": zstandard.compress(WaveletMatrix.build(tokens), 1)}],
-                pa.schema([("first_doc", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.binary()),
+                pa.schema([("shard", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                            ("lengths", pa.binary()), ("file", pa.binary())]))
 
         for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
@@ -222,8 +225,8 @@ def _write_shards(tokenizer_json: str, end_id: int):
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1) -> None:
     """Encode documents and write their ids to ``path`` as shards, in ascending doc_id order.
 
-    Takes ``doc_id`` (whole numbers, unique) and ``text``, null as empty; other
-    columns are ignored. ``tokenizer_json`` is the content of a tokenizer file
+    Takes ``doc_id`` (whole numbers; null first) and ``text``, null as empty;
+    other columns are ignored. ``tokenizer_json`` is the content of a tokenizer file
     that ``WordEncoder`` can use. Each row written is one shard: its
     ``file``, a compressed wavelet matrix, and the ids and lengths of its
     documents.
@@ -232,7 +235,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (ordered.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_write_shards(tokenizer_json, end_id),
-                 "first_doc long, tokens long, doc_ids binary, lengths binary, file binary")
+                 "shard long, tokens long, doc_ids array<long>, lengths binary, file binary")
      .write.parquet(path))
 
 
@@ -248,16 +251,16 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 offsets = np.append(0, ends[a:b] - first).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[first:ends[b - 1]].view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["doc_ids"], np.int64)[a:b]),
+                    [pa.array(row["doc_ids"][a:b], pa.int64()),
                      pa.array(row["ahead"] + ends[a:b] - lengths[a:b]), ids], ["doc_id", "start", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents from the shards at ``path``: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
     shards = spark.read.parquet(path)
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = shards.select("first_doc", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("ahead"))
-    return shards.join(ahead, "first_doc").select("doc_ids", "lengths", "file", "ahead").mapInArrow(
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("ahead"))
+    return shards.join(ahead, "shard").select("doc_ids", "lengths", "file", "ahead").mapInArrow(
         _read_shards, "doc_id long, start long, ids array<int>")
 
 
