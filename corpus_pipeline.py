@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    tokenizer = tokenizer_json(BYTE_PAIRS_FILE)
-    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, tokenizer), tokenizer)
+    return byte_pairs.encode_and_decode(docs, tokenizer_json(BYTE_PAIRS_FILE))
 
 
 STAGES = [

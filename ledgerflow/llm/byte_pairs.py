@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Documents encoded or decoded at a time.
-BATCH_DOCS = 500
+BATCH_DOCS = 50
 SPACES = regex.compile(r"\s\s|^\s|\s$")
 #: Distinct runs of text whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
 REMEMBERED_RUNS = 300_000
@@ -178,31 +178,53 @@ def _pairs(tokenizer_json: str) -> BytePairs:
     return _loaded[tokenizer_json]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS))
+
+
+def _encoded(pairs: BytePairs, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids = pairs.encode(batch.column(1).to_pylist())
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+    return pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+
+
+def _decoded(pairs: BytePairs, batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = [pairs.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
+    return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
+def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``doc_id`` and ``text`` of documents, and the type of the ids."""
+    return docs.select("doc_id", F.col("text").cast("string")), docs.schema["doc_id"].dataType.simpleString()
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id`` and ``ids`` (whole numbers) of every text, null as empty; other columns are ignored."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(tokenizer_json)
-        for whole in batches:
-            for at in range(0, whole.num_rows, BATCH_DOCS):
-                batch = whole.slice(at, BATCH_DOCS)
-                ids = pairs.encode(batch.column(1).to_pylist())
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
-                    ["doc_id", "ids"])
+        return (_encoded(pairs, batch) for batch in _slices(batches))
 
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``text`` to a table of ``doc_id`` and ``ids``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(tokenizer_json)
-        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
-            texts = [pairs.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        return (_decoded(pairs, batch) for batch in _slices(batches))
 
     encoded = encoded.select("doc_id", "ids")
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """As ``decode_ids`` of ``encode_texts``, with one worker process a task and one vocabulary in it."""
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _pairs(tokenizer_json)
+        return (_decoded(pairs, _encoded(pairs, batch)) for batch in _slices(batches))
+
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(both, f"doc_id {kind}, ids array<int>, text string")

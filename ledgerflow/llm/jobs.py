@@ -55,8 +55,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     tokenizer = tokenizer_json(BYTE_PAIRS_FILE)
-    encoded = byte_pairs.encode_texts(source_table(spark, folder, "documents"), tokenizer)
-    decoded = byte_pairs.decode_ids(encoded, tokenizer)
+    decoded = byte_pairs.encode_and_decode(source_table(spark, folder, "documents"), tokenizer)
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))

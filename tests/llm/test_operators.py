@@ -84,6 +84,7 @@ def test_byte_pairs_equal_the_library(docs):
     library = Tokenizer.from_str(content)
     decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, content), content).collect()
     assert len(decoded) == len(corpus())
+    assert sorted(decoded) == sorted(byte_pairs.encode_and_decode(docs, content).collect())
     for r in decoded:
         assert r.ids == library.encode(corpus()[r.doc_id] or "", add_special_tokens=False).ids
         assert r.text == (corpus()[r.doc_id] or "")
