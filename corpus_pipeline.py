@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages that an earlier document has out of the texts; other texts stay as they are."""
-    cut = substring_dedup.remove_repeats(docs).filter("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return (docs.join(cut, "doc_id", "left").withColumn("text", text)
+    cut = substring_dedup.remove_repeats(docs, carry=[c for c in COLUMNS if c != "doc_id"])
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    return (cut.withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS))
 
 

@@ -9,7 +9,7 @@ ones meet, and each learns the least document that starts it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -196,36 +196,42 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         _find_repeats(window), "doc_id long, begin int, end int")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        total, removed, kept = [], [], []
-        for text, spans in zip(raw_texts(batch.column(1)), batch.column(2).to_pylist()):
-            words = (text or b"").split()
-            total.append(len(words))
-            if spans:
-                gone = np.zeros(len(words) + 1, dtype=np.int32)
-                np.add.at(gone, [s["begin"] for s in spans], 1)
-                np.add.at(gone, [s["end"] for s in spans], -1)
-                left = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
-            else:
-                left = words
-            removed.append(len(words) - len(left))
-            kept.append(b" ".join(left))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-             pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
-
-
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def _cut(carry: Sequence[str]):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, removed, kept = [], [], []
+            for text, spans in zip(raw_texts(batch.column(1)), batch.column(2).to_pylist()):
+                words = (text or b"").split()
+                total.append(len(words))
+                if spans:
+                    gone = np.zeros(len(words) + 1, dtype=np.int32)
+                    np.add.at(gone, [s["begin"] for s in spans], 1)
+                    np.add.at(gone, [s["end"] for s in spans], -1)
+                    left = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
+                else:
+                    left = words
+                removed.append(len(words) - len(left))
+                kept.append(b" ".join(left))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(kept, pa.binary()).cast(pa.string()), *batch.columns[3:]],
+                ["doc_id", "n_words", "n_removed", "kept_text", *carry])
+    return cut
+
+
+def remove_repeats(docs: DataFrame, window: int = 13, carry: Sequence[str] = ()) -> DataFrame:
     """Remove the words of passages that a document with a smaller id has.
 
     Takes ``doc_id`` (whole numbers, unique) and ``text``; other columns are
     ignored. Windows are judged on the texts as given. Returns ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by one
-    space. Null texts have no words; texts shorter
-    than the window and documents without an id lose none.
+    space, and the columns named in ``carry`` as they were. Null texts have no
+    words; texts shorter than the window and documents without an id lose none.
     """
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        *[F.col(c).alias(f"carried_{c}") for c in carry])
+    carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return texts.join(spans, "doc_id", "left").select(
+        "doc_id", "text", "spans", *[f"carried_{c}" for c in carry]).mapInArrow(
+        _cut(carry), "doc_id long, n_words long, n_removed long, kept_text string" + carried)
