@@ -141,18 +141,19 @@ def hour_start(ts) -> Column:
 
 
 def _seconds_of_day(t: Column) -> Column:
-    return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
 
 
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds (fractional) for two ``timestamp_ntz`` values.
 
     Built from whole days and seconds of the day, so no session time zone
-    (and no daylight-saving gap) can shift it.
+    (and no daylight-saving gap) can shift it, and subtracted as decimals, so
+    a whole number of seconds stays whole.
     """
     a, b = _col(later), _col(earlier)
     days = F.unix_date(a.cast("date")) - F.unix_date(b.cast("date"))
-    return days.cast("double") * 86400 + _seconds_of_day(a) - _seconds_of_day(b)
+    return (days.cast("long") * 86400 + _seconds_of_day(a) - _seconds_of_day(b)).cast("double")
 
 
 def utc_wall_clock(instant) -> Column:

@@ -17,10 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import next_scheduled_run, ntz_lit
+from ledgerflow.functions.columns import day_start, next_scheduled_run, ntz_lit
 from ledgerflow.schemas import FLAG_THRESHOLD, SILVER_COLUMNS, WATCH_LIST
 
 COPY_ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
@@ -68,15 +68,28 @@ def flag_transactions(df: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataF
     return df.withColumn("is_flagged", flag_expr(threshold))
 
 
+def _bronze_cols(extra: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*COPY_ORDER, *[c for c in SILVER_COLUMNS if c != "is_flagged"], *extra]))
+
+
 def silver_full(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Full rebuild: latest copy per id over all bronze rows, valid ones flagged."""
-    latest = latest_copy(bronze.select(*COPY_ORDER, *[c for c in SILVER_COLUMNS if c not in COPY_ORDER
-                                                       and c != "is_flagged"], *extra))
+    latest = latest_copy(bronze.select(*_bronze_cols(extra)))
     return flag_transactions(filter_valid(latest)).select(*SILVER_COLUMNS, *extra)
 
 
-def _bronze_cols(extra: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys([*COPY_ORDER, *[c for c in SILVER_COLUMNS if c != "is_flagged"], *extra]))
+def voided_rows(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Silver rows whose id has since been delivered with an invalid amount.
+
+    Increments never delete, so such a row stays; a full rebuild drops it.
+    """
+    latest = latest_copy(bronze.select(*_bronze_cols(())))
+    void = latest.filter(F.col("amount").isNull() | (F.col("amount") <= 0)).select(
+        "transaction_id", F.col("amount").alias("latest_amount"), F.col("_loaded_at").alias("latest_loaded_at"))
+    kept = silver.select("transaction_id", F.col("amount").alias("kept_amount"),
+                         F.col("_loaded_at").alias("kept_loaded_at"))
+    return kept.join(void, "transaction_id").select(
+        "transaction_id", "kept_amount", "kept_loaded_at", "latest_amount", "latest_loaded_at")
 
 
 def valid_batch_heads(bronze: DataFrame, batch_col: Column, extra: Sequence[str] = ()) -> DataFrame:
@@ -196,3 +209,33 @@ def late_data_restatement(bronze: DataFrame, lag_days: int = 1) -> DataFrame:
     written = rows_written_per_run(bronze).withColumn("event_date", F.to_date("event_timestamp"))
     late = written.filter(F.col("event_date") < F.date_sub(F.to_date("run_at"), lag_days))
     return late.groupBy("run_at", "event_date").agg(F.count(F.lit(1)).alias("changed_rows"))
+
+
+def summary_revisions(bronze: DataFrame) -> DataFrame:
+    """The daily summary's figures after each daily run that changed them.
+
+    A run that writes a transaction adds it to its group (event day, country
+    and currency) and takes the copy that it replaces out of that copy's group.
+    Summed by run and group, these changes say what was restated; added up over
+    the runs they give the published figures. A group that loses all its rows
+    is listed once with zeros.
+    """
+    by_id = Window.partitionBy("transaction_id").orderBy("run_at")
+    figures = F.struct(day_start("event_timestamp").alias("transaction_date"), "country", "currency",
+                       F.lit(1).alias("rows"), F.col("amount").cast("decimal(38,8)").alias("amount"),
+                       F.col("is_flagged").cast("int").alias("flagged"))
+    written = (rows_written_per_run(bronze).select("transaction_id", "run_at", figures.alias("new"))
+               .withColumn("old", F.lag("new").over(by_id)))
+    undone = F.struct(*[F.col(f"old.{c}").alias(c) for c in ("transaction_date", "country", "currency")],
+                      *[(-F.col(f"old.{c}")).alias(c) for c in ("rows", "amount", "flagged")])
+    group = ["transaction_date", "country", "currency"]
+    changes = (written.select("run_at", F.explode(F.array_compact(F.array(
+        F.col("new"), F.when(F.col("old").isNotNull(), undone)))).alias("change"))
+        .select("run_at", "change.*").groupBy("run_at", *group)
+        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.sum("flagged").alias("flagged")))
+    so_far = Window.partitionBy(*group).orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
+    changed = (F.col("rows") != 0) | (F.col("flagged") != 0) | (F.abs("amount") >= 0.005)
+    return (changes.withColumns({"transaction_count": F.sum("rows").over(so_far),
+                                 "total_amount": F.sum("amount").over(so_far).cast("double"),
+                                 "flagged_count": F.sum("flagged").over(so_far)})
+            .filter(changed).select("run_at", *group, "transaction_count", "total_amount", "flagged_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import fx, quality
-from ledgerflow.plans.inputs import fact_rows, raw
+from ledgerflow.plans.inputs import fact_rows, raw, silver_rows
 from ledgerflow.plans.layers import materialized
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources import bookmarks, stage
@@ -77,6 +77,23 @@ def fx_converted_volume(spark: SparkSession, folder: str) -> DataFrame:
     return fx.converted_volume(fact_rows(spark, folder), flat_rates(spark, folder))
 
 
+def euro_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions over the reporting threshold in euros, whatever their currency."""
+    return fx.above_threshold(silver_rows(spark, folder), flat_rates(spark, folder))
+
+
+def fx_stale_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much euro volume rests on old rates, with the main and the backup provider."""
+    return fx.stale_rates(silver_rows(spark, folder), flat_rates(spark, folder),
+                          read_table(spark, folder, "fx_backup_rates"))
+
+
+def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's bookmark is behind its newest landed file."""
+    return bookmarks.watermark_lag(read_table(spark, folder, "load_bookmarks"),
+                                   read_table(spark, folder, "landing_files"))
+
+
 def stage_listing(spark: SparkSession, folder: str, prefix: str = LISTING_PREFIX) -> DataFrame:
     """Staged files under a path prefix; only the listing columns are read."""
     return stage.filter_prefix(stage_files(spark, folder).select("file_path", "size_bytes", "modified_at"),

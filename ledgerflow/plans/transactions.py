@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import next_scheduled_run
 from ledgerflow.functions.wire import encode_events
-from ledgerflow.operators import bronze, capture, quality, silver
+from ledgerflow.operators import alerts, bronze, capture, quality, silver
 from ledgerflow.plans import inputs
 from ledgerflow.plans.inputs import bronze_rows, raw, silver_rows, typed_raw
 
@@ -75,6 +75,26 @@ def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return silver.late_data_restatement(bronze_rows(spark, folder))
 
 
+def voided_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows that a full rebuild would drop, as their latest delivery is invalid."""
+    return silver.voided_rows(silver_rows(spark, folder), bronze_rows(spark, folder))
+
+
+def summary_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary's history: each group's figures after every run that changed them."""
+    return silver.summary_revisions(bronze_rows(spark, folder))
+
+
+def account_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which an account is far busier than it usually is."""
+    return alerts.velocity_alerts(silver_rows(spark, folder))
+
+
+def structuring_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that move a large sum within a day in transactions below the reporting threshold."""
+    return alerts.structuring_alerts(silver_rows(spark, folder))
+
+
 def check_accepted_currencies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_accepted_values(silver_rows(spark, folder), "currency")
 

@@ -38,6 +38,10 @@ STAGE_FILES = "file_path string, size_bytes bigint, modified_at timestamp_ntz, c
 BOOKMARKS = ("source_name string, last_loaded_value string, last_updated_at timestamp_ntz, "
              "last_run_status string")
 
+LANDING_FILES = "file_path string, source_name string, size_bytes bigint, modified_at timestamp_ntz"
+
+BACKUP_RATES = "quote_currency string, rate_date date, rate double"
+
 RUN_PAYLOADS = "payload_id bigint, received_at timestamp_ntz, payload string"
 
 # The six currencies the lake accepts.

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import now_utc, ntz_lit, parse_bookmark_time
+from ledgerflow.functions.columns import now_utc, ntz_lit, parse_bookmark_time, seconds_between
 
 
 def bookmark_time(control: DataFrame, name: str) -> DataFrame:
@@ -64,3 +64,21 @@ def copy_then_advance(new_files: DataFrame, control: DataFrame, name: str,
     value = top.strftime("%Y-%m-%dT%H:%M:%SZ")
     save_control(advance_watermark(control, name, value, now))
     return True
+
+
+def watermark_lag(control: DataFrame, files: DataFrame) -> DataFrame:
+    """Per bookmarked source: how far its bookmark is behind the newest staged file, and the files after it.
+
+    An unreadable bookmark gives no lag and no count of pending files; files
+    of sources without a bookmark are ignored.
+    """
+    marks = control.select("source_name", "last_run_status",
+                           parse_bookmark_time("last_loaded_value").alias("bookmark_at"))
+    staged = (files.join(marks.select("source_name", "bookmark_at"), "source_name").groupBy("source_name")
+              .agg(F.max("modified_at").alias("newest_file_at"),
+                   F.count_if(F.col("modified_at") > F.col("bookmark_at")).alias("pending")))
+    lag = F.floor(seconds_between("newest_file_at", "bookmark_at")).cast("long")
+    pending = F.when(F.col("bookmark_at").isNotNull(), F.coalesce("pending", F.lit(0)))
+    return marks.join(staged, "source_name", "left").select(
+        "source_name", "last_run_status", "bookmark_at", "newest_file_at", lag.alias("lag_seconds"),
+        pending.alias("pending_files"))

@@ -15,6 +15,8 @@ DECLARED = {
     "fx_stage_files": schemas.STAGE_FILES,
     "load_bookmarks": schemas.BOOKMARKS,
     "run_payloads": schemas.RUN_PAYLOADS,
+    "landing_files": schemas.LANDING_FILES,
+    "fx_backup_rates": schemas.BACKUP_RATES,
 }
 
 
