@@ -50,7 +50,10 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+        content = json.loads(tokenizer_json)
+        #: Special tokens in lower case; only words that hold none of them may change their case.
+        self.special = [t["content"].encode().lower() for t in content["added_tokens"]]
+        suffix = content["model"]["end_of_word_suffix"]
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id closes a run of letters.
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -62,18 +65,30 @@ class WordEncoder:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in coded)]
 
     def _ids_of_letters(self, words: list[bytes]) -> list[bytes]:
-        """As ``_ids`` for words of letters only, which end where a closing id stands: many are encoded as one text."""
-        texts = [b" ".join(words[i:i + JOINED_WORDS]).decode() for i in range(0, len(words), JOINED_WORDS)]
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array([i for e in coded for i in e.ids], dtype="<u4")
-        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-        packed = ids.tobytes()
-        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+        """As ``_ids`` for words of letters only: many are encoded as one text and cut apart behind the closing ids.
+
+        Some letters become a letter and a mark when normalised, and their word
+        closes more than once. Words joined with such a word are encoded singly.
+        """
+        groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        coded = self.tokenizer.encode_batch_fast([b" ".join(g).decode() for g in groups], add_special_tokens=False)
+        out: list[bytes] = []
+        for group, ids in zip(groups, (np.array(e.ids, dtype="<u4") for e in coded)):
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            out += [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._ids(group)
+        return out
+
+    def _words(self, text: bytes) -> list[bytes]:
+        lower = text.lower()
+        if not any(t in lower for t in self.special):
+            return lower.split()
+        return [w if any(t in w.lower() for t in self.special) else w.lower() for w in text.split()]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         known = self.known
-        words = [(t or b"").lower().split() for t in texts]
+        words = [self._words(t or b"") for t in texts]
         fresh = set().union(*words).difference(known)
         marked = [w for w in fresh if w[-1:] in self.marks and w[-2:-1].isalpha()]
         plain = list(fresh.difference(marked).union(w[:-1] for w in marked).difference(known))

@@ -153,6 +153,18 @@ def test_token_files(spark, docs, scratch):
         start += len(ids)
 
 
+def test_words_that_the_normaliser_splits_leave_others_alone():
+    from tokenizers import Tokenizer
+    content = jobs.tokenizer_json(jobs.WORD_PAIRS_FILE)
+    library, encoder = Tokenizer.from_str(content), token_files.WordEncoder(content)
+    # Made up for this test: letters that normalise to two characters, and special tokens written as plain text.
+    texts = ["\u0130stanbul is one of many towns", "\u0938\u095c\u0915 river \u0958\u0932\u092e stone", "many towns, One river. stone",
+             "Some <|ENDOFTEXT|> A<|endoftext|>B <|StartOfText|>. End", " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_wavelet_matrix_answers_from_its_planes():
     ids = np.random.default_rng(4).integers(0, 40, 3000).astype(np.uint32)
     stored = token_files.WaveletMatrix(token_files.WaveletMatrix.build(ids))
