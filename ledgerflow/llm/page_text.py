@@ -28,8 +28,9 @@ TEMPLATE_PAGES = 4
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Their content is not markup.
+#: Their content is not markup: it ends at the first end tag of their own.
 RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW}
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
     small span strike strong sub sup time tt u var wbr""".split())
 #: Text that can only be an article's own when it stands directly in it.
@@ -69,7 +70,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     done: list[Element] = []
     stack: list[Element] = []
     runs: list[tuple[int, str]] = []
-    block, at, raw = 0, 0, None
+    block, at, ahead = 0, 0, 0
 
     def close_from(depth: int, end: int) -> None:
         while len(stack) > depth:
@@ -86,12 +87,10 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 break
         return -1
 
-    for found in TAG.finditer(page):
-        if raw and not (found[1] and found[2].lower() == raw):
-            continue
+    while found := TAG.search(page, ahead):
         if at < found.start():
             runs.append((block, page[at:found.start()]))
-        at, raw = found.end(), None
+        at = ahead = found.end()
         if not found[2]:
             continue
         tag = found[2].lower()
@@ -113,7 +112,9 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         unwanted = (tag in REMOVED or tag == "header" and not in_article
                     or tag not in ("html", "body", "main") and not REMOVED_NAMES.isdisjoint(names))
         stack.append(Element(tag, found.start(), len(runs), unwanted, in_article or tag in ARTICLE))
-        raw = tag if tag in RAW else None
+        if tag in RAW:
+            end = RAW_END[tag].search(page, at)
+            ahead = end.start() if end else len(page)
     if at < len(page):
         runs.append((block, page[at:]))
     close_from(0, len(page))

@@ -187,6 +187,12 @@ def test_page_text_leaves_templates_out(spark):
     assert (found[8], found[9], found[10]) == ("", "Only text", "")
 
 
+@pytest.mark.parametrize("script", ["for(i=0;i<n;i++)x(i)", "<!-- x()", "a='<b';", "if (a</b) x('</scripts>')"])
+def test_scripts_end_at_their_own_end_tag(script):
+    page = f"<body><script>{script}</SCRIPT ><article><p>One</p><script>{script}</script><p>Two</p></article><script>{script}"
+    assert page_text.main_text(page, set()) == "One\n\nTwo"
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
