@@ -40,11 +40,15 @@ ARTICLE = frozenset(("article", "main"))
 HOLDERS = ARTICLE | frozenset("div section td th li table ul ol body".split())
 REMOVED = frozenset("""head nav footer aside form script style title textarea iframe noembed noframes xmp noscript
     template button select svg canvas object dialog menu""".split())
-#: Words in class names, ids and roles of elements that are no part of an article.
+#: Class names, ids and roles, as a whole, of elements that are no part of an article.
 REMOVED_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo promotion banner menu nav navbar
     navigation breadcrumb breadcrumbs sidebar complementary contentinfo footer cookie cookies consent notice alert popup
     modal newsletter subscribe signup login search share sharing social related recommended comment comments disqus
-    replies reactions masthead""".split())
+    replies reactions masthead ad-container ad-slot ad-wrapper adsbygoogle comment-list comments-area cookie-banner
+    cookie-notice disqus_thread main-navigation nav-menu newsletter-signup related-articles related-posts share-buttons
+    sharedaddy site-footer site-header social-links social-share""".split())
+#: Never removed for their names: they are the article, its prose or parts of a sentence.
+ANY_NAME = ARTICLE | PROSE | INLINE | frozenset(("html", "body"))
 
 
 @dataclass(slots=True)
@@ -55,6 +59,7 @@ class Element:
     start: int
     first_run: int
     unwanted: bool
+    named_unwanted: bool
     in_article: bool
     end: int = 0
     end_run: int = 0
@@ -108,10 +113,10 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag in VOID:
             continue
         in_article = bool(stack) and stack[-1].in_article
-        names = {w for m in NAMES.finditer(found[3]) for w in re.split("[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        unwanted = (tag in REMOVED or tag == "header" and not in_article
-                    or tag not in ("html", "body", "main") and not REMOVED_NAMES.isdisjoint(names))
-        stack.append(Element(tag, found.start(), len(runs), unwanted, in_article or tag in ARTICLE))
+        unwanted = tag in REMOVED or tag == "header" and not in_article
+        named = tag not in ANY_NAME and any(not REMOVED_NAMES.isdisjoint((m[1] or m[2] or m[3] or "").lower().split())
+                                            for m in NAMES.finditer(found[3]))
+        stack.append(Element(tag, found.start(), len(runs), unwanted, named, in_article or tag in ARTICLE))
         if tag in RAW:
             end = RAW_END[tag].search(page, at)
             ahead = end.start() if end else len(page)
@@ -136,15 +141,28 @@ def subtree_hashes(page: str, elements: list[Element]) -> list[int | None]:
             for e in elements]
 
 
+def article_runs(elements: list[Element], runs: list[tuple[int, str]]) -> list[bool]:
+    """Which runs are the article's, or the whole page's if it marks no article, without what is unwanted.
+
+    What holds every article of the page is the page itself, whatever its name.
+    """
+    articles = [e for e in elements if e.tag in ARTICLE]
+    first, last = min((a.start for a in articles), default=-1), max((a.end for a in articles), default=-1)
+    kept = [not articles] * len(runs)
+    for e in articles:
+        kept[e.first_run:e.end_run] = [True] * (e.end_run - e.first_run)
+    for e in elements:
+        if e.unwanted or e.named_unwanted and not (articles and e.start <= first and last <= e.end):
+            kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
+    return kept
+
+
 def main_text(page: str, templates: set[int]) -> str:
-    """The article's blocks, or those of the whole page if it marks no article, without what is unwanted."""
+    """The article's blocks without those of the site's templates."""
     elements, runs = parse(page)
-    kept = [not any(e.tag in ARTICLE for e in elements)] * len(runs)
-    for e in elements:
-        if e.tag in ARTICLE:
-            kept[e.first_run:e.end_run] = [True] * (e.end_run - e.first_run)
-    for e, known in zip(elements, subtree_hashes(page, elements) if templates else [None] * len(elements)):
-        if e.unwanted or known in templates:
+    kept = article_runs(elements, runs)
+    for e, known in zip(elements, subtree_hashes(page, elements) if templates else ()):
+        if known in templates:
             kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
     blocks: dict[int, list[str]] = {}
     for keep, (block, text) in zip(kept, runs):

@@ -193,6 +193,13 @@ def test_scripts_end_at_their_own_end_tag(script):
     assert page_text.main_text(page, set()) == "One\n\nTwo"
 
 
+def test_names_remove_whole_blocks_only_and_never_the_article():
+    page = """<div class="page search"><article class="post search"><h2 id="how-to-share-files">Share</h2><p id="login">Log in
+        <b class="alert">now</b></p><div class="tag-search">Found</div><div class="wide ad">Buy</div></article></div>"""
+    assert page_text.main_text(page, set()) == "Share\n\nLog in now\n\nFound"
+    assert page_text.main_text("<article>A</article><div id=comments><article>B</article></div>", set()) == "A"
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
