@@ -1,16 +1,16 @@
 """The main text of web pages, with what a site repeats on its pages removed.
 
-Every element's subtree is hashed, and Spark counts on how many pages of its
-host each hash occurs. Subtrees that recur on many pages are the site's
-template and are deleted, as are elements whose kind or class names say that
-they are no part of the article.
+Elements whose kind or class names say that they are no part of the article are
+deleted. The subtrees of the others are hashed, and Spark counts in how many
+different articles of its host each hash occurs. Subtrees that recur in many
+are the site's template and are deleted too; copies of one article count once.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import saved
 
-#: A subtree is a template if this part of the host's pages has it, and at least so many.
+#: A subtree is a template if this part of the host's articles has it, and at least so many.
 TEMPLATE_SHARE = 0.1
-TEMPLATE_PAGES = 4
+TEMPLATE_ARTICLES = 4
+#: An element with more of an article's text than this is its body, which copies with other surroundings share.
+BODY_SHARE = 0.9
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -126,21 +128,6 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return done, runs
 
 
-def subtree_hashes(page: str, elements: list[Element]) -> list[int | None]:
-    """A hash of each element's source, or None where recurring says nothing.
-
-    A paragraph or heading in the article is its own text however often it
-    recurs, and so is what holds the whole article.
-    """
-    articles = [e for e in elements if e.tag in ARTICLE]
-
-    def own(e: Element) -> bool:
-        return (e.tag in INLINE or e.in_article and e.tag in PROSE or e.tag in ("html", "body")
-                or any(e.start <= a.start and a.end <= e.end for a in articles))
-    return [None if own(e) else xxhash.xxh3_64_intdigest(" ".join(page[e.start:e.end].split())) - (1 << 63)
-            for e in elements]
-
-
 def article_runs(elements: list[Element], runs: list[tuple[int, str]]) -> list[bool]:
     """Which runs are the article's, or the whole page's if it marks no article, without what is unwanted.
 
@@ -157,13 +144,8 @@ def article_runs(elements: list[Element], runs: list[tuple[int, str]]) -> list[b
     return kept
 
 
-def main_text(page: str, templates: set[int]) -> str:
-    """The article's blocks without those of the site's templates."""
-    elements, runs = parse(page)
-    kept = article_runs(elements, runs)
-    for e, known in zip(elements, subtree_hashes(page, elements) if templates else ()):
-        if known in templates:
-            kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
+def joined(runs: list[tuple[int, str]], kept: list[bool]) -> str:
+    """The text of the runs that are kept, with an empty line between blocks."""
     blocks: dict[int, list[str]] = {}
     for keep, (block, text) in zip(kept, runs):
         if keep:
@@ -172,14 +154,51 @@ def main_text(page: str, templates: set[int]) -> str:
     return "\n\n".join(t for t in texts if t)
 
 
-def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def subtrees(page: str, elements: list[Element], runs: list[tuple[int, str]],
+             kept: list[bool]) -> Iterator[tuple[Element, int, bool]]:
+    """Elements with text that is kept, a hash of their source, and whether they are the article's body.
+
+    A paragraph or heading in the article is its own text however often it
+    recurs, and so is what holds the whole article: these are left out.
+    """
+    articles = [e for e in elements if e.tag in ARTICLE]
+    before = [0, *itertools.accumulate(len(text.strip()) if keep else 0 for keep, (_, text) in zip(kept, runs))]
+    for e in elements:
+        size = before[e.end_run] - before[e.first_run]
+        if not (size == 0 or e.tag in INLINE or e.in_article and e.tag in PROSE or e.tag in ("html", "body")
+                or any(e.start <= a.start and a.end <= e.end for a in articles)):
+            yield e, text_hash(" ".join(page[e.start:e.end].split())), size > BODY_SHARE * before[-1]
+
+
+def main_text(page: str, templates: set[int]) -> str:
+    """The article's blocks without those of the site's templates."""
+    elements, runs = parse(page)
+    kept = article_runs(elements, runs)
+    for e, known, _ in list(subtrees(page, elements, runs, kept)) if templates else ():
+        if known in templates:
+            kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
+    return joined(runs, kept)
+
+
+SUBTREES = pa.schema([("page", pa.int64()), ("host", pa.string()), ("article", pa.int64()), ("subtree", pa.int64()),
+                      ("body", pa.bool_())])
+
+
+def _find_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter[tuple[str, int]] = Counter()
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts.update((host, h) for h in {*subtree_hashes(page, parse(page)[0])} - {None})
-        hosts, hashes = zip(*counts) if counts else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()),
-                                          pa.array(counts.values(), pa.int64())], ["host", "subtree", "pages"])
+        rows = []
+        for key, host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            elements, runs = parse(page)
+            kept = article_runs(elements, runs)
+            article = text_hash(joined(runs, kept))
+            rows.append((key, host, article, None, None))
+            rows += {(key, host, article, h, body) for _, h, body in subtrees(page, elements, runs, kept)}
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 5, SUBTREES)],
+                                         schema=SUBTREES)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,16 +208,19 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([page_id, url, pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``templates``: hashes of the subtrees that recur on its pages (``host``, ``html``).
+def page_templates(pages: DataFrame) -> DataFrame:
+    """``page`` and ``templates``: hashes of the subtrees of a page that recur on its host (``page``, ``host``, ``html``).
 
-    A host has at most as many as its pages have subtrees on average, over ``TEMPLATE_SHARE``.
+    Pages that have none are left out.
     """
-    counts = (pages.select("host", "html").mapInArrow(_count_subtrees, "host string, subtree long, pages long")
-              .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES))
-    totals = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    return (counts.join(totals, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    found = saved(pages.select("page", "host", "html").mapInArrow(
+        _find_subtrees, "page long, host string, article long, subtree long, body boolean"), "subtrees")
+    totals = found.filter("subtree is null").select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    counts = (found.filter("not body").select("host", "subtree", "article").distinct()
+              .groupBy("host", "subtree").agg(F.count("*").alias("having")).filter(F.col("having") >= TEMPLATE_ARTICLES))
+    templates = counts.join(totals, "host").filter(F.col("having") >= TEMPLATE_SHARE * F.col("articles"))
+    return (found.join(templates.select("host", "subtree"), ["host", "subtree"], "left_semi")
+            .groupBy("page").agg(F.collect_set("subtree").alias("templates")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -206,11 +228,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line, with each run of white space in them as
     one space. A page that is null or empty, or has no article text, gives an
-    empty text. Pages without a host in their ``url`` count as one host.
+    empty text. Pages without a host in their ``url`` belong to no site, and
+    nothing is taken for a template on them.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    templates = saved(site_templates(pages), "templates")
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    templates = saved(page_templates(pages.filter("host != ''")), "templates")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    return pages.join(templates, "page", "left").select("page_id", "url", "html", "templates").mapInArrow(
         _extract, f"page_id {kind}, url string, text string")

@@ -200,6 +200,20 @@ def test_names_remove_whole_blocks_only_and_never_the_article():
     assert page_text.main_text("<article>A</article><div id=comments><article>B</article></div>", set()) == "A"
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    one = "<article><div class=entry><div>First part</div><div>Second part</div></div></article>"
+    rows = ([(i, f"https://a.example/{i}", one) for i in range(6)]
+            + [(i, f"https://a.example/{i}", f"<article><div>Text {i}</div></article>") for i in range(6, 12)]
+            + [(i, f"https://b.example/{i}", f"<article><div class=entry>The only article of this site</div><div>{i}</div></article>")
+               for i in range(12, 18)]
+            + [(i, f"page{i}", f"<div>Unrelated {i}</div><div>Same</div>") for i in range(18, 24)])
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(found[i] == "First part\n\nSecond part" for i in range(6))
+    assert all(found[i] == f"The only article of this site\n\n{i}" for i in range(12, 18))
+    assert all(found[i] == f"Unrelated {i}\n\nSame" for i in range(18, 24))
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
