@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import saved
 
-#: A subtree is a template if this part of the host's articles has it, and at least so many.
-TEMPLATE_SHARE = 0.1
+#: A subtree is a template if so many different articles of the host have it, however many the host has.
 TEMPLATE_ARTICLES = 4
+#: Single lines of text recur by chance on a large host: they must also be in this part of its articles.
+LINE_SHARE = 0.1
+#: An opening tag that an article has so often marks its lines.
+LINE_TAGS = 3
 #: An element with more of an article's text than this is its body, which copies with other surroundings share.
 BODY_SHARE = 0.9
 
@@ -38,6 +42,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 #: Text that can only be an article's own when it stands directly in it.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 ARTICLE = frozenset(("article", "main"))
+#: Parts of lists and tables, which are lines of text too.
+ITEMS = frozenset("li dt dd tr td th caption figcaption summary legend".split())
 #: An end tag of text does not reach past these.
 HOLDERS = ARTICLE | frozenset("div section td th li table ul ol body".split())
 REMOVED = frozenset("""head nav footer aside form script style title textarea iframe noembed noframes xmp noscript
@@ -159,33 +165,40 @@ def text_hash(text: str) -> int:
 
 
 def subtrees(page: str, elements: list[Element], runs: list[tuple[int, str]],
-             kept: list[bool]) -> Iterator[tuple[Element, int, bool]]:
-    """Elements with text that is kept, a hash of their source, and whether they are the article's body.
+             kept: list[bool]) -> Iterator[tuple[Element, int, bool, bool]]:
+    """Elements with text that is kept, a hash of their source, and whether they are the article's body or a line of it.
 
     A paragraph or heading in the article is its own text however often it
     recurs, and so is what holds the whole article: these are left out.
     """
     articles = [e for e in elements if e.tag in ARTICLE]
     before = [0, *itertools.accumulate(len(text.strip()) if keep else 0 for keep, (_, text) in zip(kept, runs))]
-    for e in elements:
+    openings = [page[e.start:page.find(">", e.start)] for e in elements]
+    often = Counter(openings)
+
+    def line(e: Element, opening: str) -> bool:
+        """Prose, an item, or a block without others inside that is marked like a paragraph."""
+        return e.tag in PROSE or e.tag in ITEMS or runs[e.first_run][0] == runs[e.end_run - 1][0] and (
+            opening[1:].lower() == e.tag or often[opening] >= LINE_TAGS)
+    for e, opening in zip(elements, openings):
         size = before[e.end_run] - before[e.first_run]
         if not (size == 0 or e.tag in INLINE or e.in_article and e.tag in PROSE or e.tag in ("html", "body")
                 or any(e.start <= a.start and a.end <= e.end for a in articles)):
-            yield e, text_hash(" ".join(page[e.start:e.end].split())), size > BODY_SHARE * before[-1]
+            yield e, text_hash(" ".join(page[e.start:e.end].split())), size > BODY_SHARE * before[-1], line(e, opening)
 
 
 def main_text(page: str, templates: set[int]) -> str:
     """The article's blocks without those of the site's templates."""
     elements, runs = parse(page)
     kept = article_runs(elements, runs)
-    for e, known, _ in list(subtrees(page, elements, runs, kept)) if templates else ():
+    for e, known, *_ in list(subtrees(page, elements, runs, kept)) if templates else ():
         if known in templates:
             kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
     return joined(runs, kept)
 
 
 SUBTREES = pa.schema([("page", pa.int64()), ("host", pa.string()), ("article", pa.int64()), ("subtree", pa.int64()),
-                      ("body", pa.bool_())])
+                      ("body", pa.bool_()), ("line", pa.bool_())])
 
 
 def _find_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,9 +208,9 @@ def _find_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             elements, runs = parse(page)
             kept = article_runs(elements, runs)
             article = text_hash(joined(runs, kept))
-            rows.append((key, host, article, None, None))
-            rows += {(key, host, article, h, body) for _, h, body in subtrees(page, elements, runs, kept)}
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 5, SUBTREES)],
+            rows.append((key, host, article, None, None, None))
+            rows += {(key, host, article, *found) for _, *found in subtrees(page, elements, runs, kept)}
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(SUBTREES), SUBTREES)],
                                          schema=SUBTREES)
 
 
@@ -214,11 +227,12 @@ def page_templates(pages: DataFrame) -> DataFrame:
     Pages that have none are left out.
     """
     found = saved(pages.select("page", "host", "html").mapInArrow(
-        _find_subtrees, "page long, host string, article long, subtree long, body boolean"), "subtrees")
+        _find_subtrees, "page long, host string, article long, subtree long, body boolean, line boolean"), "subtrees")
     totals = found.filter("subtree is null").select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
-    counts = (found.filter("not body").select("host", "subtree", "article").distinct()
-              .groupBy("host", "subtree").agg(F.count("*").alias("having")).filter(F.col("having") >= TEMPLATE_ARTICLES))
-    templates = counts.join(totals, "host").filter(F.col("having") >= TEMPLATE_SHARE * F.col("articles"))
+    counts = (found.filter("not body").groupBy("host", "subtree", "article").agg(F.max("line").alias("line"))
+              .groupBy("host", "subtree").agg(F.count("*").alias("having"), F.max("line").alias("line"))
+              .filter(F.col("having") >= TEMPLATE_ARTICLES))
+    templates = counts.join(totals, "host").filter(~F.col("line") | (F.col("having") >= LINE_SHARE * F.col("articles")))
     return (found.join(templates.select("host", "subtree"), ["host", "subtree"], "left_semi")
             .groupBy("page").agg(F.collect_set("subtree").alias("templates")))
 

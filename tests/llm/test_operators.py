@@ -214,6 +214,14 @@ def test_copies_of_an_article_are_no_template(spark):
     assert all(found[i] == f"Unrelated {i}\n\nSame" for i in range(18, 24))
 
 
+def test_what_few_of_a_sites_articles_share_is_a_template_unless_it_is_a_line(spark):
+    page = "<article><div>Text {i}</div><div>Yes {k}</div><ul><li>Salt {k}</li><li>{i}</li></ul><div class=x7>Buy {k}</div></article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i=i, k=i % 12)) for i in range(60)]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Text {i}\n\nYes {i % 12}\n\nSalt {i % 12}\n\n{i}" for i in range(60)}
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
