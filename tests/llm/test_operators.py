@@ -141,6 +141,17 @@ def test_vector_searches(spark):
     assert hits >= 0.9 * 10 * len(near)
 
 
+def test_nearest_vectors_are_found_in_full_blocks(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "LEAST_RERANKED", 1)
+    vectors = np.random.default_rng(6).normal(size=(12_288, 16))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    near = {}
+    for r in permutation_index.nearest_neighbours(table, table.filter("vec_id % 200 = 0")).collect():
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len(found & {*np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11].tolist()}) for q, found in near.items())
+    assert len(near) == 62 and hits >= 0.9 * 10 * len(near)
+
+
 def test_token_files(spark, docs, scratch):
     from tokenizers import Tokenizer
     content = jobs.tokenizer_json(jobs.WORD_PAIRS_FILE)
