@@ -97,3 +97,38 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.T
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def text_stretches(batches: Iterable[pa.RecordBatch], column: int,
+                   most_words: int) -> Iterator[tuple[pa.RecordBatch, list[bytes], list[list[bytes]]]]:
+    """Consecutive rows with their texts and words, about ``most_words`` at a time; a longer text stands alone.
+
+    Null texts count as empty.
+    """
+    for batch in batches:
+        start, held, texts, words = 0, 0, [], []
+        for row, text in enumerate(raw_texts(batch.column(column))):
+            found = (text or b"").split()
+            if texts and held + len(found) > most_words:
+                yield batch.slice(start, row - start), texts, words
+                start, held, texts, words = row, 0, [], []
+            texts.append(text or b"")
+            words.append(found)
+            held += len(found)
+        if texts:
+            yield batch.slice(start), texts, words
+
+
+def word_codes(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """A whole number for each word of some texts, equal for equal words, and where each text ends."""
+    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+    cells = np.empty(ends[-1] if len(ends) else 0, dtype=object)
+    cells[:] = [w for text in words for w in text]
+    return pd.factorize(cells)[0].astype(np.int64), ends
+
+
+def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A whole number below their count for each pair of whole numbers, equal for equal pairs."""
+    if not len(left):
+        return np.empty(0, dtype=np.int64)
+    return pd.factorize(left * (int(right.max()) + 1) + right)[0].astype(np.int64)

@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (byte_pairs, language_id, mixing, near_dedup, page_text, permutation_index, sharding,
-                            substring_dedup, threshold_search, token_files)
+from ledgerflow.llm import (byte_pairs, language_id, mixing, near_dedup, page_text, permutation_index,
+                            quality_rules, sharding, substring_dedup, threshold_search, token_files)
 from ledgerflow.llm.batches import source_table
 from ledgerflow.session import new_work_dir
+from ledgerflow.sources.tables import read_table
 
 BYTE_PAIRS_FILE = "byte_bpe_50k.json"
 WORD_PAIRS_FILE = "word_bpe_49k.json"
@@ -95,3 +96,10 @@ def tokens_on_disk(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(source_table(spark, folder, "documents"), path, tokenizer_json(WORD_PAIRS_FILE))
     stored = token_files.read_token_files(spark, path)
     return token_files.with_checksums(stored)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is worth keeping, by fixed rules and by cutoffs tested on labelled documents."""
+    judged = quality_rules.judge_documents(source_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")

@@ -19,12 +19,12 @@ QUERIES_PER_BLOCK = 4096
 BlockSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``embedding`` (doubles) and ``dims`` of vectors whose parts are all finite numbers."""
+def usable_vectors(vectors: DataFrame, *carried: Column) -> DataFrame:
+    """``vec_id``, ``embedding`` (doubles), ``dims`` and carried columns of vectors whose parts are all finite numbers."""
     def unusable(x: Column) -> Column:
         return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                           F.col("embedding").cast("array<double>").alias("embedding"))
+                           F.col("embedding").cast("array<double>").alias("embedding"), *carried)
             .withColumn("dims", F.size("embedding"))
             .filter((F.col("dims") > 0) & F.col("vec_id").isNotNull() & ~F.exists("embedding", unusable)))
 
