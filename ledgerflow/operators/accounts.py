@@ -189,21 +189,10 @@ def scd2_new_versions(history: DataFrame | None, source: DataFrame, run_at: dt.d
             .withColumn("scd_id", _scd_id(key)).select(*SNAPSHOT_COLUMNS))
 
 
-def apply_versions(history: DataFrame | None, new: DataFrame, key: str = "account_id") -> DataFrame:
-    """History with ``new`` versions added and the versions they follow closed.
-
-    Re-applying the same versions changes nothing, so a replayed run is safe.
-    """
-    if history is None:
-        return new
-    starts = new.select(key, F.col("valid_from").alias("_start"))
-    kept = history.join(new.select(key, "valid_from"), [key, "valid_from"], "left_anti")
-    closed = (kept.join(starts, key, "left")
-              .withColumn("valid_to", F.when(F.col("_start").isNotNull() & F.col("valid_to").isNull()
-                                             & (F.col("valid_from") < F.col("_start")), F.col("_start"))
-                          .otherwise(F.col("valid_to")))
-              .drop("_start"))
-    return closed.select(*SNAPSHOT_COLUMNS).unionByName(new.select(*SNAPSHOT_COLUMNS))
+def close_versions(opened: DataFrame, key: str = "account_id") -> DataFrame:
+    """History from the versions opened by all runs: each ends where the next one of its key starts."""
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return opened.withColumn("valid_to", following).select(*SNAPSHOT_COLUMNS)
 
 
 def scd2_replay(master: DataFrame, changes: DataFrame, first_run: dt.datetime = FIRST_SNAPSHOT,

@@ -9,7 +9,9 @@ succeeded, failed, cancelled or running.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_iso_timestamp, safe_divide, single_json_value
@@ -60,14 +62,27 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     return out.withColumn("status_norm", mapping[F.lower(F.trim(F.col("status")))])
 
 
+def _message() -> Column:
+    return F.format_string("Pipeline failure\nSource: %s\nPipeline: %s\nError: %s\nTime: %s",
+                           "source", "pipeline_name", "error_message", "run_time")
+
+
 def failure_alerts(payloads: DataFrame) -> DataFrame:
     """One alert per failed-run payload, with the rendered chat message."""
     runs = normalize_payloads(payloads).filter(F.col("status_norm") == "failed")
     fields = ["source", "pipeline_name", "status", "error_message", "run_time"]
     runs = runs.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in fields})
-    message = F.format_string("Pipeline failure\nSource: %s\nPipeline: %s\nError: %s\nTime: %s",
-                              "source", "pipeline_name", "error_message", "run_time")
-    return runs.select("payload_id", *fields, message.alias("message"))
+    return runs.select("payload_id", *fields, _message().alias("message"))
+
+
+ALERT = ", ".join(f"{c} string" for c in ("source", "pipeline_name", "status", "error_message", "run_time", "message"))
+
+
+def failure_alert(spark: SparkSession, source: str, pipeline: str, error: str, at: dt.datetime) -> DataFrame:
+    """The alert row of one failed run, with its rendered message."""
+    named = {"source": source, "pipeline_name": pipeline, "status": "Failed", "error_message": error,
+             "run_time": at.strftime("%Y-%m-%dT%H:%M:%SZ")}
+    return spark.range(1).select(*[F.lit(v).alias(c) for c, v in named.items()]).withColumn("message", _message())
 
 
 def distinct_runs(payloads: DataFrame) -> DataFrame:

@@ -102,6 +102,32 @@ def valid_batch_heads(bronze: DataFrame, batch_col: Column, extra: Sequence[str]
     return flag_transactions(filter_valid(heads))
 
 
+def batch_copies(bronze: DataFrame, batch_col: Column, extra: Sequence[str] = ()) -> DataFrame:
+    """For each id and batch (``_batch``) the latest copy, valid or not.
+
+    Copies of more bronze rows can be added and merged with ``merge_copies``:
+    an invalid copy is kept, as it may still void an earlier one of its batch.
+    """
+    return latest_copy(bronze.select(*_bronze_cols(extra)).withColumn("_batch", batch_col), batch=["_batch"])
+
+
+def merge_copies(copies: DataFrame) -> DataFrame:
+    """The latest copy for each id and batch among copies of several reads."""
+    return latest_copy(copies, batch=["_batch"])
+
+
+def silver_from_copies(copies: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Silver after all batches: each id's copy from the last batch whose copy is valid."""
+    cols = [c for c in (*SILVER_COLUMNS, *extra) if c != "transaction_id"]
+    best = flag_transactions(filter_valid(copies)).groupBy("transaction_id").agg(F.max(F.struct("_batch", *cols)).alias("_w"))
+    return best.select("transaction_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def daily_batch(loaded_at: str = "_loaded_at") -> Column:
+    """The daily run that takes a load."""
+    return next_scheduled_run(loaded_at, BUILD_HOUR, FIRST_BUILD)
+
+
 def silver_replay(bronze: DataFrame, batch_col: Column | None = None,
                   extra: Sequence[str] = (), evolve_from: dict | None = None) -> DataFrame:
     """Silver after every incremental run, computed in one pass.

@@ -29,7 +29,7 @@ def accounts_current_merge(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "accounts_replica")
     table = stream.start_replica(spark, read_table(spark, folder, "account_master"), f"{work}/replica")
     changes = stream.change_log_stream(spark, folder)
-    q = stream.consume_changes(spark, changes, table, f"{work}/checkpoint")
+    q = stream.consume_changes(changes, table, f"{work}/checkpoint")
     q.awaitTermination()
     return stream.replica_table(table)
 

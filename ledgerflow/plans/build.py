@@ -1,103 +1,100 @@
-"""The daily build and layer row counts.
-
-The build runs the real incremental steps on top of the state kept by
-earlier daily runs: snapshot accounts first, then bronze, silver, fact and
-summary, then the quality suite. Any failed check fails the build: the tables
-already written stay, and a failure alert is written.
-"""
+"""Jobs of the daily lake: the build, its run log, layer row counts and the learned risk score."""
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import next_scheduled_run, ntz_lit
+from ledgerflow.functions.columns import ntz_lit
 from ledgerflow.operators import accounts, measures, quality, risk, silver
-from ledgerflow.operators.fact import fact_transactions
 from ledgerflow.plans import fx as fx_jobs
-from ledgerflow.plans.inputs import bronze_rows, fact_rows, raw, silver_rows
+from ledgerflow.plans.daily_lake import DailyLake, RunFailed
+from ledgerflow.plans.inputs import bronze_rows, fact_rows, loads_between, raw, silver_rows, typed_raw
+from ledgerflow.plans.layers import layer_path
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.state import BucketedTable, VersionedTable
 
-BUILD_RUN = dt.datetime(2024, 4, 1, 7, 0, 0)
-# Hash buckets of the silver table (None: the session's shuffle partitions);
-# a daily run rewrites only the buckets it touches.
-SILVER_BUCKETS = None
+log = logging.getLogger(__name__)
+
+DAY = dt.timedelta(days=1)
 # Past transactions for the risk model: those before this many days ahead of the newest event.
 RISK_HOLDOUT_DAYS = 30
+# A run that the log's drill lets fail.
+FAILED_RUNS = (dt.datetime(2024, 2, 6, 7),)
 
 
-def _replace(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Batch rows replace stored rows with the same transaction id."""
-    return batch if current is None else silver.upsert(current, batch)
-
-
-def _commit(spark: SparkSession, path: str, df: DataFrame, version: int = 0) -> DataFrame:
-    table = VersionedTable(spark, path)
-    table.commit(df, version)
-    return table.read(version)
+def scheduled_runs(bronze: DataFrame) -> list[dt.datetime]:
+    """The daily runs up to the first one that sees the last load."""
+    last = bronze.agg(F.max(silver.daily_batch())).first()[0]
+    days = (last - silver.FIRST_BUILD).days + 1 if last else 0
+    return [silver.FIRST_BUILD + i * DAY for i in range(days)]
 
 
-def build_alert(spark: SparkSession, source: str, pipeline: str, error: str, at: dt.datetime) -> DataFrame:
-    """A failure alert row with its rendered message."""
-    row = [(source, pipeline, "Failed", error, at.strftime("%Y-%m-%dT%H:%M:%SZ"))]
-    df = spark.createDataFrame(row, "source string, pipeline_name string, status string, "
-                                    "error_message string, run_time string")
-    msg = F.format_string("Pipeline failure\nSource: %s\nPipeline: %s\nError: %s\nTime: %s",
-                          "source", "pipeline_name", "error_message", "run_time")
-    return df.withColumn("message", msg)
+def account_source(spark: SparkSession, folder: str, run_at: dt.datetime) -> DataFrame:
+    """The account replica with the changes committed up to a time."""
+    changes = read_table(spark, folder, "account_changes").filter(F.col("changed_at") <= ntz_lit(run_at))
+    return accounts.apply_changes(accounts.initial_replica(read_table(spark, folder, "account_master")), changes)
 
 
-def daily_build(spark: SparkSession, folder: str, run_at: dt.datetime = BUILD_RUN) -> DataFrame:
-    """Row count of each table the daily build writes.
+def build_pending(spark: SparkSession, folder: str) -> DailyLake:
+    """Bring the folder's daily lake up to date, one build for each scheduled run that it has not had.
 
-    Prior state (snapshot and silver of the earlier runs) is rebuilt into a
-    fresh work folder; this run then applies one snapshot step at ``run_at``
-    and one incremental silver step for the newest loads.
+    A new lake starts with the history before the last run, written in one
+    pass. Builds whose data tests fail keep their tables and an alert; the
+    last of these failures is raised once all builds are done.
     """
-    work = new_work_dir(spark, "daily_build")
-    master = read_table(spark, folder, "account_master")
-    changes = read_table(spark, folder, "account_changes")
-    ts = ntz_lit(run_at)
-
-    # 1. Snapshot first: prior history, then this run against the current replica;
-    #    only the account buckets that gain a version are rewritten.
-    snap_table = BucketedTable(spark, f"{work}/snapshot", "account_id", SILVER_BUCKETS)
-    snap_table.merge(accounts.scd2_replay(master, changes, last_run=run_at - dt.timedelta(days=1)),
-                     accounts.apply_versions)
-    replica = accounts.apply_changes(accounts.initial_replica(master), changes.filter(F.col("changed_at") <= ts))
-    snap_table.merge(accounts.scd2_new_versions(snap_table.read(), replica, run_at), accounts.apply_versions)
-    snapshot = snap_table.read()
-
-    # 2. Bronze, then silver: the state before the last scheduled run, then that run.
-    bronze = bronze_rows(spark, folder)          # the written bronze layer
-    newest = bronze.agg(F.max("_loaded_at")).first()[0]
-    last_run = spark.range(1).select(next_scheduled_run(ntz_lit(newest), silver.BUILD_HOUR,
-                                                        silver.FIRST_BUILD)).first()[0]
-    prior_batch = next_scheduled_run("_loaded_at", silver.BUILD_HOUR, silver.FIRST_BUILD)
-    silver_table = BucketedTable(spark, f"{work}/silver", "transaction_id", SILVER_BUCKETS)
-    silver_table.merge(silver.silver_replay(
-        bronze.filter(prior_batch < ntz_lit(last_run))), _replace)
-    mark = silver_table.read().agg(F.max("_loaded_at")).first()[0]
-    silver_table.merge(silver.increment_batch(mark, bronze, last_run), _replace)
-    silver_now = silver_table.read()
-
-    # 3. Gold.
-    fact = _commit(spark, f"{work}/fact", fact_transactions(silver_now, snapshot))
-    summary = _commit(spark, f"{work}/daily_summary", measures.daily_summary(fact))
-
-    # 4. Tests; a failure fails the build and raises an alert, written tables stay.
-    checks = _commit(spark, f"{work}/checks", quality.quality_suite(silver_now, fact, snapshot))
-    failed = checks.filter(F.col("status") == "fail").collect()
-    if failed:
-        error = "; ".join(f"{r.check_name} ({r.failures} failures)" for r in failed)
-        _commit(spark, f"{work}/alerts", build_alert(spark, "ledgerflow", "daily_build", error, run_at))
-    counts = [("bronze_transactions", bronze), ("silver_transactions", silver_now),
-              ("account_snapshot", snapshot), ("fact_transactions", fact), ("daily_summary", summary)]
-    return measures.row_counts(counts)
+    lake = DailyLake(spark, layer_path(spark, "daily_lake", folder, grows=True))
+    runs = scheduled_runs(bronze_rows(spark, folder))
+    if runs and not lake.last_run():
+        before = runs[-1] - DAY
+        lake.versions.append(accounts.scd2_replay(
+            read_table(spark, folder, "account_master"), read_table(spark, folder, "account_changes"),
+            last_run=min(before, accounts.LAST_SNAPSHOT)), 0)
+        lake.backfill(bronze_rows(spark, folder), before)
+    typed, failure = typed_raw(spark, folder), None
+    for run_at in runs:
+        if run_at > lake.last_run().run_at:
+            source = account_source(spark, folder, run_at) if run_at <= accounts.LAST_SNAPSHOT else None
+            try:
+                lake.build(functools.partial(loads_between, typed), source, run_at)
+            except quality.QualityFailure as error:
+                failure = error
+    if failure:
+        raise failure
+    return lake
+
+
+def daily_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each table after the last daily build, also when its data tests failed."""
+    try:
+        build_pending(spark, folder)
+    except quality.QualityFailure as failure:
+        log.warning("the build failed: %s", failure)
+    lake = DailyLake(spark, layer_path(spark, "daily_lake", folder, grows=True))
+    return measures.row_counts([("bronze_transactions", bronze_rows(spark, folder)), ("silver_transactions", lake.silver()),
+                                ("account_snapshot", lake.snapshot()), ("fact_transactions", lake.fact()),
+                                ("daily_summary", lake.summary())])
+
+
+def daily_run_log(spark: SparkSession, folder: str, failed_runs: Collection[dt.datetime] = FAILED_RUNS) -> DataFrame:
+    """Run the silver build day by day on a new lake, letting some runs fail, and return its run log."""
+    lake, typed = DailyLake(spark, new_work_dir(spark, "daily_runs")), typed_raw(spark, folder)
+
+    def drill(_rows: DataFrame) -> None:
+        raise RuntimeError("failure drill")
+
+    for run_at in scheduled_runs(bronze_rows(spark, folder)):
+        try:
+            lake.run_silver(functools.partial(loads_between, typed), run_at,
+                            *([drill] if run_at in failed_runs else []))
+        except RunFailed as failure:
+            log.warning("%s", failure)
+    return lake.run_log()
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:

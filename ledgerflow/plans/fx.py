@@ -13,7 +13,6 @@ from ledgerflow.plans.layers import materialized
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources import bookmarks, stage
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.state import VersionedTable
 
 FX_SOURCE = "fx_rates_api"
 # Time of the freshness check and of the bookmark update job.
@@ -135,13 +134,8 @@ def fx_bookmark_extract(spark: SparkSession, folder: str, name: str = FX_SOURCE)
     control = read_table(spark, folder, "load_bookmarks")
     files = stage_files(spark, folder)
     new = bookmarks.extract_since(files, control, name)
-    copies = VersionedTable(spark, f"{work}/copied")
-    state = VersionedTable(spark, f"{work}/bookmarks")
-    bookmarks.copy_then_advance(new, control, name, copy=lambda df: copies.commit(df, 0),
-                                save_control=lambda df: state.commit(df, 0), now=BOOKMARK_NOW)
-    copied = copies.read()
-    if copied is None:
-        return files.limit(0).select("file_path", "size_bytes", "modified_at")
-    return copied.select("file_path", "size_bytes", "modified_at")
-
-
+    copied = f"{work}/copied"
+    moved = bookmarks.copy_then_advance(
+        new, control, name, copy=lambda df: df.write.mode("overwrite").parquet(copied),
+        save_control=lambda df: df.write.mode("overwrite").parquet(f"{work}/bookmarks"), now=BOOKMARK_NOW)
+    return (spark.read.parquet(copied) if moved else new).select("file_path", "size_bytes", "modified_at")

@@ -1,10 +1,10 @@
-"""Written layer tables: bronze, silver, snapshot and fact are built once per input.
+"""Written layers: typed rows, silver, snapshot, fact and FX tables, built once and read back.
 
-Each layer is written as Parquet under ``spark.checkpoint.dir`` and read back,
-which cuts lineage and lets every report reuse the same typed rows instead of
-re-parsing JSON. A layer is keyed by the input files (path, size and time of
-change) and a fingerprint of the code that builds it, so new data or changed
-code never serves a stale table.
+Layers lie under ``spark.checkpoint.dir``. The typed table grows: a stream
+types files that were not there before, and no body is parsed twice. The other
+layers are written anew when one of the landed tables that they come from gets
+new files, and not for files of other tables. Changed code never serves an old
+layer.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.session import checkpoint_root
-from ledgerflow.sources.tables import DECLARED, file_status, table_path
-from ledgerflow.streaming.state import VersionedTable
+from ledgerflow.sources.tables import file_status, table_path
+from ledgerflow.streaming.state import complete_folders
+
+#: Bytes up to which a file may be read by one task.
+SMALL_FILE = 128 * 2**20
 
 _CODE_DIRS = ("operators", "functions", "plans", "sources", "streaming")
 
@@ -35,9 +39,34 @@ def _code_fingerprint() -> str:
 CODE_FINGERPRINT = _code_fingerprint()
 
 
-def layer_path(spark: SparkSession, name: str, folder: str) -> str:
-    inputs = [file_status(spark, table_path(folder, table)) for table in DECLARED]
-    key = hashlib.sha256(f"{folder.rstrip('/')}|{CODE_FINGERPRINT}|{inputs}".encode()).hexdigest()[:16]
+#: The landed tables that each layer comes from.
+SOURCES = {
+    "typed_raw": ["raw_transactions"],
+    "silver_copies": ["raw_transactions"],
+    "silver": ["raw_transactions"],
+    "snapshot": ["account_master", "account_changes"],
+    "fact": ["raw_transactions", "account_master", "account_changes"],
+    "daily_lake": ["raw_transactions", "account_master", "account_changes"],
+    "raw_fx": ["fx_stage_files"],
+    "fx_flat": ["fx_stage_files"],
+}
+
+
+def source_files(spark: SparkSession, name: str, folder: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of the files that a layer comes from."""
+    return [f for table in SOURCES[name] for f in file_status(spark, table_path(folder, table))
+            if not f[0].rsplit("/", 1)[1].startswith(("_", "."))]
+
+
+def layer_path(spark: SparkSession, name: str, folder: str, grows: bool = False) -> str:
+    """Where a layer of these source files lies.
+
+    A layer that grows stays in its place while files are added: only its
+    oldest source file counts, so a table that is landed anew starts it again.
+    """
+    files = source_files(spark, name, folder)
+    known = min(files, key=lambda f: (f[2], f[0]), default=None) if grows else files
+    key = hashlib.sha256(f"{folder.rstrip('/')}|{CODE_FINGERPRINT}|{known}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/ledgerflow/layers/{name}-{key}"
 
 
@@ -49,21 +78,33 @@ def materialized(spark: SparkSession, name: str, folder: str, build: Callable[[]
     path = layer_path(spark, name, folder)
     key = (spark.sparkContext.applicationId, path)
     if key not in _known:
-        table = VersionedTable(spark, path)
-        if table.latest_version() is None:
-            table.commit(build(), 0)
-        _known[key] = table.read()
+        if not complete_folders(spark, path):
+            build().write.mode("overwrite").parquet(path)
+        _known[key] = spark.read.parquet(path)
     return _known[key]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it landed in fewer partitions.
+_grown: dict[tuple[str, str], list] = {}
+
+
+def grown(spark: SparkSession, name: str, folder: str, take_new: Callable[[str], StreamingQuery]) -> str:
+    """Path of a layer to which ``take_new`` adds what its source files hold that is new.
+
+    ``take_new`` starts a stream that stops when it has caught up. It runs only
+    if files were added since the last call in this session.
+    """
+    path, files = layer_path(spark, name, folder, grows=True), source_files(spark, name, folder)
+    key = (spark.sparkContext.applicationId, path)
+    if _grown.get(key) != files:
+        take_new(path).awaitTermination()
+        _grown[key] = files
+    return path
+
+
+def tasks_for(spark: SparkSession, files: list[tuple[str, int, int]]) -> int | None:
+    """How many tasks to deal the rows of a few small files over, or None if the files are enough by themselves.
 
-    CPU-heavy row work (JSON decoding) on a few large files would otherwise
-    run on a few cores. With many input files (the usual case at scale) this
-    is a no-op and adds no shuffle.
+    CPU-heavy row work (JSON decoding) would otherwise run on a few cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = spark.sparkContext.defaultParallelism
+    return cores if len(files) < cores and sum(f[1] for f in files) < cores * SMALL_FILE else None

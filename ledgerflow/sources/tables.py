@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
+from ledgerflow.functions.columns import ntz_lit
 
 DECLARED = {
     "raw_transactions": schemas.RAW_TRANSACTIONS,
@@ -57,6 +60,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, ddl) if ddl else df
 
 
+def one_row(spark: SparkSession, schema: str, *values) -> DataFrame:
+    """A row of literals, for bookkeeping; unlike rows made from Python objects it needs no Python worker."""
+    def literal(value) -> Column:
+        return ntz_lit(value) if isinstance(value, dt.datetime) else F.lit(value)
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1).select(*[literal(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, values, strict=True)])
+
+
 def materialize(df: DataFrame, name: str, mode: str = "view", path: str | None = None) -> DataFrame:
     """Publish a result as a temporary view or as a fully rebuilt Parquet table.
 

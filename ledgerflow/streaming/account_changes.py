@@ -1,59 +1,47 @@
 """Keeping the account replica current from the change log as a stream.
 
 The replica starts from a full load of the master. Each micro-batch of change
-rows merges its INSERT images by account id (DELETEs ignored). The state keeps
-each account's applied ``change_seq``, so the merge is last-writer-wins by
-change number: replaying or reordering batches cannot roll an account back.
+rows appends its INSERT images (DELETEs are ignored), and reading the replica
+takes each account's image with the greatest ``change_seq``. Replaying or
+reordering batches cannot roll an account back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.accounts import ACCOUNT_VALUES, initial_replica
 from ledgerflow.schemas import ACCOUNT_CHANGES, ACCOUNT_COLUMNS
-from ledgerflow.streaming.state import BucketedTable
+from ledgerflow.streaming.state import BatchTable
 
+#: Micro-batches are numbered from 0; the full load comes before them.
+_FULL_LOAD, _FIRST_CHANGE = 0, 1
 
-def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Replica rows of the touched accounts merged with a batch of change rows."""
-    ins = (changes.dropDuplicates().filter(F.col("action") == "INSERT")
-           .select(F.col("change_seq").alias("_seq"), *ACCOUNT_COLUMNS))
-    return merge_inserts(state, ins)
 
-
-def merge_inserts(state: DataFrame | None, ins: DataFrame) -> DataFrame:
-    """State rows (with ``_seq``) merged with INSERT images (with ``_seq``), latest wins."""
+def latest_images(rows: DataFrame) -> DataFrame:
+    """For each account the image with the greatest change number."""
     pick = F.max(F.struct(F.col("_seq"), *ACCOUNT_VALUES)).alias("_p")
-    both = ins if state is None else state.select("_seq", *ACCOUNT_COLUMNS).unionByName(ins)
-    return (both.groupBy("account_id").agg(pick)
-            .select(F.col("_p._seq").alias("_seq"), "account_id",
-                    *[F.col(f"_p.{c}").alias(c) for c in ACCOUNT_VALUES]))
+    return (rows.groupBy("account_id").agg(pick)
+            .select(F.col("_p._seq").alias("_seq"), "account_id", *[F.col(f"_p.{c}").alias(c) for c in ACCOUNT_VALUES]))
 
 
-def start_replica(spark: SparkSession, master: DataFrame, root: str,
-                  buckets: int | None = None) -> BucketedTable:
-    """Initial full load of the replica from the master, bucketed by account id."""
-    table = BucketedTable(spark, root, "account_id", buckets)
+def start_replica(spark: SparkSession, master: DataFrame, root: str) -> BatchTable:
+    """Open the replica; the first time it is loaded in full from the master."""
+    table = BatchTable(spark, root, latest_images)
     if table.read() is None:
-        init = initial_replica(master).select(F.lit(None).cast("bigint").alias("_seq"), *ACCOUNT_COLUMNS)
-        table.merge(init, lambda current, rows: rows)
+        table.append(initial_replica(master).select(F.lit(None).cast("bigint").alias("_seq"), *ACCOUNT_COLUMNS), _FULL_LOAD)
     return table
 
 
-def consume_changes(spark: SparkSession, changes_stream: DataFrame, table: BucketedTable,
-                    checkpoint: str, available_now: bool = True, interval: str = "5 minutes"):
-    """Start the stream that merges each batch of change rows into ``table``.
-
-    An empty batch writes nothing, so a run without new changes is skipped;
-    a batch rewrites only the account buckets its changes touch.
-    """
+def consume_changes(changes_stream: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = True,
+                    interval: str = "5 minutes") -> StreamingQuery:
+    """Start the stream that merges change rows into the replica; a run without new changes writes nothing."""
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        table.merge(batch, merge_changes)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        images = batch.filter("action = 'INSERT'").select(F.col("change_seq").alias("_seq"), *ACCOUNT_COLUMNS)
+        table.append(latest_images(images), _FIRST_CHANGE + batch_id)
 
     writer = changes_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -65,5 +53,5 @@ def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "accoun
     return spark.readStream.schema(ACCOUNT_CHANGES).parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
-def replica_table(table: BucketedTable) -> DataFrame:
+def replica_table(table: BatchTable) -> DataFrame:
     return table.read().select(*ACCOUNT_COLUMNS)

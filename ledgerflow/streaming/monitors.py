@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.columns import hour_start
-from ledgerflow.operators.bronze import bronze_transactions
 from ledgerflow.operators.silver import flag_expr
-from ledgerflow.streaming.state import BucketedTable, VersionedTable
+from ledgerflow.streaming.state import BatchTable
 
 
 def hourly_counts(bronze: DataFrame) -> DataFrame:
@@ -18,92 +20,65 @@ def hourly_counts(bronze: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(flag_expr()).alias("rule_hits")))
 
 
-HOURLY_KEY = "_hour_country"
-
+def _add_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "country").agg(F.sum("deliveries").alias("deliveries"), F.sum("rule_hits").alias("rule_hits"))
 
-def hourly_state(spark: SparkSession, root: str, buckets: int | None = None) -> BucketedTable:
-    """The hourly monitor table, bucketed by (hour, country)."""
-    return BucketedTable(spark, root, HOURLY_KEY, buckets)
 
+def hourly_state(spark: SparkSession, root: str) -> BatchTable:
+    """The hourly monitor's table: counts of each micro-batch, added up when read."""
+    return BatchTable(spark, root, _add_hours)
 
-def _replace_groups(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    if current is None:
-        return updates
-    return current.join(updates.select(HOURLY_KEY), HOURLY_KEY, "left_anti").unionByName(updates)
 
+def run_hourly_monitor(bronze_stream: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that counts deliveries and rule hits by event hour.
 
-def run_hourly_monitor(spark: SparkSession, raw_stream: DataFrame, table: BucketedTable, checkpoint: str,
-                       available_now: bool = True):
-    """Maintain the hourly table: the stream emits updated hours, upserted by key.
-
-    The aggregation has no watermark, so late events update their own hour;
-    its state is one row per hour and country. Update mode emits absolute
-    counts for the changed groups only, and each batch rewrites only the
-    buckets holding them, so replaying a batch is harmless.
+    A micro-batch adds its own counts to the hours of its events, however late
+    these are. Nothing is held between micro-batches, and a repeated one
+    replaces its own counts.
     """
-    counts = hourly_counts(bronze_transactions(raw_stream))
+    return _run(bronze_stream, hourly_counts, table, checkpoint, available_now)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        key = F.to_json(F.struct("hour_start", "country"))
-        table.merge(batch.withColumn(HOURLY_KEY, key), _replace_groups)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
+def _run(stream: DataFrame, count: Callable[[DataFrame], DataFrame], table: BatchTable, checkpoint: str,
+         available_now: bool) -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: table.append(count(batch), batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def hourly_table(table: BucketedTable) -> DataFrame:
-    return table.read().drop(HOURLY_KEY)
-
-
-# Misra-Gries counters kept between batches; the estimate of any item is below
-# its true count by at most total / (COUNTERS + 1).
+# Misra-Gries counters kept for each batch and for their merges; the estimate of
+# any item is below its true count by at most total / (COUNTERS + 1).
 COUNTERS = 2000
 
 
-def misra_gries_merge(summary: DataFrame, counts: DataFrame, k: int = COUNTERS) -> DataFrame:
-    """Merge item counts into a Misra-Gries summary of at most ``k`` counters.
+def misra_gries(counts: DataFrame, k: int = COUNTERS) -> DataFrame:
+    """Counts and summaries (``item``, ``count``) merged into one summary of at most ``k`` counters.
 
-    Summing the two and subtracting the (k+1)-th largest count keeps the
-    error bound; only ``k + 1`` counts are ever ranked, never the items.
+    Counts of equal items are added and the (k+1)-th largest is subtracted from
+    all, which keeps the error bound; only ``k + 1`` counts are ever ranked. The
+    row without an item holds the total.
     """
-    both = summary.unionByName(counts).groupBy("item").agg(F.sum("count").alias("count"))
-    cut_row = both.orderBy(F.col("count").desc()).offset(k).limit(1).collect()
-    cut = cut_row[0]["count"] if cut_row else 0
-    return both.select("item", (F.col("count") - F.lit(cut)).alias("count")).filter(F.col("count") > 0)
-
-
-def run_heavy_hitters(spark: SparkSession, raw_stream: DataFrame, table: VersionedTable, checkpoint: str,
-                      k: int = COUNTERS, available_now: bool = True):
-    """Maintain a Misra-Gries summary of merchants and the running row total."""
-    merchants = bronze_transactions(raw_stream).filter(F.col("merchant").isNotNull())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.col("merchant").alias("item")).agg(F.count(F.lit(1)).alias("count"))
-                  .persist())
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        if total == 0:
-            counts.unpersist()
-            return
-        before = table.latest_version(before=batch_id)
-        prev = table.read(before) if before is not None else None
-        if prev is None:
-            summary = counts.limit(0)
-            seen = 0
-        else:
-            summary = prev.filter(F.col("item").isNotNull()).select("item", "count")
-            seen = prev.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
-        merged = misra_gries_merge(summary, counts, k)
-        tot = spark.createDataFrame([(None, seen + total)], "item string, count bigint")
-        table.commit(merged.unionByName(tot), batch_id)
-        counts.unpersist()
-
-    writer = merchants.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    both = counts.groupBy("item").agg(F.sum("count").alias("count"))
+    next_one = both.filter("item is not null").orderBy(F.desc("count")).offset(k).first()
+    cut = F.when(F.col("item").isNotNull(), next_one["count"] if next_one else 0).otherwise(0)
+    return both.select("item", (F.col("count") - cut).alias("count")).filter("count > 0")
+
+
+def merchant_counts(bronze: DataFrame) -> DataFrame:
+    """Deliveries of each merchant, and of all merchants in the row without an item."""
+    return (bronze.filter("merchant is not null").rollup(F.col("merchant").alias("item"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def heavy_hitter_state(spark: SparkSession, root: str, k: int = COUNTERS) -> BatchTable:
+    """The merchant monitor's table: a summary of each micro-batch, merged when read."""
+    return BatchTable(spark, root, lambda rows: misra_gries(rows, k))
+
+
+def run_heavy_hitters(bronze_stream: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps a summary of the most frequent merchants."""
+    return _run(bronze_stream, lambda batch: table.merge(merchant_counts(batch)), table, checkpoint, available_now)
 
 
 def heavy_hitters(summary: DataFrame, share: float = 0.01, k: int = COUNTERS) -> DataFrame:

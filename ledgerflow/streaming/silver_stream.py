@@ -1,77 +1,90 @@
-"""Streaming silver: each batch of bronze is deduplicated, filtered, flagged and upserted.
-
-Each load's latest valid copy per id replaces the stored row; the stored row
-keeps its ``_loaded_at``, and the merge keeps the copy from the later load.
-That makes the upsert last-writer-wins by load time: the outcome does not
-depend on how loads are cut into micro-batches, and a replayed batch is a
-no-op. It equals running the incremental build once after every load, and
-it keeps the latest copy, never the first one seen (unlike ``dropDuplicates``).
+"""Transactions typed once as they land, and silver kept current from them.
+
+One stream parses the raw bodies and writes the typed table; every other job
+reads that table, as a stream or whole. The silver stream appends, for each
+transaction and load, the latest copy that a micro-batch holds. Copies are
+merged when silver is read, so neither the way loads are cut into micro-batches
+nor a restart changes the result, and a micro-batch costs what it holds. The
+result equals the incremental build run once after every load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.bronze import bronze_transactions
-from ledgerflow.operators.silver import COPY_ORDER, valid_batch_heads
-from ledgerflow.plans.layers import spread
-from ledgerflow.schemas import RAW_TRANSACTIONS, SILVER_COLUMNS
-from ledgerflow.streaming.state import BucketedTable
+from ledgerflow.operators.bronze import type_transactions
+from ledgerflow.operators.silver import batch_copies, merge_copies, silver_from_copies
+from ledgerflow.schemas import BRONZE_COLUMNS, RAW_TRANSACTIONS
+from ledgerflow.streaming.state import BatchTable
 
-_ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
+
+def raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_transactions.parquet*",
+               max_files: int | None = None) -> DataFrame:
+    """Raw capture records in ``folder`` read as a stream.
+
+    ``file_glob`` names files, or tables that are directories of files.
+    """
+    reader = spark.readStream.schema(RAW_TRANSACTIONS)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
-def merge_latest(state: DataFrame | None, heads: DataFrame) -> DataFrame:
-    """Per id, the row from the latest load among the stored and the new rows."""
-    cols = [c for c in heads.columns if c != "transaction_id"]
-    both = heads if state is None else state.unionByName(heads)
-    best = both.groupBy("transaction_id").agg(F.max(F.struct(*cols)).alias("_w"))
-    return best.select("transaction_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def load_heads(bronze: DataFrame) -> DataFrame:
-    """Per (id, load): the load's latest copy when valid, flagged; one batch per load."""
-    heads = valid_batch_heads(bronze.select(*COPY_ORDER, *[c for c in SILVER_COLUMNS if c not in COPY_ORDER
-                                                           and c != "is_flagged"]),
-                              F.col("_loaded_at"))
-    return heads.select("transaction_id", "_loaded_at", "enqueued_at", "sequence_number", "partition_id",
-                        *[c for c in SILVER_COLUMNS if c not in ("transaction_id", "_loaded_at")])
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with their typed fields and a digest of the body in place of it."""
+    typed = type_transactions(raw, ("channel",)).withColumn("_body_digest", F.sha2("body", 256))
+    return typed.drop("body", "offset", "enqueued_time_utc", "capture_file").withColumn("load_date", F.to_date("_loaded_at"))
 
 
-def stream_upsert(spark: SparkSession, raw_stream: DataFrame, table: BucketedTable, checkpoint: str,
-                  available_now: bool = True, interval: str = "5 minutes"):
-    """Start the stream that types raw records and upserts them into silver ``table``.
+def type_stream(raw: DataFrame, path: str, checkpoint: str, spread: int | None = None, available_now: bool = True,
+                interval: str = "5 minutes") -> StreamingQuery:
+    """Start the stream that types new raw files once and adds them to the table at ``path``.
 
-    Each micro-batch rewrites only the id buckets it touches.
+    The table is partitioned by load date, so a job that wants new loads reads
+    only these. ``spread`` deals rows of a few small files over so many tasks.
     """
+    if spread:
+        raw = raw.repartition(spread, F.to_date("_loaded_at"))
+    writer = (typed_rows(raw).writeStream.format("parquet").partitionBy("load_date")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        table.merge(load_heads(bronze_transactions(spread(batch))), merge_latest)
 
-    writer = raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def typed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The typed table read as a stream: bronze rows, each body long since parsed."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path).filter("_body_ok").select(*BRONZE_COLUMNS)
 
 
-def raw_stream(spark: SparkSession, folder: str, file_glob: str = "raw_transactions.parquet*",
-               max_files: int | None = None) -> DataFrame:
-    """Raw capture records in ``folder`` read as a stream.
+def silver_copies(spark: SparkSession, root: str) -> BatchTable:
+    """The table behind streamed silver: the latest copy of each transaction in each load."""
+    return BatchTable(spark, root, merge_copies)
 
-    ``file_glob`` names files, or tables that are directories of files.
+
+def stream_upsert(bronze_stream: DataFrame, table: BatchTable, checkpoint: str, batch_col: Column | None = None,
+                  available_now: bool = True, interval: str = "5 minutes") -> StreamingQuery:
+    """Start the stream that keeps silver current from typed transactions.
+
+    ``batch_col`` says which rows count as one delivery when the latest copy
+    is picked: each load by default.
     """
-    reader = spark.readStream.schema(RAW_TRANSACTIONS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
+    batch_col = F.col("_loaded_at") if batch_col is None else batch_col
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch_copies(batch, batch_col), batch_id)
 
-def silver_table(table: BucketedTable) -> DataFrame:
-    return table.read().select(*SILVER_COLUMNS)
+    writer = bronze_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
 
 
-def silver_state(spark: SparkSession, root: str, buckets: int | None = None) -> BucketedTable:
-    """The streamed silver table, bucketed by transaction id."""
-    return BucketedTable(spark, root, "transaction_id", buckets)
+def silver_table(table: BatchTable) -> DataFrame:
+    """Silver as it stands."""
+    return silver_from_copies(table.read())

@@ -1,120 +1,74 @@
-"""Replay-safe table state for ``foreachBatch`` sinks on plain Parquet.
+"""Tables that runs and micro-batches add to, on plain Parquet.
 
-Parquet has no MERGE, and overwriting a folder that the same plan reads
-fails. Each micro-batch therefore writes the new state to its own version
-folder, named by the batch id, and then appends one line to a commit log.
-A batch replayed after a crash rewrites its own folder from the version
-before it, so a replay never reads what it writes and never applies twice.
+Every batch writes a folder of its own, and readers merge the folders, so a
+batch costs what it holds and not what the table holds. A folder counts once
+Spark has marked it complete. A batch that is repeated after a crash overwrites
+its own folder, so it never applies twice. Now and then the folders so far are
+written as one, which keeps reads short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerflow.sources.tables import file_status
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-class VersionedTable:
-    """A table whose states are version folders plus a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob whose write has finished, by name."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString().rsplit("/", 1)[0] for status in store.globStatus(where) or [])
 
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}" if version >= 0 else f"{self.root}/v=initial"
+class BatchTable:
+    """A table in numbered batches, whose rows ``merge`` combines.
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """Greatest committed version (below ``before`` when given)."""
-        if not file_status(self.spark, self._log()):
-            return None
-        log = self.spark.read.schema("version bigint").json(self._log())
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        row = log.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and record it; idempotent for a replayed version."""
-        df.write.mode("overwrite").parquet(self.path(version))
-        self.spark.createDataFrame([(version,)], "version bigint").coalesce(1) \
-            .write.mode("append").json(self._log())
-
-
-class BucketedTable:
-    """A keyed table in hash buckets; each merge rewrites only the buckets it touches.
-
-    Rows live under ``table/_bucket=<n>``. A merge reads the touched buckets
-    (partition pruning), combines them with the batch, writes the result to a
-    staging folder and then overwrites just those bucket folders (dynamic
-    partition overwrite). The number of buckets is fixed when the table is first
-    written and kept beside it, so a session with other settings finds every
-    key in its bucket. The combine step must be idempotent, like a
-    last-writer-wins merge: a batch replayed after a crash, even halfway
-    through the overwrite, then produces the same table.
+    ``merge`` takes rows of any batches and returns rows of the same columns;
+    merging merged rows again must not change the result (as for the latest row
+    of each key, or for sums).
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        # One file per bucket per write: size buckets like shuffle partitions,
-        # but no more than a few per core the cluster has.
-        default = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                      4 * spark.sparkContext.defaultParallelism)
-        self.buckets = self._stored_buckets() or buckets or default
-
-    @property
-    def path(self) -> str:
-        return f"{self.root}/table"
-
-    def _stored_buckets(self) -> int | None:
-        if not file_status(self.spark, f"{self.root}/layout"):
-            return None
-        return self.spark.read.schema("buckets int").json(f"{self.root}/layout").agg(F.max("buckets")).first()[0]
-
-    def _stored(self) -> DataFrame | None:
-        """The table with its buckets, or None before the first write. A failed read raises."""
-        if not any("/_bucket=" in path for path, _, _ in file_status(self.spark, self.path)):
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], compact_after: int = 24):
+        self.spark, self.root, self.merge, self.compact_after = spark, root.rstrip("/"), merge, compact_after
+        self._schema: StructType | None = None
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The newest merged folder and the batches after it."""
+        found = [(*f.rsplit("/", 1)[1].split("-"), f) for f in complete_folders(self.spark, f"{self.root}/*-*")]
+        ready = [(int(n), kind, f) for kind, n, f in found if before is None or int(n) < before]
+        upto, _, merged = max((r for r in ready if r[1] == "merged"), default=(-1, "", None))
+        return [*([merged] if merged else []), *[f for n, kind, f in ready if kind == "batch" and n > upto]]
+
+    def _path(self, batch: int) -> str:
+        return f"{self.root}/batch-{batch:012d}"
+
+    def batch(self, batch: int) -> DataFrame:
+        """The rows of one batch as written."""
+        return self._read([self._path(batch)])
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write one batch, or write it again with the same rows."""
+        rows.write.mode("overwrite").parquet(self._path(batch))
+        self._schema = rows.schema
+        if len(self._folders(batch + 1)) > self.compact_after:
+            self.read(batch + 1).write.mode("overwrite").parquet(f"{self.root}/merged-{batch:012d}")
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The merged rows of all batches, or of those before one; None when there is none.
+
+        With ``keys`` only rows that have one of these keys are merged, which
+        saves dealing out the whole table for a few of them.
+        """
+        folders = self._folders(before)
+        if not folders:
             return None
-        return self.spark.read.parquet(self.path)
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame | None:
-        stored = self._stored()
-        return None if stored is None else stored.drop("_bucket")
-
-    def merge(self, batch: DataFrame, combine) -> None:
-        """Apply ``combine(current_rows_or_None, batch)`` to the buckets ``batch`` touches."""
-        keyed = batch.withColumn("_bucket", self._bucket()).persist()
-        try:
-            self._merge(keyed, combine)
-        finally:
-            keyed.unpersist()
-
-    def _merge(self, keyed: DataFrame, combine) -> None:
-        touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        if self._stored_buckets() is None:
-            (self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1)
-             .write.mode("overwrite").json(f"{self.root}/layout"))
-        current = self._stored()
-        if current is not None:
-            current = current.filter(F.col("_bucket").isin(touched)).drop("_bucket")
-        merged = combine(current, keyed.drop("_bucket"))
-        staging = f"{self.root}/staging"
-        (merged.withColumn("_bucket", self._bucket()).repartition(len(touched), "_bucket")
-         .write.mode("overwrite").partitionBy("_bucket").parquet(staging))
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path))
+        rows = self._read(folders)
+        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        # The files tell their columns, but finding out takes a job each time.
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schema).parquet(*folders)

@@ -124,19 +124,13 @@ def test_duplicate_keys_and_insert_defaults(spark):
     assert set(added) == {"B", "C"} and all(r.updated_at == U1 for r in added.values())
 
 
-def test_versions_applied_in_buckets_equal_the_step_and_replay_safely(spark, scratch):
-    from ledgerflow.streaming.state import BucketedTable
+def test_versions_opened_by_runs_add_up_to_the_step(spark):
     master = spark.createDataFrame([("A", "Ann", "Kenya", U0), ("Z", "Zed", "DE", None)], ACCOUNT)
     changes = _changes(spark)
     prior = accounts.scd2_replay(master, changes, RUN[0], RUN[2])
     source = accounts.apply_changes(accounts.initial_replica(master), changes)
-    table = BucketedTable(spark, f"{scratch}/snap", "account_id", 4)
-    table.merge(prior, accounts.apply_versions)
-    lazy = accounts.scd2_new_versions(table.read(), source, RUN[6])
-    new = spark.createDataFrame(lazy.collect(), lazy.schema)   # the run's rows, fixed for the replay
-    assert new.count() > 0
-    table.merge(new, accounts.apply_versions)
-    table.merge(new, accounts.apply_versions)               # a replayed run
-    want = accounts.scd2_step(prior, source, RUN[6])
-    assert diff(table.read().collect(), want.collect()) == ""
-    assert accounts.integrity_issues(table.read()).count() == 0
+    opened = accounts.scd2_new_versions(prior, source, RUN[6])
+    assert opened.count() > 0
+    history = accounts.close_versions(prior.unionByName(opened))
+    assert diff(history.collect(), accounts.scd2_step(prior, source, RUN[6]).collect()) == ""
+    assert accounts.integrity_issues(history).count() == 0

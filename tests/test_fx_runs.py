@@ -157,22 +157,23 @@ def test_run_payloads_of_both_shapes(spark):
 
 
 def test_crash_between_copy_and_bookmark_repeats_the_same_copy(spark, scratch):
-    from ledgerflow.streaming.state import VersionedTable
     control = spark.createDataFrame([("fx", "2024-01-01", None, "SUCCESS")], BOOKMARKS)
     files = _files(spark, [("a", "x", dt.datetime(2024, 1, 2)), ("b", "y", dt.datetime(2024, 1, 3))])
-    copies = VersionedTable(spark, f"{scratch}/copies")
+
+    def copy(df):
+        df.write.mode("overwrite").parquet(f"{scratch}/copies")
 
     def crash(_df):
         raise OSError("lost executor before the bookmark was written")
 
     new = bookmarks.extract_since(files, control, "fx")
     try:
-        bookmarks.copy_then_advance(new, control, "fx", lambda df: copies.commit(df, 0), crash)
+        bookmarks.copy_then_advance(new, control, "fx", copy, crash)
     except OSError:
         pass
-    assert copies.read().count() == 2                     # data written, bookmark not
+    assert spark.read.parquet(f"{scratch}/copies").count() == 2                     # data written, bookmark not
     saved = []
     bookmarks.copy_then_advance(bookmarks.extract_since(files, control, "fx"), control, "fx",
-                                lambda df: copies.commit(df, 0), saved.append)
-    assert copies.read().count() == 2                     # the retry rewrote the same copy
+                                copy, saved.append)
+    assert spark.read.parquet(f"{scratch}/copies").count() == 2                     # the retry rewrote the same copy
     assert [r.last_loaded_value for r in saved[0].collect()] == ["2024-01-03T00:00:00Z"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import accounts, bronze, silver
 from ledgerflow.schemas import ACCOUNT, ACCOUNT_CHANGES
 from ledgerflow.streaming import account_changes, monitors, silver_stream
-from ledgerflow.streaming.state import BucketedTable, VersionedTable
 from tests.compare import diff
 from tests.rows import body, raw_df
 
@@ -36,51 +35,37 @@ def _land(raw, folder, loads):
         time.sleep(0.05)
 
 
-def test_silver_stream_restarts_and_equals_per_load_build(spark, scratch):
-    raw = _loads(spark)
-    landing, ckpt = f"{scratch}/raw", f"{scratch}/ckpt"
-    table = silver_stream.silver_state(spark, f"{scratch}/silver", buckets=4)
-    _land(raw, landing, L[:3])
-    silver_stream.stream_upsert(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 1), table,
-                                ckpt).awaitTermination()
-    _land(raw, landing, L[3:])
-    silver_stream.stream_upsert(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 1), table,
-                                ckpt).awaitTermination()
-    got = silver_stream.silver_table(table)
-    want = silver.silver_replay(bronze.bronze_transactions(raw), F.col("_loaded_at"))
-    assert diff(got.collect(), want.collect()) == ""
-    rows = {r.transaction_id: r.amount for r in got.collect()}
-    assert rows == {"a": 7.0, "b": 6.0, "c": 9.0, "d": 20000.0}
-
-
-def test_replayed_batch_changes_nothing(spark, scratch):
-    table = silver_stream.silver_state(spark, f"{scratch}/state", buckets=4)
-    heads = silver_stream.load_heads(bronze.bronze_transactions(_loads(spark)))
-    table.merge(heads, silver_stream.merge_latest)
-    first = table.read().collect()
-    table.merge(heads, silver_stream.merge_latest)
-    assert diff(table.read().collect(), first) == ""
+def run(query):
+    query.awaitTermination()
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    table = BucketedTable(spark, f"{scratch}/kv", "k", buckets=8)
-    rows = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int")
-    table.merge(rows, lambda cur, new: new)
-    before = {f: os.path.getmtime(f.replace("file:", "")) for f in spark.read.parquet(table.path).inputFiles()}
-    one = spark.createDataFrame([("k3", 100)], "k string, v int")
-
-    def latest(cur, new):
-        both = new if cur is None else cur.unionByName(new)
-        return both.groupBy("k").agg(F.max("v").alias("v"))
-
-    table.merge(one, latest)
-    after = {f: os.path.getmtime(f.replace("file:", "")) for f in spark.read.parquet(table.path).inputFiles()}
-    touched = {f.split("/_bucket=")[1].split("/")[0] for f in set(before) ^ set(after)}
-    assert len(touched) == 1                                   # only k3's bucket was rewritten
-    kept = [f for f in before if f"/_bucket={next(iter(touched))}/" not in f]
-    assert all(f in after and after[f] == before[f] for f in kept)
-    got = {r.k: r.v for r in table.read().collect()}
-    assert got["k3"] == 100 and len(got) == 40
+def test_silver_stream_gives_the_same_for_any_split_of_the_loads(spark, scratch):
+    raw = _loads(spark)
+    want = silver.silver_replay(bronze.bronze_transactions(raw), F.col("_loaded_at"))
+    assert {r.transaction_id: r.amount for r in want.collect()} == {"a": 7.0, "b": 6.0, "c": 9.0, "d": 20000.0}
+    rng = random.Random(5)
+    records = raw.collect()
+    for trial in range(3):
+        # Single records in any order: a load's copies arrive in different micro-batches, before and after a restart.
+        rng.shuffle(records)
+        folder = f"{scratch}/{trial}"
+        table = silver_stream.silver_copies(spark, f"{folder}/silver")
+        for part in (records[:4], records[4:]):
+            for record in part:
+                spark.createDataFrame([record], raw.schema).coalesce(1).write.mode("append").parquet(f"{folder}/raw")
+            run(silver_stream.type_stream(silver_stream.raw_stream(spark, f"{folder}/raw", "*.parquet"), f"{folder}/typed",
+                                          f"{folder}/c1"))
+            run(silver_stream.stream_upsert(silver_stream.typed_stream(spark, f"{folder}/typed", 2), table, f"{folder}/c2"))
+        assert diff(silver_stream.silver_table(table).collect(), want.collect()) == ""
+
+
+def test_an_invalid_copy_voids_its_load_in_another_micro_batch(spark, scratch):
+    rows = bronze.bronze_transactions(raw_df(spark, [(1, body(transaction_id="a", amount=5.0), L[0]),
+                                                     (2, body(transaction_id="a", amount=-5.0), L[0])]))
+    table = silver_stream.silver_copies(spark, scratch)
+    for n in (2, 1):
+        table.append(silver.batch_copies(rows.filter(F.col("sequence_number") == n), F.col("_loaded_at")), n)
+    assert silver_stream.silver_table(table).count() == 0
 
 
 def test_account_change_stream_equals_batch_merge(spark, scratch):
@@ -93,14 +78,14 @@ def test_account_change_stream_equals_batch_merge(spark, scratch):
         ACCOUNT_CHANGES)
     landing = f"{scratch}/changes"
     changes.filter("change_seq <= 2").coalesce(1).write.parquet(landing)
-    table = account_changes.start_replica(spark, master, f"{scratch}/replica", buckets=4)
+    table = account_changes.start_replica(spark, master, f"{scratch}/replica")
     stream = account_changes.change_log_stream(spark, landing, "*.parquet")
-    account_changes.consume_changes(spark, stream, table, f"{scratch}/ckpt").awaitTermination()
-    files = sorted(spark.read.parquet(table.path).inputFiles())
-    account_changes.consume_changes(spark, stream, table, f"{scratch}/ckpt").awaitTermination()
-    assert sorted(spark.read.parquet(table.path).inputFiles()) == files   # no new changes, nothing written
+    account_changes.consume_changes(stream, table, f"{scratch}/ckpt").awaitTermination()
+    files = sorted(table.read().inputFiles())
+    account_changes.consume_changes(stream, table, f"{scratch}/ckpt").awaitTermination()
+    assert sorted(table.read().inputFiles()) == files   # no new changes, nothing written
     changes.filter("change_seq > 2").coalesce(1).write.mode("append").parquet(landing)
-    account_changes.consume_changes(spark, account_changes.change_log_stream(spark, landing, "*.parquet"),
+    account_changes.consume_changes(account_changes.change_log_stream(spark, landing, "*.parquet"),
                                     table, f"{scratch}/ckpt").awaitTermination()
     got = account_changes.replica_table(table)
     want = accounts.apply_changes(accounts.initial_replica(master), changes)
@@ -115,14 +100,14 @@ def test_hourly_monitor_and_heavy_hitters_match_batch(spark, scratch):
     raw = raw_df(spark, recs)
     landing = f"{scratch}/raw"
     _land(raw, landing, L)
-    hourly = monitors.hourly_state(spark, f"{scratch}/hourly", buckets=4)
-    monitors.run_hourly_monitor(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 2), hourly,
-                                f"{scratch}/c1").awaitTermination()
+    run(silver_stream.type_stream(silver_stream.raw_stream(spark, landing, "*.parquet"), f"{scratch}/typed", f"{scratch}/c0"))
+    typed = silver_stream.typed_stream(spark, f"{scratch}/typed", 2)
+    hourly = monitors.hourly_state(spark, f"{scratch}/hourly")
+    run(monitors.run_hourly_monitor(typed, hourly, f"{scratch}/c1"))
     want = monitors.hourly_counts(bronze.bronze_transactions(raw))
-    assert diff(monitors.hourly_table(hourly).collect(), want.collect()) == ""
-    hh = VersionedTable(spark, f"{scratch}/hh")
-    monitors.run_heavy_hitters(spark, silver_stream.raw_stream(spark, landing, "*.parquet", 2), hh,
-                               f"{scratch}/c2", k=999).awaitTermination()
+    assert diff(hourly.read().collect(), want.collect()) == ""
+    hh = monitors.heavy_hitter_state(spark, f"{scratch}/hh", k=999)
+    run(monitors.run_heavy_hitters(typed, hh, f"{scratch}/c2"))
     got = {r.merchant: r.est_rows for r in monitors.heavy_hitters(hh.read(), k=999).collect()}
     exact = {r.merchant: r.n for r in bronze.bronze_transactions(raw).groupBy("merchant")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -134,8 +119,7 @@ def test_hourly_monitor_and_heavy_hitters_match_batch(spark, scratch):
 
 
 def test_misra_gries_bound_on_skewed_counts(spark):
-    counts = spark.createDataFrame([(f"i{i}", 1) for i in range(3000)] + [("hot", 5000)], "item string, count long")
-    empty = counts.limit(0)
-    summary = monitors.misra_gries_merge(empty, counts, k=100)
+    rows = [(f"i{i}", 1) for i in range(3000)] + [("hot", 5000), (None, 8000)]
+    summary = monitors.misra_gries(spark.createDataFrame(rows, "item string, count long"), k=100)
     est = {r.item: r["count"] for r in summary.collect()}
-    assert len(est) <= 100 and est["hot"] >= 5000 - 8000 / 101
+    assert est.pop(None) == 8000 and len(est) <= 100 and est["hot"] >= 5000 - 8000 / 101
