@@ -1,6 +1,7 @@
 """Packing documents into shards of equal bytes, words and rows.
 
-Equal texts stay together. Large groups of them are items of their own; the
+Equal texts stay together, unless their bytes exceed a whole shard: then they
+are cut into pieces. Large groups of them are items of their own; the
 rest are dealt by hash into parcels, whose number does not grow with the data.
 Parcels and large groups are then packed one by one, largest first, each into
 the shard whose remaining room points most in the item's direction.
@@ -18,8 +19,8 @@ from ledgerflow.llm.batches import WORD, saved
 PARCELS_PER_SHARD = 256
 #: A group larger than this part of a shard, in any measure, is an item of its own.
 LARGE = 1 / 64
-#: A group larger than this part of a shard is cut into pieces, or its shard could not be as full as the others.
-PIECE = 1 / 2
+#: This part of the items, the smallest, goes where most bytes are missing: that levels what large groups left uneven.
+LEVELLING = 1 / 4
 #: Parts of a shard whose rows are counted before slots are numbered.
 SLOT_PARTS = 1024
 
@@ -28,13 +29,14 @@ def pack(items: np.ndarray, shards: int) -> np.ndarray:
     """A shard for each item, a row of sizes.
 
     Sizes are taken as parts of a shard's fair share. An item goes where the
-    dot product of its sizes and the room left is highest.
+    dot product of its sizes and the room left is highest. The last and
+    smallest items look at the first measure only, which ends near equal.
     """
     share = items / np.maximum(items.sum(axis=0) / shards, 1)
     room = np.ones((shards, items.shape[1]))
     where = np.zeros(len(items), dtype=np.int64)
-    for i in np.argsort(-share.max(axis=1), kind="stable"):
-        where[i] = np.argmax(room @ share[i])
+    for n, i in enumerate(np.argsort(-share.max(axis=1), kind="stable")):
+        where[i] = np.argmax(room @ share[i] if n < (1 - LEVELLING) * len(items) else room[:, 0])
         room[where[i]] -= share[i]
     return where
 
@@ -59,15 +61,20 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     groups = saved(sized.withColumn("rows", F.lit(1).cast("long")).groupBy(*key).agg(*sums), "groups")
     total = groups.agg(*sums).first()
     part = F.greatest(*[F.col(c) * float(shards) / max(total[c] or 0, 1) for c in ("size", "words", "rows")])
+    bytes_part = F.col("size") * float(shards) / max(total["size"] or 0, 1)
     parcels = shards * PARCELS_PER_SHARD
 
-    large = (groups.filter(part > LARGE).withColumn("pieces", F.when(part > PIECE, F.ceil(part / LARGE)).otherwise(1))
+    large = (groups.filter(part > LARGE).withColumn("pieces", F.when(bytes_part > 1, F.ceil(bytes_part / LARGE)).otherwise(1))
              .select(*key, "pieces", "size", "words", "rows").orderBy(*key).collect())
     small = (groups.filter(part <= LARGE).groupBy(F.pmod("group", F.lit(parcels)).alias("parcel"))
              .agg(*sums).orderBy("parcel").collect())
     pieces = [(g, piece) for g in large for piece in range(g.pieces)]
-    sizes = [[p.size, p.words, p.rows] for p in small] + [[g.size / g.pieces, g.words / g.pieces, g.rows / g.pieces]
-                                                          for g, _ in pieces]
+    sizes = [[p.size, p.words, p.rows] for p in small]
+    for g, _ in pieces:
+        # Many copies of a short text count with no greater part of all words and rows than of all bytes: no
+        # shard could balance them, and it would get too few bytes for it.
+        most = g.size / max(total["size"], 1)
+        sizes.append([g.size / g.pieces, min(g.words, most * total["words"]) / g.pieces, min(g.rows, most * total["rows"]) / g.pieces])
     where = pack(np.array(sizes, dtype=float).reshape(-1, 3), shards).tolist()
 
     spark = docs.sparkSession
