@@ -24,7 +24,8 @@ from ledgerflow.llm.batches import saved
 
 #: A subtree is a template if so many different articles of the host have it, however many the host has.
 TEMPLATE_ARTICLES = 4
-#: Single lines of text recur by chance on a large host: they must also be in this part of its articles.
+#: Single lines, and blocks of prose, code, lists or tables only, can be shared by articles that are about the
+#: same: they must also be in this part of the host's articles.
 LINE_SHARE = 0.1
 #: An opening tag that an article has so often marks its lines.
 LINE_TAGS = 3
@@ -137,15 +138,19 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 def article_runs(elements: list[Element], runs: list[tuple[int, str]]) -> list[bool]:
     """Which runs are the article's, or the whole page's if it marks no article, without what is unwanted.
 
-    What holds every article of the page is the page itself, whatever its name.
+    What holds every article of the page is the page itself, whatever its name,
+    and so is a form around it, or around nearly all text of a page without one.
     """
     articles = [e for e in elements if e.tag in ARTICLE]
+    sizes = [0, *itertools.accumulate(len(text.strip()) for _, text in runs)]
     first, last = min((a.start for a in articles), default=-1), max((a.end for a in articles), default=-1)
     kept = [not articles] * len(runs)
     for e in articles:
         kept[e.first_run:e.end_run] = [True] * (e.end_run - e.first_run)
     for e in elements:
-        if e.unwanted or e.named_unwanted and not (articles and e.start <= first and last <= e.end):
+        holds_page = e.start <= first and last <= e.end if articles else (
+            e.tag == "form" and sizes[e.end_run] - sizes[e.first_run] > BODY_SHARE * sizes[-1])
+        if e.unwanted and not (holds_page and e.tag == "form") or e.named_unwanted and not holds_page:
             kept[e.first_run:e.end_run] = [False] * (e.end_run - e.first_run)
     return kept
 
@@ -173,12 +178,17 @@ def subtrees(page: str, elements: list[Element], runs: list[tuple[int, str]],
     """
     articles = [e for e in elements if e.tag in ARTICLE]
     before = [0, *itertools.accumulate(len(text.strip()) if keep else 0 for keep, (_, text) in zip(kept, runs))]
+    inside = [False] * len(runs)
+    for e in elements:
+        if e.tag in PROSE or e.tag in ITEMS:
+            inside[e.first_run:e.end_run] = [True] * (e.end_run - e.first_run)
+    bare = [0, *itertools.accumulate(keep and not i and bool(text.strip()) for keep, i, (_, text) in zip(kept, inside, runs))]
     openings = [page[e.start:page.find(">", e.start)] for e in elements]
     often = Counter(openings)
 
     def line(e: Element, opening: str) -> bool:
-        """Prose, an item, or a block without others inside that is marked like a paragraph."""
-        return e.tag in PROSE or e.tag in ITEMS or runs[e.first_run][0] == runs[e.end_run - 1][0] and (
+        """Prose and items only, or a block without others inside that is marked like a paragraph."""
+        return bare[e.end_run] == bare[e.first_run] or runs[e.first_run][0] == runs[e.end_run - 1][0] and (
             opening[1:].lower() == e.tag or often[opening] >= LINE_TAGS)
     for e, opening in zip(elements, openings):
         size = before[e.end_run] - before[e.first_run]

@@ -116,6 +116,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_copies_share_a_shard_however_many_they_are(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randrange(20, 90) + str(i)) for i in range(4000)] + [(i, "same") for i in range(4000, 4600)]
+    rows += [(i, "long copy " * 120) for i in range(4600, 4610)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 16).collect()
+    texts, sizes, shards = dict(rows), [0] * 16, {}
+    for r in found:
+        sizes[r.shard] += r.size
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes) <= 1.02 * min(sizes)
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(900, 16)).round(3)
@@ -233,6 +246,24 @@ def test_what_few_of_a_sites_articles_share_is_a_template_unless_it_is_a_line(sp
     assert found == {i: f"Text {i}\n\nYes {i % 12}\n\nSalt {i % 12}\n\n{i}" for i in range(60)}
 
 
+def test_what_few_articles_share_stays_if_it_is_prose_code_lists_or_tables(spark):
+    shared = ("<div class='highlight'><pre>pip install numpy</pre></div><div class=t><table><tr><td>1</td><td>2</td></tr></table></div>"
+              "<section><p>See the guide.</p><ul><li>One</li></ul></section>")
+    page = "<article><div>Text {i}</div>{shared}<div class=x7><a href=/x>Buy</a> now</div></article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i=i, shared=shared if i < 4 else "")) for i in range(200)]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" + ("\n\npip install numpy\n\n1\n\n2\n\nSee the guide.\n\nOne" if i < 4 else "") for i in range(200)}
+
+
+def test_a_form_around_the_page_is_the_page():
+    field = "<form><label>Mail</label><input></form>"
+    assert page_text.main_text(f"<body><form id=aspnetForm><div>Menu</div><article><p>One</p>{field}</article></form>", set()) == "One"
+    long = "A page of an old site. " * 9
+    assert page_text.main_text(f"<body><form id=aspnetForm><p>{long}</p></form>{field}", set()) == long.strip()
+    assert page_text.main_text(f"<body><p>{long}</p>{field}", set()) == long.strip()
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
