@@ -98,8 +98,8 @@ def parse_iso_timestamp(text) -> Column:
     local = F.regexp_replace(t, _OFFSET + "|Z$", "")
     local_ts = local.try_cast("timestamp_ntz")
     sign = F.regexp_extract(t, _OFFSET, 1)
-    minutes = (F.regexp_extract(t, _OFFSET, 2).cast("int") * 60
-               + F.regexp_extract(t, _OFFSET, 3).cast("int"))
+    minutes = (F.regexp_extract(t, _OFFSET, 2).try_cast("int") * 60
+               + F.regexp_extract(t, _OFFSET, 3).try_cast("int"))
     shifted = local_ts - F.make_dt_interval(F.lit(0), F.lit(0),
                                             F.when(sign == "-", -minutes).otherwise(minutes))
     return (F.when(t.rlike(_ZERO_OFFSET), local_ts)
@@ -120,8 +120,10 @@ def parse_bookmark_time(text) -> Column:
 
 def iso_utc_text(ts, zone_suffix: str = "Z", micros: bool = False) -> Column:
     """Render a UTC ``timestamp_ntz`` as ISO-8601 text with a zone suffix."""
-    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" if micros else "yyyy-MM-dd'T'HH:mm:ss"
-    return F.concat(F.date_format(_col(ts), fmt), F.lit(zone_suffix))
+    text = _col(ts).cast("string")
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)$", 1), 6, "0")
+    parts = [F.translate(F.substring(text, 1, 19), " ", "T"), *([F.lit("."), fraction] if micros else [])]
+    return F.concat(*parts, F.lit(zone_suffix))
 
 
 def extract_field(v, path: str, type_: str = "string", strict: bool = False) -> Column:
@@ -140,6 +142,13 @@ def hour_start(ts) -> Column:
     return t.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(t))
 
 
+def window_start(ts, seconds: int) -> Column:
+    """Cut a ``timestamp_ntz`` to windows of so many seconds from midnight, independent of the session time zone."""
+    t = _col(ts)
+    return (t.cast("date").cast("timestamp_ntz")
+            + F.make_dt_interval(secs=F.floor(_seconds_of_day(t) / seconds) * seconds))
+
+
 def _seconds_of_day(t: Column) -> Column:
     return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
 
@@ -174,13 +183,13 @@ def parse_us_time(text) -> Column:
     """``M/D/YYYY h:mm:ss AM`` text (a UTC time) to ``timestamp_ntz``; NULL when invalid."""
     t = _col(text)
     part = [F.regexp_extract(t, _US_TIME, i) for i in range(1, 8)]
-    h12 = part[3].cast("int")
+    h12 = part[3].try_cast("int")
     pm = F.upper(part[6]) == "PM"
     hour = F.when(h12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(
         F.when(pm, h12 + 12).otherwise(h12))
     ok = t.rlike(_US_TIME) & h12.between(1, 12)
-    return F.when(ok, F.try_make_timestamp_ntz(part[2].cast("int"), part[0].cast("int"), part[1].cast("int"),
-                                               hour, part[4].cast("int"), part[5].cast("decimal(16,6)")))
+    return F.when(ok, F.try_make_timestamp_ntz(part[2].try_cast("int"), part[0].try_cast("int"), part[1].try_cast("int"),
+                                               hour, part[4].try_cast("int"), part[5].try_cast("decimal(16,6)")))
 
 
 def single_json_value(text: Column) -> Column:

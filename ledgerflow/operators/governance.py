@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import first_match
+
 # Default readers allowed to see personal columns unmasked.
 ALLOWED_ROLES = ["compliance"]
 
@@ -31,55 +34,69 @@ def mask_columns(df: DataFrame, role: str, key: str, allowed_roles: Sequence[str
     return df.withColumns(repl)
 
 
-# Content rules: label -> (category, regex a value must fully match).
-CONTENT_RULES = {
-    "account_number": ("personal", r"^\s*[Aa][Cc][Cc]\d{5,}\s*$"),
-    "person_name": ("personal", r"^\s*\p{Lu}[\p{L}'.-]+(\s+\p{L}[\p{L}'.-]*)+\s*$"),
-    "currency_code": ("financial", r"^\s*[A-Za-z]{3}\s*$"),
-    "uuid": ("identifier", r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"),
-    "email": ("personal", r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}$"),
-}
-# Name hints: label -> (category, regex on the column name).
-NAME_RULES = {
-    "amount": ("financial", r"(?i)(amount|balance|volume|price|rate)"),
-    "account_number": ("personal", r"(?i)account_?id|acct"),
-    "person_name": ("personal", r"(?i)(customer|holder|payer)_?name"),
-    "country": ("personal", r"(?i)country|nation"),
-}
+#: Label, category, column names, column types and the pattern of values, in order of precedence. The
+#: values of a text column must fit; names alone decide for numbers.
+RULES = [
+    ("email", "personal", r".*", "string", r"^[^@\s]+@[^@\s]+\.[A-Za-z]{2,}$"),
+    ("account_number", "personal", r".*", "string", r"^\s*[Aa][Cc][Cc]\d{5,}\s*$"),
+    ("person_name", "personal", r"(customer|holder|payer|person|first|last|full).*name", "string", r"^[^\d@]*\p{L}[^\d@]*$"),
+    ("country", "personal", r"country|nation", "string", r"^[^\d@]*\p{L}[^\d@]*$"),
+    ("currency_code", "financial", r"currency", "string", r"^\s*[A-Za-z]{3}\s*$"),
+    ("amount", "financial", r"amount|balance|volume|price|rate", "double|float|int|bigint|decimal.*", None),
+]
 
 
 def classify_columns(tables: Mapping[str, DataFrame], min_rate: float = 0.8) -> DataFrame:
-    """Label each column of each table as personal, financial or neither.
+    """The columns that hold personal or financial data, each with one label.
 
-    One aggregation per table computes, for every string column, the share of
-    non-NULL values matching each content rule; numeric columns are labelled
-    by name. A column takes the best rule whose share reaches ``min_rate``.
+    A rule fits if a column's name and type do and, for text, at least
+    ``min_rate`` of its values; the first rule that fits gives the label. One
+    aggregation per table computes all shares.
     """
     parts = []
     for table, df in tables.items():
-        aggs, meta = [], []
+        labels = []
         for name, dtype in df.dtypes:
-            if dtype == "string":
-                nn = F.count(F.col(name))
-                for label, (category, rx) in CONTENT_RULES.items():
-                    alias = f"{name}__{label}"
-                    aggs.append(F.try_divide(F.count_if(F.col(name).rlike(rx)), nn).alias(alias))
-                    meta.append((name, dtype, label, category, alias))
-            for label, (category, rx) in NAME_RULES.items():
-                if re.search(rx, name) and (label != "amount" or dtype in ("double", "float", "int", "bigint")
-                                            or dtype.startswith("decimal")):
-                    meta.append((name, dtype, label, category, None))
-        rates = df.agg(*aggs) if aggs else None
-        rows = []
-        for name, dtype, label, category, alias in meta:
-            rate = F.col(alias) if alias else F.lit(1.0)
-            rows.append(F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"),
-                                 F.lit(dtype).alias("data_type"), F.lit(label).alias("label"),
-                                 F.lit(category).alias("category"), rate.cast("double").alias("match_rate")))
-        base = rates if rates is not None else df.sparkSession.range(1)
-        if rows:
-            parts.append(base.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("match_rate") >= min_rate)
+            fitting = [r for r in RULES if re.search(r[2], name, re.IGNORECASE) and re.fullmatch(r[3], dtype)]
+            shares = [F.lit(1.0) if pattern is None else F.coalesce(F.try_divide(
+                F.count_if(F.col(name).rlike(pattern)), F.count(name)), F.lit(0.0)) for *_, pattern in fitting]
+            if fitting:
+                labels.append(first_match([(share >= min_rate, F.struct(
+                    F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.lit(dtype).alias("data_type"),
+                    F.lit(label).alias("label"), F.lit(category).alias("category"), share.cast("double").alias("match_rate")))
+                    for (label, category, *_), share in zip(fitting, shares)]))
+        if labels:
+            parts.append(df.agg(F.array_compact(F.array(*labels)).alias("found")).select(F.inline("found")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def text_pattern(value: str) -> Column:
+    """Text with each run of letters as A and each run of decimal digits as 9."""
+    return F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "A"), r"\p{Nd}+", "9")
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column: rows, NULLs, estimated distinct values, and the most frequent text pattern with its count.
+
+    Distinct values are estimated within about one percent; the rest is exact.
+    Equally frequent patterns are ordered by code points. Patterns are NULL for
+    columns that hold no text.
+    """
+    parts = []
+    for table, df in tables.items():
+        counts = df.agg(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.approx_count_distinct(c, 0.01).cast("double").alias("distinct_values")) for c in df.columns]).alias("c"))
+        texts = [c for c, dtype in df.dtypes if dtype == "string"]
+        values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text_pattern(c).alias("pattern"))
+                                               for c in texts])).alias("v")) if texts else None
+        profile = counts.select(F.inline("c"))
+        if values is None:
+            profile = profile.withColumns({"top_pattern": F.lit(None).cast("string"), "pattern_count": F.lit(None).cast("bigint")})
+        else:
+            top = (values.select("v.*").filter("pattern is not null").groupBy("column_name", "pattern").agg(F.count("*").alias("n"))
+                   .groupBy("column_name").agg(F.min(F.struct((-F.col("n")).alias("less"), "pattern")).alias("top")))
+            profile = profile.join(top, "column_name", "left").select(
+                *profile.columns, F.col("top.pattern").alias("top_pattern"), (-F.col("top.less")).alias("pattern_count"))
+        parts.append(profile.select(F.lit(table).alias("table_name"), "*"))
+    return functools.reduce(DataFrame.unionByName, parts)

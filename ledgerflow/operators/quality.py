@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import ntz_lit, seconds_between
+from ledgerflow.functions.columns import first_match, ntz_lit, seconds_between
 
 import datetime as dt
 
@@ -98,8 +98,8 @@ def source_freshness(df: DataFrame, name: str, warn_after: dt.timedelta, error_a
     now_col = ntz_lit(now)
     newest = df.agg(F.max(col).alias("max_loaded_at"))
     age = F.floor(seconds_between(now_col, F.col("max_loaded_at"))).cast("bigint")
-    status = (F.when(F.col("max_loaded_at").isNull(), "error")
-              .when(F.col("age_seconds") > int(error_after.total_seconds()), "error")
-              .when(F.col("age_seconds") > int(warn_after.total_seconds()), "warn").otherwise("pass"))
+    status = first_match([(F.col("max_loaded_at").isNull(), "error"),
+                          (F.col("age_seconds") > int(error_after.total_seconds()), "error"),
+                          (F.col("age_seconds") > int(warn_after.total_seconds()), "warn")], "pass")
     return (newest.select(F.lit(name).alias("source_name"), "max_loaded_at", age.alias("age_seconds"))
             .withColumn("status", status))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import day_start, next_scheduled_run, ntz_lit
+from ledgerflow.functions.columns import day_start, next_scheduled_run, ntz_lit, shift_days
 from ledgerflow.schemas import FLAG_THRESHOLD, SILVER_COLUMNS, WATCH_LIST
 
 COPY_ORDER = ["_loaded_at", "enqueued_at", "sequence_number", "partition_id"]
@@ -233,7 +233,7 @@ def late_data_restatement(bronze: DataFrame, lag_days: int = 1) -> DataFrame:
     that received rows; the fact and summary of those days must be rebuilt.
     """
     written = rows_written_per_run(bronze).withColumn("event_date", F.to_date("event_timestamp"))
-    late = written.filter(F.col("event_date") < F.date_sub(F.to_date("run_at"), lag_days))
+    late = written.filter(F.col("event_date") < shift_days(F.to_date("run_at"), -lag_days))
     return late.groupBy("run_at", "event_date").agg(F.count(F.lit(1)).alias("changed_rows"))
 
 
@@ -247,21 +247,25 @@ def summary_revisions(bronze: DataFrame) -> DataFrame:
     is listed once with zeros.
     """
     by_id = Window.partitionBy("transaction_id").orderBy("run_at")
+    # Decimals cancel out exactly; amounts beyond them are summed as they are.
+    exact = F.col("amount").try_cast("decimal(24,8)")
     figures = F.struct(day_start("event_timestamp").alias("transaction_date"), "country", "currency",
-                       F.lit(1).alias("rows"), F.col("amount").cast("decimal(38,8)").alias("amount"),
+                       F.lit(1).alias("rows"), exact.alias("amount"),
+                       F.when(exact.isNull(), F.col("amount")).otherwise(0.0).alias("huge"),
                        F.col("is_flagged").cast("int").alias("flagged"))
     written = (rows_written_per_run(bronze).select("transaction_id", "run_at", figures.alias("new"))
                .withColumn("old", F.lag("new").over(by_id)))
     undone = F.struct(*[F.col(f"old.{c}").alias(c) for c in ("transaction_date", "country", "currency")],
-                      *[(-F.col(f"old.{c}")).alias(c) for c in ("rows", "amount", "flagged")])
+                      *[(-F.col(f"old.{c}")).alias(c) for c in ("rows", "amount", "huge", "flagged")])
     group = ["transaction_date", "country", "currency"]
     changes = (written.select("run_at", F.explode(F.array_compact(F.array(
         F.col("new"), F.when(F.col("old").isNotNull(), undone)))).alias("change"))
         .select("run_at", "change.*").groupBy("run_at", *group)
-        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.sum("flagged").alias("flagged")))
+        .agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
+             F.sum("huge").alias("huge"), F.sum("flagged").alias("flagged")))
     so_far = Window.partitionBy(*group).orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
-    changed = (F.col("rows") != 0) | (F.col("flagged") != 0) | (F.abs("amount") >= 0.005)
+    changed = (F.col("rows") != 0) | (F.col("flagged") != 0) | (F.abs(F.col("amount") + F.col("huge")) >= 0.005)
     return (changes.withColumns({"transaction_count": F.sum("rows").over(so_far),
-                                 "total_amount": F.sum("amount").over(so_far).cast("double"),
+                                 "total_amount": F.sum("amount").over(so_far).cast("double") + F.sum("huge").over(so_far),
                                  "flagged_count": F.sum("flagged").over(so_far)})
             .filter(changed).select("run_at", *group, "transaction_count", "total_amount", "flagged_count"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import next_scheduled_run
 from ledgerflow.operators import fx, quality
 from ledgerflow.plans.inputs import fact_rows, raw, silver_rows
 from ledgerflow.plans.layers import materialized
@@ -15,8 +16,9 @@ from ledgerflow.sources import bookmarks, stage
 from ledgerflow.sources.tables import read_table
 
 FX_SOURCE = "fx_rates_api"
-# Time of the freshness check and of the bookmark update job.
-FRESHNESS_NOW = dt.datetime(2024, 4, 1, 12, 0, 0)
+# Times of the freshness check, of the first daily copy and of the bookmark update job.
+FRESHNESS_NOW = dt.datetime(2024, 4, 6, 12, 0, 0)
+FIRST_COPY = dt.datetime(2024, 1, 2, 6, 0, 0)
 BOOKMARK_NOW = dt.datetime(2024, 4, 2, 6, 0, 0)
 INGEST_STATUS_AS_OF = dt.datetime(2024, 3, 15, 6, 30, 0)
 LISTING_PREFIX = "fx_rates/2024/02/"
@@ -87,6 +89,16 @@ def fx_stale_rates(spark: SparkSession, folder: str) -> DataFrame:
                           read_table(spark, folder, "fx_backup_rates"))
 
 
+def bookmarked_copy_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each daily run copied of every bookmarked source, up to the run that sees the last landed file."""
+    files = read_table(spark, folder, "landing_files")
+    copies = bookmarks.BookmarkedCopies(spark, new_work_dir(spark, "copies"), read_table(spark, folder, "load_bookmarks"))
+    last = files.agg(F.max(next_scheduled_run("modified_at", FIRST_COPY.hour, FIRST_COPY))).first()[0]
+    days = (last - FIRST_COPY).days + 1 if last else 0
+    copies.run(files, [FIRST_COPY + dt.timedelta(days=i) for i in range(days)])
+    return copies.log()
+
+
 def watermark_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's bookmark is behind its newest landed file."""
     return bookmarks.watermark_lag(read_table(spark, folder, "load_bookmarks"),

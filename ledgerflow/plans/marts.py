@@ -6,11 +6,10 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import bronze as bronze_ops
 from ledgerflow.operators import fact as fact_ops
 from ledgerflow.operators import governance, measures, quality
-from ledgerflow.plans.inputs import fact_rows, silver_rows, snapshot_rows
-from ledgerflow.sources.tables import read_table
+from ledgerflow.plans.inputs import bronze_rows, fact_rows, silver_rows, snapshot_rows
+from ledgerflow.sources.tables import DECLARED, read_table
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +102,11 @@ def mask_personal_columns(spark: SparkSession, folder: str, role: str = "analyst
 
 def classify_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Personal and financial columns of the typed transactions and the account master."""
-    raw = read_table(spark, folder, "raw_transactions")
-    return governance.classify_columns({
-        "bronze_transactions": bronze_ops.bronze_transactions(raw),
-        "account_master": read_table(spark, folder, "account_master"),
-    })
+    return governance.classify_columns({"bronze_transactions": bronze_rows(spark, folder),
+                                        "account_master": read_table(spark, folder, "account_master")})
 
 
+def column_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct values and usual text pattern of every column of the landed tables, with transactions typed."""
+    tables = {name: read_table(spark, folder, name) for name in DECLARED if name != "raw_transactions"}
+    return governance.profile_columns({"bronze_transactions": bronze_rows(spark, folder)} | tables)

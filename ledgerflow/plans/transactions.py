@@ -34,7 +34,7 @@ def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_peek(spark: SparkSession, folder: str) -> DataFrame:
     """Ten typed rows for a quick look at what landed."""
-    return bronze.peek_raw(bronze_rows(spark, folder), 10)
+    return bronze.peek_raw(bronze.bronze_transactions(raw(spark, folder)), 10)
 
 
 def raw_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:

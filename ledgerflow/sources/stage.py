@@ -3,18 +3,20 @@
 A stage is a folder of landed files. Listing reads only file metadata.
 Loading new files uses a file stream with ``availableNow`` and a checkpoint,
 so every file is taken exactly once across runs and restarts; a forced reload
-appends the whole folder again through the same writer.
+appends the whole folder again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import stamp_time, utc_wall_clock
-from ledgerflow.operators.fx import raw_fx_documents, split_documents
+from ledgerflow.operators.fx import quarantined_files, raw_fx_documents, split_documents
+from ledgerflow.streaming.state import BatchTable
 
 STAGE_LISTING = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
@@ -46,24 +48,41 @@ def land_raw(df: DataFrame, target: str, loaded_at: dt.datetime | None = None) -
     df.withColumn("_loaded_at", stamp_time(loaded_at)).write.mode("append").parquet(target)
 
 
-def load_new_files(spark: SparkSession, stage: str, target: str, checkpoint: str,
-                   force: bool = False, now: dt.datetime | None = None) -> None:
-    """Load FX files from ``stage`` into the raw FX table at ``target``.
+class LoadedFiles:
+    """The raw FX table under ``root``, with a quarantine beside it, loaded from a folder of files.
 
-    Files already taken by an earlier run are skipped (the stream checkpoint
-    remembers them); ``force`` appends every file again. Each run stamps its
-    rows with one load time; unparseable files are left out.
+    Every load writes batches named by number. A batch that is repeated after a
+    crash overwrites itself, so its files count once.
     """
-    def write(files: DataFrame, _batch_id: int | None = None) -> None:
-        stamped = files.withColumn("_loaded_at", stamp_time(now))
-        raw_fx_documents(stamped).write.mode("append").parquet(target)
-
-    if force:
-        write(_text_files(spark.read, stage))
-        return
-    q = (_text_files(spark.readStream, stage).writeStream.foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.documents_table, self.quarantine_table, self.reloads = (
+            BatchTable(spark, f"{self.root}/{t}", lambda rows: rows) for t in ("documents", "quarantine", "reloads"))
+
+    def documents(self) -> DataFrame | None:
+        """One row per loaded document, with the load time of its file; forced reloads come on top."""
+        tables = [t for t in (self.documents_table.read(), self.reloads.read()) if t is not None]
+        return functools.reduce(DataFrame.unionByName, tables) if tables else None
+
+    def quarantine(self) -> DataFrame | None:
+        """Files that could not be parsed, with their text; they are not tried again."""
+        return self.quarantine_table.read()
+
+    def load(self, stage: str, now: dt.datetime | None = None) -> None:
+        """Load the files that no earlier load took; each load stamps its rows with one time."""
+        def write(files: DataFrame, batch_id: int) -> None:
+            stamped = files.withColumn("_loaded_at", stamp_time(now))
+            self.quarantine_table.append(quarantined_files(stamped, "content"), batch_id)
+            self.documents_table.append(raw_fx_documents(stamped), batch_id)
+
+        query = (_text_files(self.spark.readStream, stage).writeStream.foreachBatch(write)
+                 .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def reload(self, stage: str, number: int, now: dt.datetime | None = None) -> None:
+        """Append all files again, as forced reload ``number``; repeating a number replaces that reload."""
+        self.reloads.append(raw_fx_documents(_text_files(self.spark.read, stage).withColumn("_loaded_at", stamp_time(now))), number)
 
 
 def read_json_stage(spark: SparkSession, path: str) -> DataFrame:

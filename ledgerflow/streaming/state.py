@@ -48,6 +48,10 @@ class BatchTable:
         """The rows of one batch as written."""
         return self._read([self._path(batch)])
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is complete."""
+        return bool(complete_folders(self.spark, self._path(batch)))
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write one batch, or write it again with the same rows."""
         rows.write.mode("overwrite").parquet(self._path(batch))

@@ -47,6 +47,14 @@ def test_revisions_show_a_moved_transaction_in_both_groups(spark):
     assert got == {(10, "UK", 1, 10.0), (10, "DE", 1, 5.0), (11, "UK", 0, 0.0), (11, "FR", 1, 12.0)}
 
 
+def test_revisions_of_huge_amounts(spark):
+    first, second = dt.datetime(2024, 1, 10, 5), dt.datetime(2024, 1, 11, 5)
+    raw = raw_df(spark, [(1, body(amount=1e31), first), (2, body(transaction_id="t2", amount=5.0), first), (3, body(amount=2.0), second)])
+    got = [(r.run_at.day, r.transaction_count, r.total_amount)
+           for r in silver.summary_revisions(bronze_transactions(raw)).orderBy("run_at").collect()]
+    assert got == [(10, 2, 1e31), (11, 2, 7.0)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_latest_revisions_are_the_summary(spark, data_root, scale):
     folder = f"{data_root.rstrip('/')}/{scale}"

@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from ledgerflow.operators import fx, runs
-from ledgerflow.schemas import BOOKMARKS, RUN_PAYLOADS, STAGE_FILES
+from ledgerflow.schemas import BOOKMARKS, LANDING_FILES, RUN_PAYLOADS, STAGE_FILES
 from ledgerflow.sources import bookmarks, stage
 
 T = dt.datetime(2024, 1, 3, 5, 0)
@@ -115,19 +117,89 @@ def test_load_new_files_takes_each_file_once(spark, scratch):
     os.makedirs(landing)
     with open(f"{landing}/a.json", "w") as f:
         json.dump([_doc("EUR", "2024-01-02", USD=1.1), _doc("GBP", "2024-01-02", USD=1.3)], f)
-    target, ckpt = f"{scratch}/raw_fx", f"{scratch}/ckpt"
-    stage.load_new_files(spark, landing, target, ckpt, now=dt.datetime(2024, 1, 3, 6))
-    stage.load_new_files(spark, landing, target, ckpt, now=dt.datetime(2024, 1, 4, 6))
-    assert spark.read.parquet(target).count() == 2
+    table = stage.LoadedFiles(spark, f"{scratch}/raw_fx")
+    table.load(landing, dt.datetime(2024, 1, 3, 6))
+    table.load(landing, dt.datetime(2024, 1, 4, 6))
+    assert table.documents().count() == 2
     with open(f"{landing}/b.json", "w") as f:
         f.write(json.dumps(_doc("USD", "2024-01-03", EUR=0.9)))
-    stage.load_new_files(spark, landing, target, ckpt, now=dt.datetime(2024, 1, 5, 6))
-    got = spark.read.parquet(target)
-    assert got.count() == 3 and got.filter("_loaded_at = '2024-01-05 06:00:00'").count() == 1
-    stage.load_new_files(spark, landing, target, ckpt, force=True, now=dt.datetime(2024, 1, 6, 6))
-    assert spark.read.parquet(target).count() == 6
+    with open(f"{landing}/broken.json", "w") as f:
+        f.write('{"base": "USD", ')     # cut off for this test
+    table.load(landing, dt.datetime(2024, 1, 5, 6))
+    assert table.documents().count() == 3 and table.documents().filter("_loaded_at = '2024-01-05 06:00:00'").count() == 1
+    assert [(os.path.basename(r.file_path), r.content) for r in table.quarantine().collect()] == [("broken.json", '{"base": "USD", ')]
+    for _ in range(2):
+        table.reload(landing, 1, dt.datetime(2024, 1, 6, 6))
+    assert table.documents().count() == 6
     listing = stage.list_stage(spark, landing).collect()
-    assert sorted(os.path.basename(r.file_path) for r in listing) == ["a.json", "b.json"]
+    assert sorted(os.path.basename(r.file_path) for r in listing) == ["a.json", "b.json", "broken.json"]
+
+
+def test_a_load_that_crashes_before_its_commit_adds_no_row_twice(spark, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w") as f:
+        json.dump(_doc("EUR", "2024-01-02", USD=1.1), f)
+    table = stage.LoadedFiles(spark, f"{scratch}/raw_fx")
+    append = table.documents_table.append
+
+    def crash(rows, batch):
+        append(rows, batch)
+        raise OSError("made up: lost before the stream's commit")
+
+    monkeypatch.setattr(table.documents_table, "append", crash)
+    with pytest.raises(Exception, match="lost before"):
+        table.load(landing, dt.datetime(2024, 1, 3, 6))
+    table = stage.LoadedFiles(spark, f"{scratch}/raw_fx")
+    table.load(landing, dt.datetime(2024, 1, 3, 7))
+    assert [r._loaded_at for r in table.documents().collect()] == [dt.datetime(2024, 1, 3, 7)]
+
+
+def _copies(spark, root):
+    # Made-up bookmarks in all their forms; "no mark" cannot be read and "idle" has no files.
+    control = spark.createDataFrame([("a", "2024-01-01", None, "SUCCESS"), ("b", "2024-01-02T12:00:00+02:00", None, None),
+                                     ("no mark", "soon", None, "FAILED"), ("idle", "2024-01-01", None, "PENDING")], BOOKMARKS)
+    return bookmarks.BookmarkedCopies(spark, root, control)
+
+
+COPY_TIMES = [dt.datetime(2024, 1, d, 6) for d in range(2, 7)]
+
+
+@pytest.fixture(scope="module")
+def landed(spark):
+    at = lambda day, hour, micros=0: dt.datetime(2024, 1, day, hour, 4, 5, micros)
+    rows = [("a1", "a", 1, at(1, 0)), ("a2", "a", 2, at(2, 5)), ("a3", "a", 4, at(2, 5)), ("a4", "a", 8, at(4, 9, 600000)),
+            ("b1", "b", 1, dt.datetime(2024, 1, 2, 10)), ("b2", "b", 0, at(2, 10)), ("x", "no mark", 1, at(3, 1)),
+            ("y", None, 1, at(3, 1)), ("z", "A", 1, at(3, 1)), ("late", "a", 1, at(9, 1))]
+    return spark.createDataFrame(rows, LANDING_FILES)
+
+
+def test_copies_go_on_from_the_kept_bookmarks(spark, scratch, landed):
+    expected = [(COPY_TIMES[0], "a", 3, 7, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2, 5, 4, 5)),
+                (COPY_TIMES[1], "b", 1, 0, dt.datetime(2024, 1, 2, 10), dt.datetime(2024, 1, 2, 10, 4, 5)),
+                (COPY_TIMES[3], "a", 1, 8, dt.datetime(2024, 1, 2, 5, 4, 5), dt.datetime(2024, 1, 4, 9, 4, 5, 600000))]
+    _copies(spark, f"{scratch}/one").run(landed, COPY_TIMES)
+    for run_at in COPY_TIMES:
+        _copies(spark, f"{scratch}/daily").run(landed, [run_at])
+        _copies(spark, f"{scratch}/daily").run(landed, [run_at])
+    for name in ("one", "daily"):
+        copies = _copies(spark, f"{scratch}/{name}")
+        assert sorted(map(tuple, copies.log().collect())) == expected
+        assert copies.copies.read().count() == 5
+        marks = {r.source_name: r.last_loaded_value for r in copies.bookmarks().collect()}
+        assert marks == {"a": "2024-01-04T09:04:05.6Z", "b": "2024-01-02T10:04:05Z", "no mark": "soon", "idle": "2024-01-01"}
+
+
+def test_a_failed_copy_leaves_its_bookmark_alone(spark, scratch, landed):
+    def fail(_files):
+        raise OSError("made up")
+
+    copies = _copies(spark, scratch)
+    with pytest.raises(OSError):
+        copies.run(landed, COPY_TIMES[:1], fail)
+    assert {r.last_loaded_value for r in copies.bookmarks().collect() if r.source_name == "a"} == {"2024-01-01"}
+    copies.run(landed, COPY_TIMES[:2])
+    assert [r.copied_files for r in copies.log().orderBy("run_at").collect()] == [3, 1]
 
 
 def test_run_payloads_of_both_shapes(spark):

@@ -42,13 +42,24 @@ def test_amount_quantiles_within_rank_tolerance(spark, folder):
             assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * len(vals))
 
 
-def test_classify_columns_labels_personal_and_financial(spark):
-    # Made-up account rows.
-    df = spark.createDataFrame([("ACC00000001", "Ann Lee", 12.5, "GBP"), ("ACC00000002", "Bo Chen", 3.0, "USD")],
-                               "account_id string, customer_name string, amount double, currency string")
-    got = {(r.column_name, r.label) for r in governance.classify_columns({"t": df}).collect()}
-    assert {("account_id", "account_number"), ("customer_name", "person_name"), ("amount", "amount"),
-            ("currency", "currency_code")} <= got
+def test_each_column_has_one_label(spark):
+    # Made-up rows.
+    df = spark.createDataFrame(
+        [("ACC00000001", "Ann Lee", "Corner Shop", 12.5, "GBP", "UK", True), ("ACC00000002", "Bo Chen", "Book Store", 3.0, "USD", None, None)],
+        "account_id string, customer_name string, merchant string, amount double, currency string, country string, "
+        "is_high_risk_country boolean")
+    got = [(r.column_name, r.label, r.category) for r in governance.classify_columns({"t": df}).collect()]
+    assert got == [("account_id", "account_number", "personal"), ("customer_name", "person_name", "personal"),
+                   ("amount", "amount", "financial"), ("currency", "currency_code", "financial"), ("country", "country", "personal")]
+
+
+def test_column_profiles(spark):
+    # Made-up rows.
+    df = spark.createDataFrame([("ACC01", 1), ("ACC2", 1), ("é-٣٤", 2), ("漢字-5", None), (None, 3)], "a string, n int")
+    none = spark.createDataFrame([(None, 1)], "a string, n int")
+    got = {(r.table_name, r.column_name): tuple(r[2:]) for r in governance.profile_columns({"t": df, "e": none}).collect()}
+    assert got == {("t", "a"): (5, 1, 4.0, "A-9", 2), ("t", "n"): (5, 1, 3.0, None, None),
+                   ("e", "a"): (1, 1, 0.0, None, None), ("e", "n"): (1, 0, 1.0, None, None)}
 
 
 def test_replica_drift_kinds(spark):

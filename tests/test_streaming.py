@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts, bronze, silver
 from ledgerflow.schemas import ACCOUNT, ACCOUNT_CHANGES
-from ledgerflow.streaming import account_changes, monitors, silver_stream
+from ledgerflow.sources import stage
+from ledgerflow.streaming import account_changes, capture, monitors, silver_stream
 from tests.compare import diff
 from tests.rows import body, raw_df
 
@@ -123,3 +124,22 @@ def test_misra_gries_bound_on_skewed_counts(spark):
     summary = monitors.misra_gries(spark.createDataFrame(rows, "item string, count long"), k=100)
     est = {r.item: r["count"] for r in summary.collect()}
     assert est.pop(None) == 8000 and len(est) <= 100 and est["hot"] >= 5000 - 8000 / 101
+
+
+def test_every_record_is_archived_in_one_folder(spark, scratch):
+    # Made-up records: one delivered twice in different micro-batches, one whose enqueue time cannot be read.
+    times = ["1/9/2024 12:04:59 PM", "1/9/2024 12:05:00 PM", "1/9/2024 12:04:59 PM", "soon"]
+    for n, (seq, text) in enumerate(zip((1, 2, 1, 4), times)):
+        raw_df(spark, [(seq, body(), L[n], 0, text)]).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+        if n != 1:
+            run(capture.archive_stream(spark, silver_stream.raw_stream(spark, f"{scratch}/raw", "*.parquet"), f"{scratch}/archive",
+                                       f"{scratch}/ckpt"))
+    got = {r.window_start: (r.records, r.min_sequence_number, r.max_sequence_number)
+           for r in capture.archive_folders(spark, f"{scratch}/archive").collect()}
+    assert got == {dt.datetime(2024, 1, 9, 12): (1, 1, 1), dt.datetime(2024, 1, 9, 12, 5): (1, 2, 2), None: (1, 4, 4)}
+
+
+def test_landed_rows_are_stamped(spark, scratch):
+    for hour in (1, 2):
+        stage.land_raw(spark.range(2), f"{scratch}/raw", dt.datetime(2024, 1, 9, hour))
+    assert [r._loaded_at.hour for r in spark.read.parquet(f"{scratch}/raw").orderBy("_loaded_at").collect()] == [1, 1, 2, 2]
