@@ -13,11 +13,13 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -36,6 +38,12 @@ REMEMBERED_WORDS = 300_000
 #: Documents encoded at a time, and words of letters joined to one text.
 BATCH_DOCS = 500
 JOINED_WORDS = 50
+#: Bytes of text whose words are hashed at once, up to the next white space.
+BYTES_HASHED = 1 << 21
+
+WHITE = re.compile(rb"[ \t-\r]")
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[[32, *range(9, 14)]] = False
 
 
 class WordEncoder:
@@ -49,7 +57,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[int, bytes] = {}
         content = json.loads(tokenizer_json)
         #: Special tokens in lower case; only words that hold none of them may change their case.
         self.special = [t["content"].encode().lower() for t in content["added_tokens"]]
@@ -79,31 +87,84 @@ class WordEncoder:
             out += [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._ids(group)
         return out
 
-    def _words(self, text: bytes) -> list[bytes]:
-        lower = text.lower()
-        if not any(t in lower for t in self.special):
-            return lower.split()
-        return [w if any(t in w.lower() for t in self.special) else w.lower() for w in text.split()]
-
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        known = self.known
-        words = [self._words(t or b"") for t in texts]
-        fresh = set().union(*words).difference(known)
+        lower = [(t or b"").lower() for t in texts]
+        # Texts with a special token are encoded by themselves, as such a word keeps its case.
+        odd = {i for i, text in enumerate(lower) if any(t in text for t in self.special)}
+        data = b"\n".join(b"" if i in odd else text for i, text in enumerate(lower))
+        starts, ends, hashes = word_places(data)
+        which, distinct = pd.factorize(hashes)
+        first = np.empty(len(distinct), dtype=np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
+        keys, known = distinct.tolist(), self.known
+        ids = list(map(known.get, keys))
+        unknown = [i for i, found in enumerate(ids) if found is None]
+        if unknown:
+            at = first[unknown]
+            words = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            coded = self._encode_words(set(words))
+            for i, word in zip(unknown, words):
+                ids[i] = coded[word]
+            if len(known) < REMEMBERED_WORDS:
+                known.update((keys[i], ids[i]) for i in unknown)
+        # Copy each word's ids to its place.
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        copied = sizes[which]
+        upto = np.cumsum(copied)
+        shift = (np.cumsum(sizes) - sizes)[which] - (upto - copied)
+        tokens = flat[np.repeat(shift, copied) + np.arange(len(shift) and upto[-1])].tobytes()
+        borders = np.cumsum([0 if i in odd else len(text) for i, text in enumerate(lower)]) + np.arange(len(lower))
+        cuts = (4 * np.append(0, upto)[np.searchsorted(starts, borders)]).tolist()
+        return [self._ids_of_odd(texts[i]) if i in odd else tokens[a:b] for i, (a, b) in enumerate(zip([0, *cuts], cuts))]
+
+    def _ids_of_odd(self, text: bytes) -> bytes:
+        words = [w if any(t in w.lower() for t in self.special) else w.lower() for w in text.split()]
+        coded = self._encode_words(set(words))
+        return b"".join(coded[w] for w in words)
+
+    def _encode_words(self, fresh: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of distinct words, and of those that they hold before a full stop or comma."""
         marked = [w for w in fresh if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        plain = list(fresh.difference(marked).union(w[:-1] for w in marked).difference(known))
-        letters = [w for w in plain if w.decode().isalpha()]
-        others = list(set(plain).difference(letters))
-        known.update(zip(letters, self._ids_of_letters(letters)))
-        known.update(zip(others, self._ids(others)))
-        known.update((w, known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
-        ids = [b"".join(map(known.__getitem__, w)) for w in words]
-        if len(known) > REMEMBERED_WORDS:
-            for word in fresh.union(plain):
-                del known[word]
+        plain = fresh.difference(marked).union(w[:-1] for w in marked)
+        letters = [w for w in plain if w.isalpha() or not w.isascii() and w.decode().isalpha()]
+        others = list(plain.difference(letters))
+        ids = dict(zip(letters, self._ids_of_letters(letters)))
+        ids.update(zip(others, self._ids(others)))
+        ids.update((w, ids[w[:-1]] + self.marks[w[-1:]]) for w in marked)
         return ids
 
 
+@functools.cache
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(count, x, dtype=np.uint64)) for x in (base, pow(base, -1, 2**64)))
+
+
+def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, and a 64-bit hash of it.
+
+    The hash adds up the word's bytes, each times a power that depends on its
+    place in the word, for all words at once. That two of a million words share
+    one has a chance of 1 in 30 million.
+    """
+    found, at = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    while at < len(data):
+        cut = WHITE.search(data, at + BYTES_HASHED)
+        upto = cut.start() if cut else len(data)
+        part = np.frombuffer(data, np.uint8, upto - at, at)
+        edges = np.flatnonzero(np.diff(IN_WORD[part], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        power, inverse = _powers(max(1 << (len(part) - 1).bit_length(), BYTES_HASHED) if len(part) else BYTES_HASHED)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])
+        found.append((starts + at, ends + at, (sums[ends] - sums[starts]) * inverse[starts]))
+        at = upto + 1
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 @functools.cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
