@@ -19,7 +19,7 @@ from ledgerflow.llm.batches import WORD, saved
 PARCELS_PER_SHARD = 256
 #: A group larger than this part of a shard, in any measure, is an item of its own.
 LARGE = 1 / 64
-#: This part of the items, the smallest, goes where most bytes are missing: that levels what large groups left uneven.
+#: This part of all bytes, in the smallest items, goes where most bytes are missing: that levels what large groups left uneven.
 LEVELLING = 1 / 4
 #: Parts of a shard whose rows are counted before slots are numbered.
 SLOT_PARTS = 1024
@@ -35,8 +35,10 @@ def pack(items: np.ndarray, shards: int) -> np.ndarray:
     share = items / np.maximum(items.sum(axis=0) / shards, 1)
     room = np.ones((shards, items.shape[1]))
     where = np.zeros(len(items), dtype=np.int64)
-    for n, i in enumerate(np.argsort(-share.max(axis=1), kind="stable")):
-        where[i] = np.argmax(room @ share[i] if n < (1 - LEVELLING) * len(items) else room[:, 0])
+    order = np.argsort(-share.max(axis=1), kind="stable")
+    dealt = np.cumsum(share[order, 0]) / shards
+    for i, so_far in zip(order, dealt):
+        where[i] = np.argmax(room @ share[i] if so_far < 1 - LEVELLING else room[:, 0])
         room[where[i]] -= share[i]
     return where
 
