@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import ntz_lit
-from ledgerflow.operators import accounts, measures, quality, risk, silver
+from ledgerflow.operators import accounts, digests, measures, quality, risk, silver
 from ledgerflow.plans import fx as fx_jobs
 from ledgerflow.plans.daily_lake import DailyLake, RunFailed
 from ledgerflow.plans.inputs import bronze_rows, fact_rows, loads_between, raw, silver_rows, typed_raw
-from ledgerflow.plans.layers import layer_path
+from ledgerflow.plans.layers import layer_path, materialized
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
 
@@ -97,6 +97,16 @@ def daily_run_log(spark: SparkSession, folder: str, failed_runs: Collection[dt.d
     return lake.run_log()
 
 
+def increment_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions in which silver kept by daily increments differs from a full rebuild.
+
+    Expected are those whose latest delivery is invalid, which only a rebuild
+    drops; anything else is a fault in an increment.
+    """
+    rebuilt = materialized(spark, "silver_full", folder, lambda: silver.silver_full(bronze_rows(spark, folder)))
+    return digests.differences(silver_rows(spark, folder), rebuilt, "transaction_id")
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each table in the raw, bronze, silver and gold layers."""
     fact = fact_rows(spark, folder)

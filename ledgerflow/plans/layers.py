@@ -44,6 +44,7 @@ SOURCES = {
     "typed_raw": ["raw_transactions"],
     "silver_copies": ["raw_transactions"],
     "silver": ["raw_transactions"],
+    "silver_full": ["raw_transactions"],
     "snapshot": ["account_master", "account_changes"],
     "fact": ["raw_transactions", "account_master", "account_changes"],
     "daily_lake": ["raw_transactions", "account_master", "account_changes"],

@@ -61,6 +61,13 @@ def test_state_diff_applied_to_before_gives_after(spark, folder):
     assert diff(applied.collect(), after.collect()) == ""
 
 
+def test_increments_differ_from_a_rebuild_in_void_transactions_only(spark, folder):
+    found = build.increment_drift(spark, folder).collect()
+    void = {r.transaction_id for r in transactions.voided_silver_rows(spark, folder).collect()}
+    assert {r.transaction_id for r in found if r.difference == "missing_right"} == void
+    assert len(found) == len(void)
+
+
 def test_daily_build_counts_match_the_queries(spark, folder):
     got = {r.table_name: r.row_count for r in build.daily_build(spark, folder).collect()}
     assert got == {
