@@ -70,6 +70,10 @@ def classify_columns(tables: Mapping[str, DataFrame], min_rate: float = 0.8) ->
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+#: Two to this power counters estimate distinct values, with a standard error of 0.8 percent.
+SKETCH_SIZE = 14
+
+
 def text_pattern(value: str) -> Column:
     """Text with each run of letters as A and each run of decimal digits as 9."""
     return F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "A"), r"\p{Nd}+", "9")
@@ -86,7 +90,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, df in tables.items():
         counts = df.agg(F.array(*[F.struct(
             F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"),
-            F.approx_count_distinct(c, 0.01).cast("double").alias("distinct_values")) for c in df.columns]).alias("c"))
+            F.coalesce(F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.col(c).cast("string"), SKETCH_SIZE)), F.lit(0)).cast("double").alias("distinct_values")) for c in df.columns]).alias("c"))
         texts = [c for c, dtype in df.dtypes if dtype == "string"]
         values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text_pattern(c).alias("pattern"))
                                                for c in texts])).alias("v")) if texts else None
