@@ -44,15 +44,6 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates()
 
 
-def latest_inserts(changes: DataFrame) -> DataFrame:
-    """Per account, the INSERT image with the greatest ``change_seq``."""
-    ins = changes.filter(F.col("action") == "INSERT")
-    pick = F.max(F.struct("change_seq", *ACCOUNT_VALUES)).alias("_p")
-    return (ins.groupBy("account_id").agg(pick)
-            .select("account_id", F.col("_p.change_seq").alias("change_seq"),
-                    *[F.col(f"_p.{c}").alias(c) for c in ACCOUNT_VALUES]))
-
-
 def apply_changes(replica: DataFrame, changes: DataFrame, apply_deletes: bool = False) -> DataFrame:
     """Merge the INSERT side of a change feed into the replica by account id.
 
