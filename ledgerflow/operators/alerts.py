@@ -6,7 +6,9 @@ against its own usual hour, and a large sum moved in small parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import hour_start
@@ -14,6 +16,7 @@ from ledgerflow.schemas import FLAG_THRESHOLD
 
 VELOCITY_MULTIPLE = 3
 WINDOW_HOURS = 24
+CASE_GAP_DAYS = 7
 #: Exact type for summing amounts.
 EXACT = "decimal(38,8)"
 
@@ -55,3 +58,24 @@ def structuring_alerts(silver: DataFrame, threshold: float = FLAG_THRESHOLD, hou
               .filter((F.col("span") == F.col("own")) & (F.col("window_amount") > threshold)))
     return summed.groupBy("account_id", "currency", "event_date").agg(
         F.sum("rows").alias("alerts"), F.max("window_amount").cast("double").alias("peak_amount"))
+
+
+def alert_cases(daily_alerts: dict[str, DataFrame], gap_days: int = CASE_GAP_DAYS) -> DataFrame:
+    """One review case per account and stretch of alert days that lie at most ``gap_days`` apart.
+
+    ``daily_alerts`` gives, by name of the count, rows of ``account_id``, ``day``
+    and ``alerts`` for each rule. Counts are summed by account and day first, so
+    an account costs a row a day. Alerts without account or day belong to no case.
+    """
+    names = list(daily_alerts)
+    parts = [rows.select("account_id", "day", *[(F.col("alerts") if n == name else F.lit(0)).cast("bigint").alias(n) for n in names])
+             for name, rows in daily_alerts.items()]
+    days = (functools.reduce(DataFrame.unionByName, parts).filter("account_id IS NOT NULL AND day IS NOT NULL")
+            .groupBy("account_id", "day").agg(*[F.sum(n).alias(n) for n in names]))
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > gap_days, F.lit(True))
+    cases = (days.withColumn("starts", starts).withColumn("case_no", F.count_if("starts").over(by_day))
+             .groupBy("account_id", "case_no")
+             .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), *[F.sum(n).alias(n) for n in names]))
+    rules = functools.reduce(Column.__add__, [(F.col(n) > 0).cast("int") for n in names])
+    return cases.withColumn("rules", rules).drop("case_no")

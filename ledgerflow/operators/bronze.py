@@ -22,6 +22,7 @@ RAW_COLUMNS = ["sequence_number", "partition_id", "offset", "enqueued_time_utc",
 
 
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -49,12 +50,25 @@ def _typed_value(name: str, kind: str) -> Column:
     raise ValueError(f"unsupported field type {kind}")
 
 
+def field_types(v: Column) -> Column:
+    """The keys of a JSON object and the JSON types of their values, as JSON text.
+
+    Bodies of one form give one text, so the column takes hardly any space.
+    """
+    def json_type(_key: Column, value: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        named = [F.when(kind == k, name) for k, name in _JSON_TYPES.items()]
+        return F.coalesce(*named, F.lit("number"))
+    return F.to_json(F.transform_values(v.cast("map<string,variant>"), json_type))
+
+
 def type_transactions(raw: DataFrame, extra_string_fields: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its typed fields, ``_body_ok`` and ``_bad_fields``.
 
     ``_body_ok`` is false when the body is not UTF-8 JSON holding an object;
     ``_bad_fields`` lists the fields whose present value could not be typed.
     Extra keys (such as a later ``channel``) are read as text when named.
+    ``_field_types`` names each key of the body with its JSON type.
 
     The work is staged in projections (parse once, extract each key once,
     then type) so every JSON value is decoded a single time per row.
@@ -75,6 +89,7 @@ def type_transactions(raw: DataFrame, extra_string_fields: Sequence[str] = ()) -
     bads = [F.when(F.col(f"_p_{n}") & F.col(n).isNull(), F.lit(f"bad_{n}")) for n, _ in EVENT_FIELDS]
     df = df.withColumns({
         "_body_ok": F.col("_v").isNotNull(),
+        "_field_types": field_types(F.col("_v")),
         "enqueued_at": parse_enqueued_time("enqueued_time_utc"),
         "_bad_fields": F.filter(F.array(*bads), lambda x: x.isNotNull()),
     })

@@ -48,6 +48,7 @@ SOURCES = {
     "snapshot": ["account_master", "account_changes"],
     "fact": ["raw_transactions", "account_master", "account_changes"],
     "daily_lake": ["raw_transactions", "account_master", "account_changes"],
+    "filings": ["raw_transactions"],
     "raw_fx": ["fx_stage_files"],
     "fx_flat": ["fx_stage_files"],
 }

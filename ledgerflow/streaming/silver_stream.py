@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.bronze import type_transactions
+from ledgerflow.operators.bronze import RAW_COLUMNS, type_transactions
 from ledgerflow.operators.silver import batch_copies, merge_copies, silver_from_copies
 from ledgerflow.schemas import BRONZE_COLUMNS, RAW_TRANSACTIONS
 from ledgerflow.streaming.state import BatchTable
@@ -37,8 +37,10 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with their typed fields and a digest of the body in place of it."""
+    """Raw rows with their typed fields, and digests of the body and of the whole record in place of these."""
     typed = type_transactions(raw, ("channel",)).withColumn("_body_digest", F.sha2("body", 256))
+    record = F.concat_ws("|", *[F.col(c).cast("string") for c in RAW_COLUMNS if c != "body"], "_body_digest")
+    typed = typed.withColumn("_record_digest", F.sha2(record, 256))
     return typed.drop("body", "offset", "enqueued_time_utc", "capture_file").withColumn("load_date", F.to_date("_loaded_at"))
 
 

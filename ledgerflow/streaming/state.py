@@ -52,6 +52,11 @@ class BatchTable:
         """Whether a batch is complete."""
         return bool(complete_folders(self.spark, self._path(batch)))
 
+    def last(self) -> int | None:
+        """The number of the newest complete batch."""
+        found = complete_folders(self.spark, f"{self.root}/batch-*")
+        return int(found[-1].rsplit("-", 1)[1]) if found else None
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write one batch, or write it again with the same rows."""
         rows.write.mode("overwrite").parquet(self._path(batch))
