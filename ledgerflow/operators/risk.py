@@ -1,94 +1,133 @@
-"""Learned risk score: per-account spending profiles learned from past transactions.
-
-The fixed rules flag large amounts and watch-list countries. The profile
-model learns, from transactions before a cutoff, each account's usual amount
-(mean and spread of log amounts, shrunk toward the global profile when the
-account has little history), the merchants it pays and its home country.
-Every transaction is then scored by how far it departs from that profile:
-amount surprise, a merchant never paid before, a country other than the
-account's own, and a burst of transactions in the same hour.
-
-All learning is grouped aggregation (partial aggregation handles hot
-accounts); scoring is joins on account and (account, merchant) keys.
+"""Learned risk score: how much a transaction looks like someone else's.
+
+The fixed rules flag large amounts and watch-list countries. This model learns
+each account's habits (amounts, merchants, countries and currencies) from past
+transactions, and measures by how much a transaction is likelier for accounts
+in general than for its own one. How much each of these surprises counts is
+fitted: a logistic regression tells past transactions from copies of them that
+are assigned to another account, as in a takeover. A transaction is suspicious
+if its score is one that hardly any past transaction reaches.
+
+Habits are grouped aggregates and scores are joins on account and value, so a
+hot account is combined before it is shuffled. The regression is fitted on at
+most ``FIT_ROWS`` past transactions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import hour_start, ntz_lit
+from ledgerflow.functions.columns import ntz_lit
 
-# Prior weight (in transactions) of the global profile in an account's profile.
+#: Weight of accounts in general in an account's habits, in transactions.
 SHRINK = 5.0
-# Score weights: amount surprise, new merchant, foreign country, hourly burst, bias.
-WEIGHTS = {"z": 0.9, "new_merchant": 1.2, "foreign": 1.0, "burst": 0.6, "bias": -4.0}
-SUSPICIOUS_AT = 0.5
-
-
-def global_profile(past: DataFrame) -> tuple[float, float]:
-    """Mean and spread of log amounts over all past transactions (two scalars)."""
-    la = F.log1p(F.col("amount"))
-    mu, sd = past.agg(F.avg(la), F.stddev_pop(la)).first()
-    return (mu or 0.0), (sd or 1.0)
-
-
-def learn_profiles(past: DataFrame, shrink: float = SHRINK) -> tuple[DataFrame, DataFrame]:
-    """(account profiles, account-merchant pairs) learned from ``past`` transactions."""
-    la = F.log1p(F.col("amount"))
-    g_mu, g_sd = global_profile(past)
-    acct = past.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.avg(la).alias("mu"),
-                                          F.avg(la * la).alias("m2"))
-    prof = acct.withColumns({"g_mu": F.lit(g_mu), "g_sd": F.lit(g_sd)}).select(
-        "account_id", "n",
-        ((F.col("n") * F.col("mu") + shrink * F.col("g_mu")) / (F.col("n") + shrink)).alias("mu"),
-        F.sqrt((F.col("n") * F.greatest(F.col("m2") - F.col("mu") * F.col("mu"), F.lit(0.0))
-                + shrink * F.col("g_sd") * F.col("g_sd")) / (F.col("n") + shrink)).alias("sd"))
-    pairs = past.select("account_id", "merchant").filter(F.col("merchant").isNotNull()).distinct()
-    return prof, pairs
-
-
-def _sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
-
-
-def score(transactions: DataFrame, profiles: DataFrame, pairs: DataFrame, accounts: DataFrame,
-          past: DataFrame) -> DataFrame:
-    """Risk score in [0, 1] for every transaction, with the features behind it."""
-    la = F.log1p(F.col("amount"))
-    g_mu, g_sd = global_profile(past)
-    home = accounts.groupBy("account_id").agg(F.max_by("country", "updated_at").alias("home_country"))
-    hour = hour_start("event_timestamp")
-    burst = transactions.groupBy("account_id", hour.alias("_h")).agg(F.count(F.lit(1)).alias("hour_velocity"))
-    seen = pairs.withColumn("_seen", F.lit(True))
-    df = (transactions.withColumn("_h", hour)
-          .join(profiles, "account_id", "left")
-          .withColumns({"g_mu": F.lit(g_mu), "g_sd": F.lit(g_sd)})
-          .join(seen, ["account_id", "merchant"], "left")
-          .join(home, "account_id", "left")
-          .join(burst, ["account_id", "_h"], "left"))
-    mu = F.coalesce("mu", "g_mu")
-    sd = F.greatest(F.coalesce("sd", "g_sd"), F.lit(1e-6))
-    z = F.greatest((la - mu) / sd, F.lit(0.0))
-    new_merchant = F.col("_seen").isNull() & F.col("merchant").isNotNull()
-    foreign = F.col("home_country").isNotNull() & F.col("country").isNotNull() & \
-        (F.lower(F.trim("country")) != F.lower(F.trim("home_country")))
-    burst_f = F.log1p(F.greatest(F.col("hour_velocity") - 1, F.lit(0)))
-    logit = (F.lit(WEIGHTS["bias"]) + WEIGHTS["z"] * z + WEIGHTS["new_merchant"] * new_merchant.cast("double")
-             + WEIGHTS["foreign"] * foreign.cast("double") + WEIGHTS["burst"] * burst_f)
-    risk = _sigmoid(logit)
-    return df.select("transaction_id", "account_id", "amount", "currency", "country", "merchant",
-                     "event_timestamp", "is_flagged", z.alias("amount_zscore"),
-                     new_merchant.alias("new_merchant"), foreign.alias("foreign_country"),
-                     "hour_velocity", risk.alias("risk_score"),
-                     (risk >= SUSPICIOUS_AT).alias("suspicious"))
+#: Days before the cutoff whose transactions the weights are fitted on.
+FIT_DAYS = 30
+FIT_ROWS = 1_000_000
+#: Share of past transactions that may count as suspicious.
+FALSE_ALARMS = 0.01
+#: Accounts that copies of transactions are assigned to, at most.
+STRANGERS = 4096
+
+VALUES = ["merchant", "country", "currency"]
+FEATURES = ["amount_surprise", *[f"{c}_surprise" for c in VALUES], "foreign_country"]
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """Weights of the features, the intercept, and the score from which a transaction is suspicious."""
+
+    weights: tuple[float, ...]
+    intercept: float
+    suspicious_from: float
+
+    def risk(self) -> Column:
+        terms = [F.lit(w) * F.col(c).cast("double") for w, c in zip(self.weights, FEATURES, strict=True)]
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-functools.reduce(Column.__add__, terms, F.lit(self.intercept))))
+
+
+def _value(c: str) -> Column:
+    return F.coalesce(F.lower(F.trim(c)), F.lit(""))
+
+
+def surprises(transactions: DataFrame, past: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``transactions`` with the model's features, given the habits in ``past`` and the accounts' home countries.
+
+    A surprise is the log of how much likelier the value is for all accounts
+    than for this one. An account without history surprises nobody.
+    """
+    size = F.ln(F.col("amount"))
+    total, g_mean, g_spread = past.agg(F.count(F.lit(1)), F.avg(size), F.stddev_pop(size)).first()
+    if not total:
+        return transactions.withColumns({c: F.lit(0.0) for c in FEATURES})
+    g_var = max(g_spread ** 2, 1e-6)
+    n, mean = F.col("n"), (F.col("n") * F.col("mean") + SHRINK * g_mean) / (F.col("n") + SHRINK)
+    habits = past.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.avg(size).alias("mean"), F.var_pop(size).alias("var"))
+    habits = habits.select("account_id", "n", mean.alias("mean"), ((n * F.col("var") + SHRINK * g_var) / (n + SHRINK)).alias("var"))
+    home = accounts.groupBy("account_id").agg(F.max_by(_value("country"), "updated_at").alias("home"))
+    rows = transactions.join(habits, "account_id", "left").join(home, "account_id", "left")
+    own, general = F.pow(size - F.col("mean"), 2) / F.col("var"), F.pow(size - g_mean, 2) / g_var
+    rows = rows.withColumns({"amount_surprise": F.coalesce((F.ln(F.col("var") / g_var) + own - general) / 2, F.lit(0.0)),
+                             "foreign_country": F.coalesce((F.col("home") != "") & (_value("country") != "") & (F.col("home") != _value("country")), F.lit(False))})
+    known = F.coalesce("n", F.lit(0)) + SHRINK
+    for c in VALUES:
+        pairs = past.groupBy("account_id", _value(c).alias("_value")).agg(F.count(F.lit(1)).alias("_seen"))
+        shares = pairs.groupBy("_value").agg((F.sum("_seen") / total).alias("_share"))
+        rows = (rows.withColumn("_value", _value(c)).join(pairs.join(shares, "_value"), ["account_id", "_value"], "left")
+                .withColumn(f"{c}_surprise", F.ln(known / (F.coalesce(F.col("_seen") / F.col("_share"), F.lit(0.0)) + SHRINK)))
+                .drop("_value", "_seen", "_share"))
+    return rows.drop("n", "mean", "var", "home")
+
+
+def reassigned(transactions: DataFrame, past: DataFrame) -> DataFrame:
+    """The transactions as if other accounts had made them: up to ``STRANGERS`` accounts, dealt by hash.
+
+    Only accounts with some history are taken, as one without habits tells nothing.
+    """
+    def slot(c: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(STRANGERS)).alias("_slot")
+    known = past.filter("account_id IS NOT NULL").groupBy("account_id").count().filter(F.col("count") >= SHRINK)
+    strangers = known.groupBy(slot("account_id")).agg(F.max("account_id").alias("_stranger"))
+    dealt = transactions.withColumn("_slot", slot("transaction_id")).join(F.broadcast(strangers), "_slot")
+    return (dealt.filter(~F.col("_stranger").eqNullSafe(F.col("account_id"))).withColumn("account_id", F.col("_stranger"))
+            .select(*transactions.columns))
+
+
+def fit(past: DataFrame, accounts: DataFrame, cutoff: dt.datetime) -> RiskModel:
+    """Fit the weights on the last ``FIT_DAYS`` days of ``past``, with habits learned from the time before.
+
+    Where either part has no transactions there is nothing to learn: all scores are equal and none is suspicious.
+    """
+    since = ntz_lit(cutoff - dt.timedelta(days=FIT_DAYS))
+    before, recent = past.filter(F.col("event_timestamp") < since), past.filter(F.col("event_timestamp") >= since)
+    share = min(1.0, FIT_ROWS / max(recent.count(), 1))
+    recent = recent.filter(F.pmod(F.xxhash64("transaction_id", F.lit("fit")), F.lit(2**20)) < int(share * 2**20))
+    both = recent.withColumn("label", F.lit(0.0)).unionByName(reassigned(recent, before).withColumn("label", F.lit(1.0)))
+    rows = surprises(both, before, accounts).select("label", *FEATURES).persist()
+    try:
+        if rows.select("label").distinct().count() < 2:
+            return RiskModel((0.0,) * len(FEATURES), 0.0, 1.0)
+        vectors = rows.select("label", array_to_vector(F.array(*[F.col(c).cast("double") for c in FEATURES])).alias("features"))
+        fitted = LogisticRegression(regParam=1e-3).fit(vectors)
+        model = RiskModel(tuple(map(float, fitted.coefficients)), float(fitted.intercept), 1.0)
+        highest = rows.filter("label = 0").agg(F.percentile_approx(model.risk(), 1 - FALSE_ALARMS, 10000)).first()[0]
+        return RiskModel(model.weights, model.intercept, highest)
+    finally:
+        rows.unpersist()
 
 
 def risk_scores(transactions: DataFrame, accounts: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Learn profiles from transactions before ``cutoff`` and score every transaction."""
-    scored = transactions.filter(F.col("amount").isNotNull() & (F.col("amount") > 0))
-    past = scored.filter(F.col("event_timestamp") < ntz_lit(cutoff))
-    profiles, pairs = learn_profiles(past)
-    return score(scored, profiles, pairs, accounts, past)
+    """Learn from transactions before ``cutoff`` and score every transaction, with the features behind each score."""
+    valid = transactions.filter(F.col("amount") > 0)
+    past = valid.filter(F.col("event_timestamp") < ntz_lit(cutoff))
+    model = fit(past, accounts, cutoff)
+    return (surprises(valid, past, accounts).withColumn("risk_score", model.risk())
+            .select("transaction_id", "account_id", "amount", "currency", "country", "merchant", "event_timestamp", "is_flagged",
+                    *FEATURES, "risk_score", (F.col("risk_score") > model.suspicious_from).alias("suspicious")))

@@ -119,8 +119,8 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_risk_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every cleaned transaction against account profiles learned from the past."""
+    """Score every cleaned transaction by how unlike its account's past it is."""
     fact = fact_rows(spark, folder)
-    newest = fact.agg(F.max("event_timestamp")).first()[0]
+    newest = fact.agg(F.max("event_timestamp")).first()[0] or silver.FIRST_BUILD
     cutoff = newest - dt.timedelta(days=RISK_HOLDOUT_DAYS)
     return risk.risk_scores(fact, read_table(spark, folder, "account_master"), cutoff)
