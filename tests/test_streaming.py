@@ -12,6 +12,7 @@ from ledgerflow.operators import accounts, bronze, silver
 from ledgerflow.schemas import ACCOUNT, ACCOUNT_CHANGES
 from ledgerflow.sources import stage
 from ledgerflow.streaming import account_changes, capture, monitors, silver_stream
+from ledgerflow.streaming.takeovers import TakeoverMonitor
 from tests.compare import diff
 from tests.rows import body, raw_df
 
@@ -143,3 +144,30 @@ def test_landed_rows_are_stamped(spark, scratch):
     for hour in (1, 2):
         stage.land_raw(spark.range(2), f"{scratch}/raw", dt.datetime(2024, 1, 9, hour))
     assert [r._loaded_at.hour for r in spark.read.parquet(f"{scratch}/raw").orderBy("_loaded_at").collect()] == [1, 1, 2, 2]
+
+
+def test_takeover_alerts_for_any_order_of_arrival(spark, scratch):
+    def at(day, hour=0):
+        return dt.datetime(2024, 1, day, hour)
+    bronze = [("a", f"t{d}-{h}", 20000.0, False, at(d, h)) for d, h in ((9, 23), (10, 5), (11, 4), (11, 5))]
+    bronze += [("a", "small", 5.0, None, at(10, 6)), ("a", "risky", 5.0, True, at(10, 6)), ("b", "t", 20000.0, False, at(10, 6)),
+               ("a", None, 20000.0, False, at(10, 6)), ("a", "untimed", 20000.0, False, None)]
+    halves = [(1, "DELETE", "a", "Ann", None, True, at(10, 5)), (1, "INSERT", "a", "Ann", "UK", True, at(10, 5)),
+              (2, "DELETE", "b", "Bo", "UK", True, at(10, 5)), (2, "INSERT", "b", "Bo", "UK", True, at(10, 5)),
+              (3, "INSERT", "b", "Bob", "UK", True, at(10, 5)), (4, "INSERT", "b", "Bob", "UK", False, at(10, 5))]
+    spent = "account_id string, transaction_id string, amount double, is_high_risk_country boolean, event_timestamp timestamp_ntz"
+    changed = "change_seq bigint, action string, account_id string, customer_name string, country string, is_update boolean, changed_at timestamp_ntz"
+    deliveries = {"early changes": [("c", halves), ("s", bronze)], "late halves": [("c", halves[1:]), ("s", bronze), ("c", halves[:1])],
+                  "split": [("s", bronze[:2]), ("c", halves[:1]), ("s", bronze), ("c", halves)]}
+    for name, parts in deliveries.items():
+        root = f"{scratch}/{name.replace(' ', '-')}"
+        spark.createDataFrame([], spent).write.parquet(f"{root}/s")
+        spark.createDataFrame([], changed).write.parquet(f"{root}/c")
+        for table, rows in parts:
+            spark.createDataFrame(rows, spent if table == "s" else changed).coalesce(1).write.mode("append").parquet(f"{root}/{table}")
+            # A monitor opened anew after each delivery, as after a restart.
+            monitor = TakeoverMonitor(spark, f"{root}/monitor")
+            monitor.start(spark.readStream.schema(spent).parquet(f"{root}/s"), spark.readStream.schema(changed).parquet(f"{root}/c")).awaitTermination()
+        got = {(r.change_seq, r.transaction_id, r.name_changed, r.country_changed) for r in monitor.alerts().collect()}
+        assert got == {(1, t, False, True) for t in ("t10-5", "t11-4", "risky")}, name
+        assert monitor.alerts().count() == 3
