@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import ntz_lit
-from ledgerflow.operators import accounts, digests, measures, quality, risk, silver
+from ledgerflow.operators import accounts, build_log, digests, measures, quality, risk, silver
 from ledgerflow.plans import fx as fx_jobs
 from ledgerflow.plans.daily_lake import DailyLake, RunFailed
-from ledgerflow.plans.inputs import bronze_rows, fact_rows, loads_between, raw, silver_rows, typed_raw
+from ledgerflow.plans.inputs import bronze_rows, fact_rows, loads_between, raw, silver_rows, snapshot_rows, typed_raw
 from ledgerflow.plans.layers import layer_path, materialized
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
@@ -97,6 +97,16 @@ def daily_run_log(spark: SparkSession, folder: str, failed_runs: Collection[dt.d
     return lake.run_log()
 
 
+def daily_test_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Results of the nine data tests after every daily build, and which builds they broke.
+
+    ``DailyLake.build`` keeps the same results, an alert and a run log entry for each build as it is made.
+    """
+    bronze = bronze_rows(spark, folder)
+    runs = spark.createDataFrame([(t,) for t in scheduled_runs(bronze)], "run_at timestamp_ntz")
+    return build_log.tests_by_run(silver.rows_written_per_run(bronze), snapshot_rows(spark, folder), runs)
+
+
 def increment_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions in which silver kept by daily increments differs from a full rebuild.
 
