@@ -1,12 +1,12 @@
-"""Learned risk score: how much a transaction looks like someone else's.
+"""Learned risk score: how unlike its own account's past a transaction is.
 
 The fixed rules flag large amounts and watch-list countries. This model learns
 each account's habits (amounts, merchants, countries and currencies) from past
-transactions, and measures by how much a transaction is likelier for accounts
-in general than for its own one. How much each of these surprises counts is
-fitted: a logistic regression tells past transactions from copies of them that
-are assigned to another account, as in a takeover. A transaction is suspicious
-if its score is one that hardly any past transaction reaches.
+transactions, and measures how far a transaction departs from them. How much
+each of these surprises counts is fitted: a logistic regression tells past
+transactions from copies of them that are assigned to another account, as in a
+takeover, or whose amount is many times larger. No surprise can lower a score.
+A transaction is suspicious if hardly any past transaction has such a score.
 
 Habits are grouped aggregates and scores are joins on account and value, so a
 hot account is combined before it is shuffled. The regression is fitted on at
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from ledgerflow.functions.columns import ntz_lit
 
 #: Weight of accounts in general in an account's habits, in transactions.
 SHRINK = 5.0
+#: Deviations above its usual size up to which an amount is no surprise.
+USUAL_SPREAD = 2.0
 #: Days before the cutoff whose transactions the weights are fitted on.
 FIT_DAYS = 30
 FIT_ROWS = 1_000_000
@@ -60,8 +63,9 @@ def _value(c: str) -> Column:
 def surprises(transactions: DataFrame, past: DataFrame, accounts: DataFrame) -> DataFrame:
     """``transactions`` with the model's features, given the habits in ``past`` and the accounts' home countries.
 
-    A surprise is the log of how much likelier the value is for all accounts
-    than for this one. An account without history surprises nobody.
+    The surprise of an amount is by how many of the account's own deviations it
+    is above its usual range; that of another value is the log of how much
+    likelier it is for all accounts than for this one.
     """
     size = F.ln(F.col("amount"))
     total, g_mean, g_spread = past.agg(F.count(F.lit(1)), F.avg(size), F.stddev_pop(size)).first()
@@ -73,8 +77,8 @@ def surprises(transactions: DataFrame, past: DataFrame, accounts: DataFrame) ->
     habits = habits.select("account_id", "n", mean.alias("mean"), ((n * F.col("var") + SHRINK * g_var) / (n + SHRINK)).alias("var"))
     home = accounts.groupBy("account_id").agg(F.max_by(_value("country"), "updated_at").alias("home"))
     rows = transactions.join(habits, "account_id", "left").join(home, "account_id", "left")
-    own, general = F.pow(size - F.col("mean"), 2) / F.col("var"), F.pow(size - g_mean, 2) / g_var
-    rows = rows.withColumns({"amount_surprise": F.coalesce((F.ln(F.col("var") / g_var) + own - general) / 2, F.lit(0.0)),
+    above = (size - F.coalesce("mean", F.lit(g_mean))) / F.sqrt(F.coalesce("var", F.lit(g_var)))
+    rows = rows.withColumns({"amount_surprise": F.greatest(above - USUAL_SPREAD, F.lit(0.0)),
                              "foreign_country": F.coalesce((F.col("home") != "") & (_value("country") != "") & (F.col("home") != _value("country")), F.lit(False))})
     known = F.coalesce("n", F.lit(0)) + SHRINK
     for c in VALUES:
@@ -100,6 +104,12 @@ def reassigned(transactions: DataFrame, past: DataFrame) -> DataFrame:
             .select(*transactions.columns))
 
 
+def inflated(transactions: DataFrame) -> DataFrame:
+    """The transactions with amounts 10 to 1000 times as large, by hash."""
+    power = 1 + F.pmod(F.xxhash64("transaction_id", F.lit("power")), F.lit(1000)) / 500
+    return transactions.withColumn("amount", F.col("amount") * F.pow(F.lit(10.0), power))
+
+
 def fit(past: DataFrame, accounts: DataFrame, cutoff: dt.datetime) -> RiskModel:
     """Fit the weights on the last ``FIT_DAYS`` days of ``past``, with habits learned from the time before.
 
@@ -109,13 +119,15 @@ def fit(past: DataFrame, accounts: DataFrame, cutoff: dt.datetime) -> RiskModel:
     before, recent = past.filter(F.col("event_timestamp") < since), past.filter(F.col("event_timestamp") >= since)
     share = min(1.0, FIT_ROWS / max(recent.count(), 1))
     recent = recent.filter(F.pmod(F.xxhash64("transaction_id", F.lit("fit")), F.lit(2**20)) < int(share * 2**20))
-    both = recent.withColumn("label", F.lit(0.0)).unionByName(reassigned(recent, before).withColumn("label", F.lit(1.0)))
+    altered = reassigned(recent, before).unionByName(inflated(recent))
+    both = recent.withColumn("label", F.lit(0.0)).unionByName(altered.withColumn("label", F.lit(1.0)))
     rows = surprises(both, before, accounts).select("label", *FEATURES).persist()
     try:
         if rows.select("label").distinct().count() < 2:
             return RiskModel((0.0,) * len(FEATURES), 0.0, 1.0)
         vectors = rows.select("label", array_to_vector(F.array(*[F.col(c).cast("double") for c in FEATURES])).alias("features"))
-        fitted = LogisticRegression(regParam=1e-3).fit(vectors)
+        not_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+        fitted = LogisticRegression(regParam=1e-3, lowerBoundsOnCoefficients=not_negative).fit(vectors)
         model = RiskModel(tuple(map(float, fitted.coefficients)), float(fitted.intercept), 1.0)
         highest = rows.filter("label = 0").agg(F.percentile_approx(model.risk(), 1 - FALSE_ALARMS, 10000)).first()[0]
         return RiskModel(model.weights, model.intercept, highest)
