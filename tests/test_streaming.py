@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -140,6 +141,17 @@ def test_every_record_is_archived_in_one_folder(spark, scratch):
     assert got == {dt.datetime(2024, 1, 9, 12): (1, 1, 1), dt.datetime(2024, 1, 9, 12, 5): (1, 2, 2), None: (1, 4, 4)}
 
 
+def test_a_folder_gets_one_file_from_records_of_many_tasks(spark, scratch):
+    # Made-up records: four large files that all hold the same two windows.
+    rows = [(n, body(merchant=f"{n}" * 200), L[0], 0, f"1/9/2024 12:0{n % 2 * 5}:01 PM") for n in range(80)]
+    raw_df(spark, rows).repartition(4).write.parquet(f"{scratch}/raw")
+    run(capture.archive_stream(spark, silver_stream.raw_stream(spark, f"{scratch}/raw", "*.parquet"), f"{scratch}/archive",
+                               f"{scratch}/ckpt"))
+    folders = [f.parent for f in Path(f"{scratch}/archive").rglob("part-*") if not f.name.endswith(".crc")]
+    assert len(folders) == len({*folders}) == 2
+    assert sorted(r.records for r in capture.archive_folders(spark, f"{scratch}/archive").collect()) == [40, 40]
+
+
 def test_landed_rows_are_stamped(spark, scratch):
     for hour in (1, 2):
         stage.land_raw(spark.range(2), f"{scratch}/raw", dt.datetime(2024, 1, 9, hour))
