@@ -131,7 +131,7 @@ class DailyLake:
         try:
             check(fresh)
             batch = silver.valid_batch_heads(fresh, ntz_lit(run_at)).select(*SILVER_COLUMNS)
-            replaced = self.written.read(_number(run_at), fresh.select("transaction_id").distinct())
+            replaced = self.written.read(_number(run_at), fresh.select("transaction_id").distinct(), ["transaction_id", "run_at", "event_timestamp"])
             self.written.append(_marked(batch, run_at, replaced), _number(run_at))
         except Exception as error:
             self._record(run_at, "failed", mark, mark, rows_read, 0, 0, stored)

@@ -39,6 +39,13 @@ def test_batches_are_merged_when_read(spark, scratch):
     assert values(again) == wanted
 
 
+def test_only_named_columns_are_read(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t", newest)
+    table.append(spark.createDataFrame([("a", 1, "long text"), ("a", 2, "more")], "k string, v int, text string"), 1)
+    rows = table.read(columns=["k", "v"])
+    assert "text" not in rows._jdf.queryExecution().executedPlan().toString() and rows.collect() == [("a", 2)]
+
+
 def test_a_repeated_batch_sees_the_table_before_it_and_broken_ones_do_not_count(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", newest)
     for n in range(3):
