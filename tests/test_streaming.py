@@ -71,6 +71,13 @@ def test_an_invalid_copy_voids_its_load_in_another_micro_batch(spark, scratch):
     assert silver_stream.silver_table(table).count() == 0
 
 
+def test_kept_columns_of_typed_records_are_small(spark):
+    rows = [(1, body(), L[0]), (2, body(amount="much"), L[0]), (3, b"broken", L[0])]
+    kept = {r.sequence_number: r for r in silver_stream.typed_rows(raw_df(spark, rows)).collect()}
+    assert {n: r._body_digest is None for n, r in kept.items()} == {1: True, 2: False, 3: False}
+    assert len({bytes(r._record_digest) for r in kept.values()}) == 3 and {len(r._record_digest) for r in kept.values()} == {16}
+
+
 def test_account_change_stream_equals_batch_merge(spark, scratch):
     master = spark.createDataFrame([("A", "Ann", "Kenya", dt.datetime(2023, 1, 1))], ACCOUNT)
     t = dt.datetime(2024, 1, 2)
