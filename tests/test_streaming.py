@@ -78,6 +78,14 @@ def test_kept_columns_of_typed_records_are_small(spark):
     assert len({bytes(r._record_digest) for r in kept.values()}) == 3 and {len(r._record_digest) for r in kept.values()} == {16}
 
 
+def test_silver_deals_out_copies_once(spark, scratch):
+    table = silver_stream.silver_copies(spark, scratch)
+    table.append(silver.batch_copies(bronze.bronze_transactions(_loads(spark)), F.col("_loaded_at")), 1)
+    rows = silver_stream.silver_table(table)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.transaction_id: r.amount for r in rows.collect()} == {"a": 7.0, "b": 6.0, "c": 9.0, "d": 20000.0}
+
+
 def test_account_change_stream_equals_batch_merge(spark, scratch):
     master = spark.createDataFrame([("A", "Ann", "Kenya", dt.datetime(2023, 1, 1))], ACCOUNT)
     t = dt.datetime(2024, 1, 2)
