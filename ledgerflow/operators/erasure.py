@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.bronze import type_transactions
+from ledgerflow.streaming.state import COMPRESSION
 
 _TEXT = r'"(?:[^"\\]|\\.)*"'
 
@@ -99,15 +100,16 @@ def erase_accounts(tables: Mapping[str, DataFrame], deleted: DataFrame, source:
     ``raw_transactions`` carries its ids inside bodies, the others in a column. The
     written tables are searched for erased ids; ``ErasureIncomplete`` is raised if one is left.
     """
-    erased, counts = erased_ids(deleted, source), []
+    erased, counts = erased_ids(deleted, source).persist(), []
     for name, rows in tables.items():
         in_bodies, seen = name == "raw_transactions", Observation()
         clean = (erase_raw if in_bodies else erase_rows)(rows, erased, key)
         counted = clean.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_erased").alias("changed"))
-        counted.drop("_erased").write.mode("overwrite").parquet(f"{root}/{name}")
+        counted.drop("_erased").write.mode("overwrite").parquet(f"{root}/{name}", compression=COMPRESSION)
         written = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
         left = _mark(type_transactions(written).select("account_id"), erased) if in_bodies else _mark(written, erased)
         if not left.filter("_erased").isEmpty():
             raise ErasureIncomplete(f"{name} still holds an erased account id")
         counts.append((name, seen.get["rows"], seen.get["changed"]))
+    erased.unpersist()
     return counts

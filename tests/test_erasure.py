@@ -43,6 +43,20 @@ def test_bodies_keep_all_else(spark, scratch, accounts):
     assert got[2] == records[1][1] and got[3] == b"" and got[4] == b"not json" and got[5] == b""
 
 
+def test_deleted_accounts_are_worked_out_once(spark, scratch, accounts):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    deleted = accounts["deleted"].coalesce(1).mapInArrow(counted, "account_id string")
+    rows = spark.createDataFrame([("ACC1", "Ann"), ("ACC3", "Cy")], "account_id string, customer_name string")
+    counts = erasure.erase_accounts({"silver": rows, "fact": rows}, deleted, accounts["source"], key="k", root=scratch)
+    assert counts == [("silver", 2, 1), ("fact", 2, 1)] and reads.value == 3
+
+
 def test_an_id_that_stays_is_an_error(spark, scratch, accounts):
     hidden = b'{"account\\u005fid": "ACC1"}'
     with pytest.raises(erasure.ErasureIncomplete):
