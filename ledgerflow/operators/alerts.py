@@ -39,23 +39,24 @@ def structuring_alerts(silver: DataFrame, threshold: float = FLAG_THRESHOLD, hou
     """Accounts that move more than ``threshold`` within ``hours`` in transactions of at most that amount.
 
     Per account, currency and event day: how many transactions end such a
-    window, and its greatest sum. Amounts of an instant are summed first. Time
-    is cut into spans as long as the window; a span is summed together with the
-    one before it, so the busiest account is spread over as many tasks as it
-    has spans.
+    window, and its greatest sum. Time is cut into spans as long as the window;
+    a span is summed together with the one before it, so the busiest account is
+    spread over as many tasks as it has spans. Transactions are dealt out once,
+    by span; amounts of an instant are then summed first.
     """
     length = hours * 3_600_000_000
     t = F.col("event_timestamp")
     minutes = (F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
     micros = minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
-    instants = (silver.filter((F.col("amount") <= threshold) & F.col("account_id").isNotNull() & t.isNotNull())
-                .groupBy("account_id", "currency", t.cast("date").alias("event_date"), micros.alias("at"))
-                .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("amount").cast(EXACT)).alias("moved")))
+    small = (silver.filter((F.col("amount") <= threshold) & F.col("account_id").isNotNull() & t.isNotNull())
+             .select("account_id", "currency", "amount", t.cast("date").alias("event_date"), micros.alias("at")))
     own = F.floor(F.col("at") / length)
-    spans = instants.withColumn("own", own).withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
+    spans = (small.withColumn("span", F.explode(F.array(own, own + 1))).repartition("account_id", "currency", "span")
+             .groupBy("account_id", "currency", "span", "event_date", "at")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("amount").cast(EXACT)).alias("moved")))
     window = (Window.partitionBy("account_id", "currency", "span").orderBy("at").rangeBetween(1 - length, 0))
     summed = (spans.withColumn("window_amount", F.round(F.sum("moved").over(window), 2))
-              .filter((F.col("span") == F.col("own")) & (F.col("window_amount") > threshold)))
+              .filter((F.col("span") == own) & (F.col("window_amount") > threshold)))
     return summed.groupBy("account_id", "currency", "event_date").agg(
         F.sum("rows").alias("alerts"), F.max("window_amount").cast("double").alias("peak_amount"))
 

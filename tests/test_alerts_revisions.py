@@ -75,3 +75,12 @@ def test_watermark_lag(spark):
                                   schemas.LANDING_FILES)
     got = {r.source_name: (r.lag_seconds, r.pending_files) for r in watermark_lag(control, files).collect()}
     assert got == {"a": (30, 1), "b": (None, None), "c": (None, 0)}
+
+
+def test_small_transactions_are_dealt_out_once_for_their_sums(spark):
+    # Transactions made up for this test.
+    rows = spark.createDataFrame([("A", "EUR", 6000.0, dt.datetime(2024, 1, 9, 23)), ("A", "EUR", 6000.0, dt.datetime(2024, 1, 10, 1))],
+                                 "account_id string, currency string, amount double, event_timestamp timestamp_ntz")
+    plan = alerts.structuring_alerts(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # by span, then by day
+    assert [(r.event_date.day, r.alerts, r.peak_amount) for r in alerts.structuring_alerts(rows).collect()] == [(10, 1, 12000.0)]
