@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,21 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: Stands before a word in place of a token.
+START = -1
+
+
+class Step(NamedTuple):
+    """The end of a prefix, the steps that one more byte leads to, and its last tokens, longest first.
+
+    A token comes with its length and with what is known of the tokens before it.
+    """
+
+    tail: bytes
+    after: dict[int, Step]
+    tokens: list[tuple[int, int, dict[int, bool]]]
+
+
 class BytePairs:
     """A byte-level vocabulary with its merges, from the content of a tokenizer file."""
 
@@ -51,8 +67,11 @@ class BytePairs:
         self.bytes_of = {i: bytes(letters[c] for c in name) for name, i in names.items() if name not in special}
         self.ids = {b: i for i, b in self.bytes_of.items()}
         self.beginnings = {token[:i] for token in self.ids for i in range(len(token) + 1)}
-        self.endings: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.packed = {i: struct.pack("<i", i) for i in self.bytes_of}
+        self.steps: dict[bytes, Step] = {}
+        #: For each token, whether it stays apart from the tokens seen before it.
+        self.fits: dict[int, dict[int, bool]] = {}
+        self.remembered = 0
         self.rank: dict[tuple[int, int], int] = {}
         self.made_of: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(loaded["model"]["merges"]):
@@ -86,54 +105,59 @@ class BytePairs:
             else:
                 return True
 
-    def tokens_ending(self, text: bytes) -> tuple[bytes, list[tuple[int, int]]]:
-        """The longest end of ``text`` that begins a token, and the tokens (id, length) at its end, longest first.
+    def step(self, tail: bytes) -> Step:
+        """What is known once a text ends in ``tail``: its longest end that begins a token, and the tokens at its end.
 
         As every token begins with itself, that end has all tokens at the end of a longer text.
         """
-        while text not in self.beginnings:
-            text = text[1:]
-        ends = [text[i:] for i in range(len(text))]
-        return text, [(self.ids[e], len(e)) for e in ends if e in self.ids]
-
-    def encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
-        """Ids of each word, given distinct words in rising order: their trie's depth-first order."""
-        path: list[tuple[int, int, bytes]] = []  # for each prefix: last token, its length, end that begins a token
+        while tail not in self.beginnings:
+            tail = tail[1:]
+        found = self.steps.get(tail)
+        if found is None:
+            ends = [tail[i:] for i in range(len(tail))]
+            tokens = [(self.ids[e], len(e)) for e in ends if e in self.ids]
+            found = self.steps[tail] = Step(
+                tail, {}, [(token, length, self.fits.setdefault(token, {START: True})) for token, length in tokens])
+        return found
+
+    def encode_words(self, words: Iterable[bytes]) -> Iterator[bytes]:
+        """Packed ids of each word, given distinct words in rising order: their trie's depth-first order."""
+        if self.remembered > REMEMBERED_STEPS:
+            self.steps, self.fits, self.remembered = {}, {}, 0
+        packed = self.packed
+        last, path = [START], [self.step(b"")]  # for each prefix of a word
         before = b""
-        endings, apart = self.endings, self.apart
-        if len(endings) + len(apart) > REMEMBERED_STEPS:
-            endings.clear()
-            apart.clear()
         for word in words:
-            shared = 0
+            end = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
-                shared += 1
-            del path[shared:]
-            tail = path[-1][2] if path else b""
-            for end in range(shared, len(word)):
-                tail += word[end:end + 1]
-                step = endings.get(tail)
-                if step is None:
-                    step = endings[tail] = self.tokens_ending(tail)
-                tail = step[0]
-                for token, length in step[1]:
-                    if length > end:
-                        break
-                    pair = path[end - length][0], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self.stay_apart(*pair)
-                    if fits:
+                end += 1
+            del last[end + 1:], path[end + 1:]
+            step = path[end]
+            for byte in word[end:]:
+                end += 1
+                after = step.after.get(byte)
+                if after is None:
+                    after = step.after[byte] = self.step(step.tail + bytes((byte,)))
+                    self.remembered += 1
+                step = after
+                for token, length, fits in step.tokens:
+                    left = last[end - length]
+                    fit = fits.get(left)
+                    if fit is None:
+                        fit = fits[left] = self.stay_apart(left, token)
+                        self.remembered += 1
+                    if fit:
                         break
-                path.append((token, length, tail))
-            before, end, found = word, len(word), []
+                last.append(token)
+                path.append(step)
+            before, found = word, []
             while end:
-                token, length, _ = path[end - 1]
-                found.append(token)
-                end -= length
-            yield found[::-1]
+                token = last[end]
+                found.append(packed[token])
+                end -= len(self.bytes_of[token])
+            yield b"".join(found[::-1])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; the strings of special tokens in a text become those tokens.
@@ -153,11 +177,11 @@ class BytePairs:
                 cut.append([first, *map(" ".__add__, others)])
         fresh = {run for runs in cut for run in runs if run not in known}
         pieces = {run: PIECES.findall(run) for run in fresh}
-        new = sorted({p.encode() for found in pieces.values() for p in found})
-        coded = dict(zip(new, self.encode_words(new)))
+        # Texts sort as their UTF-8 bytes do.
+        new = sorted({p for found in pieces.values() for p in found})
+        coded = dict(zip(new, self.encode_words(map(str.encode, new))))
         for run, found in pieces.items():
-            ids = [i for p in found for i in coded[p.encode()]]
-            known[run] = struct.pack(f"<{len(ids)}i", *ids)
+            known[run] = b"".join(map(coded.__getitem__, found))
         ids = [np.frombuffer(b"".join(map(known.__getitem__, runs)), dtype="<i4") for runs in cut]
         if len(known) > REMEMBERED_RUNS:
             for run in fresh:

@@ -90,6 +90,16 @@ def test_byte_pairs_equal_the_library(docs):
         assert r.text == (corpus()[r.doc_id] or "")
 
 
+def test_byte_pairs_give_the_packed_ids_of_words_in_order():
+    from tokenizers import Tokenizer
+    content = jobs.tokenizer_json(jobs.BYTE_PAIRS_FILE)
+    library, pairs = Tokenizer.from_str(content), byte_pairs.BytePairs(content)
+    words = sorted([" other", " others", " the", " thee", "Other", " \u00e9t\u00e9s", "zzzzzzz"])
+    expected = [np.array(library.encode(w, add_special_tokens=False).ids, "<i4").tobytes() for w in words]
+    for _ in range(2):  # with steps that are new, and with known ones
+        assert list(pairs.encode_words(map(str.encode, words))) == expected
+
+
 def test_languages_are_told_apart(spark):
     words = {"xx": "kala mera tuni salo".split(), "yy": "strug frint blosk grund".split()}
     rng = random.Random(1)
