@@ -17,13 +17,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import mixed, raw_texts, sequence_hashes, sorted_groups, word_hashes
+from ledgerflow.llm.batches import mixed, raw_texts, sequence_hashes, sorted_groups, text_stretches, word_hashes
 
 SEED_WORDS = 4
 #: Buckets for each shuffle partition: their size then follows from the session's partitions.
 BUCKETS_PER_PARTITION = 4
-#: Words that are hashed at once when documents are packed.
+#: Words whose strings are packed together, and words that are cut and hashed at a time before.
 PACK_WORDS = 2_000_000
+WORDS_AT_ONCE = 100_000
 
 
 def _least_positions(values: np.ndarray, width: int) -> np.ndarray:
@@ -71,50 +72,58 @@ def _expanded(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(data), dtype=np.int64))
 
 
+def _runs(ids: np.ndarray, words: list[list[bytes]], window: int, buckets: int) -> tuple[bytes, np.ndarray]:
+    """The words of some documents, joined, and a column for each run of windows that share a minimiser.
+
+    Its rows: bucket, where its words start and end in the joined ones, number of windows, document, first word there.
+    """
+    flat = [w for text in words for w in text]
+    ends = np.cumsum([len(text) for text in words])
+    first, count, seed = super_runs(word_hashes(flat), ends, window)
+    document = np.searchsorted(ends, first, side="right")
+    offset = np.cumsum([0, *(len(w) + 1 for w in flat)])
+    return b" ".join(flat), np.stack([
+        (seed % np.uint64(buckets)).astype(np.int64), offset[first], offset[first + count + window - 1] - 1, count,
+        ids[document], first - np.append(0, ends)[document]])
+
+
 def _pack(window: int, buckets: int):
-    def fragments(ids: list[int], texts: list[list[bytes]]) -> Iterator[dict]:
-        words = [w for t in texts for w in t]
-        ends = np.cumsum([len(t) for t in texts])
-        first, count, seed = super_runs(word_hashes(words), ends, window)
-        if not len(first):
-            return
-        document = np.searchsorted(ends, first, side="right")
-        position = first - np.concatenate([[0], ends])[document]
-        owner = np.array(ids, dtype=np.int64)[document]
-        bucket = (seed % np.uint64(buckets)).astype(np.int64)
-        joined = b" ".join(words)
-        offset = np.concatenate([[0], np.cumsum([len(w) + 1 for w in words])])
-        order = np.argsort(bucket, kind="stable")
-        left, right = offset[first][order].tolist(), (offset[first + count + window - 1][order] - 1).tolist()
-        cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)]
+    def fragments(texts: list[bytes], runs: list[np.ndarray]) -> Iterator[dict]:
+        ahead = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        for r, start in zip(runs, ahead.tolist()):
+            r[1:3] += start
+        joined, every = b" ".join(texts), np.concatenate(runs, axis=1)
+        order = np.argsort(every[0], kind="stable")
+        cuts = [0, *(np.flatnonzero(np.diff(every[0][order])) + 1).tolist(), len(order)]
         press = zstandard.ZstdCompressor(level=1)
         for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            bucket, left, right, count, owner, position = every[:, order[a:b]]
             known: dict[bytes, int] = {}
-            which = [known.setdefault(joined[left[i]:right[i]], len(known)) for i in range(a, b)]
-            rows = order[a:b]
+            which = [known.setdefault(joined[i:j], len(known)) for i, j in zip(left.tolist(), right.tolist())]
             windows = np.zeros(len(known), dtype=np.int64)
-            windows[which] = count[rows]
-            yield {"bucket": int(bucket[rows[0]]), "strings": press.compress(b" ".join(known)),
+            windows[which] = count
+            yield {"bucket": int(bucket[0]), "strings": press.compress(b" ".join(known)),
                    "windows": _squeezed(windows), "which": _squeezed(np.array(which)),
-                   "owner": _squeezed(owner[rows]), "position": _squeezed(position[rows])}
+                   "owner": _squeezed(owner), "position": _squeezed(position)}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("windows", pa.binary()),
                             ("which", pa.binary()), ("owner", pa.binary()), ("position", pa.binary())])
-        ids, texts, held = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
-                words = (text or b"").split()
-                if len(words) < window:
-                    continue
-                ids.append(doc_id)
-                texts.append(words)
-                held += len(words)
-                if held >= PACK_WORDS:
-                    yield pa.RecordBatch.from_pylist(list(fragments(ids, texts)), schema)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield pa.RecordBatch.from_pylist(list(fragments(ids, texts)), schema)
+        texts, runs, held = [], [], 0
+        for rows, _, words in text_stretches(batches, 1, WORDS_AT_ONCE):
+            text, found = _runs(rows.column(0).to_numpy(), words, window, buckets)
+            if not found.size:
+                continue
+            texts.append(text)
+            runs.append(found)
+            held += sum(map(len, words))
+            if held >= PACK_WORDS:
+                yield pa.RecordBatch.from_pylist(list(fragments(texts, runs)), schema)
+                texts, runs, held = [], [], 0
+        if texts:
+            yield pa.RecordBatch.from_pylist(list(fragments(texts, runs)), schema)
     return pack
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import (byte_pairs, jobs, language_id, mixing, near_dedup, page_text, permutation_index, sharding,
@@ -64,6 +66,19 @@ def test_repeated_passages(docs):
     assert found[70][1] >= 30
 
 
+def test_packing_passages_holds_few_bytes_a_word():
+    words = np.char.mod("w%d", np.random.default_rng(5).integers(0, 50_000, 400_000)).tolist()
+    texts = [" ".join(words[i:i + 400]) for i in range(0, len(words), 400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    del words, texts
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in substring_dedup._pack(13, 16)(iter([batch]))) == 16
+        assert tracemalloc.get_traced_memory()[1] < 120 * 400_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     source = {i: f"s{i % 5}" if i % 7 else None for i in corpus()}
