@@ -19,6 +19,8 @@ from ledgerflow.sources.tables import read_table
 
 #: A word: a run of anything but space, tab, line breaks, vertical tab and form feed.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of a table that Python workers get at a time, unless the session has a size of its own.
+BATCH_BYTES = 4 << 20
 
 
 @functools.cache
@@ -45,6 +47,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same table, whose session from now on hands few bytes at a time to Python workers.
+
+    An executor holds every batch several times: in Spark's buffers and in the
+    worker, for each of its cores. Of long texts, the usual number of rows is
+    too much.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(size, None) is None:
+        df.sparkSession.conf.set(size, BATCH_BYTES)
+    return df
+
+
 def raw_texts(column: pa.Array) -> list[bytes | None]:
     """A string column's values as UTF-8 bytes."""
     return column.cast(pa.binary()).to_pylist()

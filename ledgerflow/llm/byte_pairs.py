@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import in_small_batches
+
 #: How byte-level vocabularies of this kind cut a text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Documents encoded or decoded at a time.
@@ -220,7 +222,7 @@ def _decoded(pairs: BytePairs, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
     """``doc_id`` and ``text`` of documents, and the type of the ids."""
-    return docs.select("doc_id", F.col("text").cast("string")), docs.schema["doc_id"].dataType.simpleString()
+    return in_small_batches(docs).select("doc_id", F.col("text").cast("string")), docs.schema["doc_id"].dataType.simpleString()
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import in_small_batches
+
 #: Sequences of one to three letters; those in a profile, and how many of a document are compared.
 LONGEST = 3
 PROFILE_SIZE = 400
@@ -94,7 +96,7 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
 
     The driver gets ``PROFILE_SIZE`` sequences for each language.
     """
-    counts = (labelled.filter("lang is not null").select("lang", F.col("text").cast("string"))
+    counts = (in_small_batches(labelled).filter("lang is not null").select("lang", F.col("text").cast("string"))
               .mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -121,7 +123,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     ``und`` and 0, as does every text when there are no profiles; ties go to
     the first language by name. Columns of these two names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = in_small_batches(docs).drop("lang_pred", "score")
     at = docs.columns.index("text")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

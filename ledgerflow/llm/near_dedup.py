@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import mixed, raw_texts, saved, sequence_hashes, sorted_groups, word_hashes
+from ledgerflow.llm.batches import (in_small_batches, mixed, raw_texts, saved, sequence_hashes, sorted_groups,
+                                    word_hashes)
 from ledgerflow.llm.components import connected_components
 
 COORDINATES = 48
@@ -184,7 +185,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     similarity = percent / 100
     matches = matches_needed(similarity)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
+                                         F.col("text").cast("string").alias("text"))
     sketches = saved(docs.mapInArrow(
         _sketches(shingle_words),
         "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"), "sketches")

@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import mixed, raw_texts, sequence_hashes, sorted_groups, text_stretches, word_hashes
+from ledgerflow.llm.batches import (in_small_batches, mixed, raw_texts, sequence_hashes, sorted_groups,
+                                    text_stretches, word_hashes)
 
 SEED_WORDS = 4
 #: Buckets for each shuffle partition: their size then follows from the session's partitions.
@@ -197,7 +198,7 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.filter("doc_id is not null").select(
+    packed = in_small_batches(docs).filter("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
         _pack(window, buckets),
         "bucket long, strings binary, windows binary, which binary, owner binary, position binary")

@@ -79,6 +79,16 @@ def test_packing_passages_holds_few_bytes_a_word():
         tracemalloc.stop()
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+
+    texts = spark.range(0, 1500, 1, 1).selectExpr("id as doc_id", "repeat('long ', 4000) as text")
+    substring_dedup.remove_repeats(texts)
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     source = {i: f"s{i % 5}" if i % 7 else None for i in corpus()}
