@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import os
 import re
 import struct
 import zlib
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.batches import raw_texts
+from ledgerflow.llm.batches import in_small_batches, raw_texts
 
 MAGIC = b"WVM1"
 BLOCK_BITS = 512
@@ -36,7 +37,7 @@ TOKENS_PER_SHARD = 2_000_000
 #: Distinct words whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
 REMEMBERED_WORDS = 300_000
 #: Documents encoded at a time, and words of letters joined to one text.
-BATCH_DOCS = 500
+BATCH_DOCS = 1500
 JOINED_WORDS = 50
 #: Bytes of text whose words are hashed at once, up to the next white space.
 BYTES_HASHED = 1 << 21
@@ -167,6 +168,7 @@ def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @functools.cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads cost more than they give
     return WordEncoder(tokenizer_json)
 
 
@@ -307,7 +309,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     ``file``, a compressed wavelet matrix, and the ids and lengths of its
     documents.
     """
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    ordered = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
+                                            F.col("text").cast("string").alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (ordered.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_write_shards(tokenizer_json, end_id),

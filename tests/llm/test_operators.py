@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -212,6 +213,17 @@ def test_token_files(spark, docs, scratch):
         start += len(ids)
 
 
+def test_token_encoder_works_on_one_thread(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    token_files._encoder.cache_clear()
+    encoder = token_files._encoder(jobs.tokenizer_json(jobs.WORD_PAIRS_FILE))
+    words = [b"w%dx" % i for i in range(60_000)]
+    process, thread = time.process_time(), time.thread_time()
+    encoder.encode([b" ".join(words)])
+    thread, process = time.thread_time() - thread, time.process_time() - process
+    assert process < 1.2 * thread
+
+
 def test_words_that_the_normaliser_splits_leave_others_alone():
     from tokenizers import Tokenizer
     content = jobs.tokenizer_json(jobs.WORD_PAIRS_FILE)
