@@ -34,13 +34,15 @@ MAGIC = b"WVM1"
 BLOCK_BITS = 512
 #: A shard is closed once it has this many tokens; a document is never split.
 TOKENS_PER_SHARD = 2_000_000
-#: Distinct words whose ids a worker process remembers, the first ones seen; others are encoded in each batch anew.
-REMEMBERED_WORDS = 300_000
+#: Ids that a worker process remembers of distinct words, the first ones seen; other words are encoded in each batch anew.
+REMEMBERED_IDS = 1_500_000
 #: Documents encoded at a time, and words of letters joined to one text.
 BATCH_DOCS = 1500
 JOINED_WORDS = 50
+#: Texts given to the library at once, which holds far more of each than its ids.
+TEXTS_ENCODED = 100
 #: Bytes of text whose words are hashed at once, up to the next white space.
-BYTES_HASHED = 1 << 21
+BYTES_HASHED = 1 << 17
 
 WHITE = re.compile(rb"[ \t-\r]")
 IN_WORD = np.ones(256, dtype=bool)
@@ -58,7 +60,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[int, bytes] = {}
+        #: Hashes of the remembered words, how many ids each has, and these ids in the same order.
+        self.known, self.sizes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, "<u4")
         content = json.loads(tokenizer_json)
         #: Special tokens in lower case; only words that hold none of them may change their case.
         self.special = [t["content"].encode().lower() for t in content["added_tokens"]]
@@ -69,9 +72,13 @@ class WordEncoder:
         self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.marks = dict(zip((b".", b","), self._ids([b".", b","])))
 
+    def _library_ids(self, texts: list[bytes]) -> Iterator[list[int]]:
+        for at in range(0, len(texts), TEXTS_ENCODED):
+            part = [t.decode() for t in texts[at:at + TEXTS_ENCODED]]
+            yield from (e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
+
     def _ids(self, words: list[bytes]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in coded)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._library_ids(words)]
 
     def _ids_of_letters(self, words: list[bytes]) -> list[bytes]:
         """As ``_ids`` for words of letters only: many are encoded as one text and cut apart behind the closing ids.
@@ -80,9 +87,9 @@ class WordEncoder:
         closes more than once. Words joined with such a word are encoded singly.
         """
         groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
-        coded = self.tokenizer.encode_batch_fast([b" ".join(g).decode() for g in groups], add_special_tokens=False)
+        coded = self._library_ids([b" ".join(g) for g in groups])
         out: list[bytes] = []
-        for group, ids in zip(groups, (np.array(e.ids, dtype="<u4") for e in coded)):
+        for group, ids in zip(groups, (np.array(ids, dtype="<u4") for ids in coded)):
             ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
             packed = ids.tobytes()
             out += [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._ids(group)
@@ -95,27 +102,24 @@ class WordEncoder:
         odd = {i for i, text in enumerate(lower) if any(t in text for t in self.special)}
         data = b"\n".join(b"" if i in odd else text for i, text in enumerate(lower))
         starts, ends, hashes = word_places(data)
-        which, distinct = pd.factorize(hashes)
+        # Remembered words are numbered first, in their order, and new ones behind them.
+        which, distinct = pd.factorize(np.concatenate([self.known, hashes]))
+        which = which[len(self.known):]
         first = np.empty(len(distinct), dtype=np.int64)
         first[which[::-1]] = np.arange(len(which))[::-1]
-        keys, known = distinct.tolist(), self.known
-        ids = list(map(known.get, keys))
-        unknown = [i for i, found in enumerate(ids) if found is None]
-        if unknown:
-            at = first[unknown]
-            words = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            coded = self._encode_words(set(words))
-            for i, word in zip(unknown, words):
-                ids[i] = coded[word]
-            if len(known) < REMEMBERED_WORDS:
-                known.update((keys[i], ids[i]) for i in unknown)
+        at = first[len(self.known):]
+        words = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        coded = self._encode_words(set(words))
+        new = [coded[word] for word in words]
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(new), dtype="<u4")])
+        sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new)) // 4])
+        if len(self.ids) < REMEMBERED_IDS:
+            self.known, self.sizes, self.ids = distinct, sizes, ids
         # Copy each word's ids to its place.
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         copied = sizes[which]
         upto = np.cumsum(copied)
         shift = (np.cumsum(sizes) - sizes)[which] - (upto - copied)
-        tokens = flat[np.repeat(shift, copied) + np.arange(len(shift) and upto[-1])].tobytes()
+        tokens = ids[np.repeat(shift, copied) + np.arange(len(shift) and upto[-1])].tobytes()
         borders = np.cumsum([0 if i in odd else len(text) for i, text in enumerate(lower)]) + np.arange(len(lower))
         cuts = (4 * np.append(0, upto)[np.searchsorted(starts, borders)]).tolist()
         return [self._ids_of_odd(texts[i]) if i in odd else tokens[a:b] for i, (a, b) in enumerate(zip([0, *cuts], cuts))]

@@ -224,6 +224,19 @@ def test_token_encoder_works_on_one_thread(monkeypatch):
     assert process < 1.2 * thread
 
 
+def test_token_encoder_holds_few_bytes_a_word():
+    token_files._powers.cache_clear()
+    encoder = token_files.WordEncoder(jobs.tokenizer_json(jobs.WORD_PAIRS_FILE))
+    text = b" ".join(b"w%dx" % i for i in range(100_000))
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        held, peak = tracemalloc.get_traced_memory()
+        assert held < 200 * 100_000 and peak < 700 * 100_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_that_the_normaliser_splits_leave_others_alone():
     from tokenizers import Tokenizer
     content = jobs.tokenizer_json(jobs.WORD_PAIRS_FILE)
